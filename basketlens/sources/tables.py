@@ -13,25 +13,38 @@ from pyspark.sql import functions as F
 from basketlens.schema import FEED_SCHEMA, RAW_COLUMNS, require_columns
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, and the
+    text parsing that follows would run on one core.  Large tables made of many
+    files already give enough tasks and are left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines with all eight columns as text, selected by name."""
     df = spark.read.parquet(path)
     require_columns(df, RAW_COLUMNS, where=path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
+    return spread(df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS]))
 
 
 def read_typed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Typed invoice lines (numbers, timestamps) with the eight columns by name."""
     df = spark.read.parquet(path)
     require_columns(df, RAW_COLUMNS, where=path)
-    return df.select(*RAW_COLUMNS)
+    return spread(df.select(*RAW_COLUMNS))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """All deliveries of the upload feed as a batch table."""
     df = spark.read.parquet(path)
     require_columns(df, [f.name for f in FEED_SCHEMA.fields], where=path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]))
 
 
 def table_path(data_dir: str, name: str) -> str:
