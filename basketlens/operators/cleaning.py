@@ -92,23 +92,31 @@ def _reject_reason(fields: dict[str, Column]) -> Column:
     )
 
 
-def clean_transactions(raw: DataFrame, *, missing_tokens: bool = True) -> DataFrame:
+def parsed_lines(raw: DataFrame, *, missing_tokens: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw line parsed into cleaned columns, with ``drop_reason`` (null when kept)."""
+    require_columns(raw, RAW_COLUMNS, where="invoice lines")
+    fields = _parsed_fields(raw, missing_tokens)
+    parsed = raw.select(*[e.alias(n) for n, e in fields.items()], _reject_reason(fields).alias("drop_reason"), *keep)
+    return parsed.select(
+        *[c for c in CLEAN_COLUMNS if c != "revenue"],
+        line_revenue(F.col("quantity"), F.col("unit_price")).alias("revenue"),
+        "drop_reason",
+        *keep,
+    )
+
+
+def clean_transactions(raw: DataFrame, *, missing_tokens: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse and normalise raw invoice lines into cleaned lines.
 
     Lines without a numeric customer and service lines (stock codes made only
     of letters) are dropped; every other line is kept, repeats included.  A
     field that cannot be read becomes null and the line stays.  Text input has
     its missing-value tokens turned into nulls first; typed input (numbers and
-    timestamps) is used as it is.
+    timestamps) is used as it is.  Columns named in ``keep`` (such as a
+    source file name) are carried through unchanged after the cleaned ones.
     """
-    require_columns(raw, RAW_COLUMNS, where="invoice lines")
-    fields = _parsed_fields(raw, missing_tokens)
-    parsed = raw.select(*[e.alias(n) for n, e in fields.items()], _reject_reason(fields).alias("_reject"))
-    kept = parsed.where(F.col("_reject").isNull())
-    return kept.select(
-        *[c for c in CLEAN_COLUMNS if c != "revenue"],
-        line_revenue(F.col("quantity"), F.col("unit_price")).alias("revenue"),
-    )
+    parsed = parsed_lines(raw, missing_tokens=missing_tokens, keep=keep)
+    return parsed.where(F.col("drop_reason").isNull()).drop("drop_reason")
 
 
 def add_invoice_month(clean: DataFrame) -> DataFrame:
@@ -121,6 +129,11 @@ def clean_typed_lines(typed: DataFrame) -> DataFrame:
     return add_invoice_month(clean_transactions(typed, missing_tokens=False))
 
 
+def drop_reason(raw: DataFrame, *, missing_tokens: bool = True) -> Column:
+    """Column naming the cleaning rule that drops each raw line (null when kept)."""
+    return _reject_reason(_parsed_fields(raw, missing_tokens))
+
+
 def rejected_lines(raw: DataFrame, *, missing_tokens: bool = True) -> DataFrame:
     """The raw lines that cleaning drops, unchanged, each with the rule that dropped it."""
     require_columns(raw, RAW_COLUMNS, where="invoice lines")
@@ -173,9 +186,12 @@ _TOKENS_SQL = (
 )
 _SPACE_SQL = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-CLEANED_LINES_SQL = rf"""
+def cleaned_lines_sql(source: str = "invoice_lines", carry: tuple[str, ...] = ()) -> str:
+    """Reference SQL of the cleaned lines of ``source`` (a table or subquery)."""
+    extra = "".join(f", {c}" for c in carry)
+    return rf"""
 SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country,
-       is_cancelled, CAST(quantity * unit_price AS DECIMAL(38, 4)) AS revenue
+       is_cancelled, CAST(quantity * unit_price AS DECIMAL(38, 4)) AS revenue{extra}
 FROM (
   SELECT
     InvoiceNo AS invoice_no,
@@ -193,7 +209,7 @@ FROM (
       array_to_string(list_transform(regexp_extract_all(Country, '\p{{L}}+|\P{{L}}+'),
                                      lambda x: upper(x[1]) || lower(replace(x[2:], 'İ', 'i' || chr(775)))), ''),
       '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g') AS country,
-    starts_with(InvoiceNo, 'C') AS is_cancelled
+    starts_with(InvoiceNo, 'C') AS is_cancelled{extra}
   FROM (
     SELECT
       CASE WHEN InvoiceNo IN {_TOKENS_SQL} THEN NULL ELSE InvoiceNo END AS InvoiceNo,
@@ -203,14 +219,17 @@ FROM (
       CASE WHEN InvoiceDate IN {_TOKENS_SQL} THEN NULL ELSE InvoiceDate END AS InvoiceDate,
       CASE WHEN UnitPrice IN {_TOKENS_SQL} THEN NULL ELSE UnitPrice END AS UnitPrice,
       CASE WHEN CustomerID IN {_TOKENS_SQL} THEN NULL ELSE CustomerID END AS CustomerID,
-      CASE WHEN Country IN {_TOKENS_SQL} THEN NULL ELSE Country END AS Country
-    FROM invoice_lines
+      CASE WHEN Country IN {_TOKENS_SQL} THEN NULL ELSE Country END AS Country{extra}
+    FROM {source}
   ) AS tokens
 ) AS parsed
 WHERE customer_id IS NOT NULL
   AND NOT coalesce(regexp_full_match(stock_code, '[A-z]+'), false)
 """
 
+
+CLEANED_LINES_SQL = cleaned_lines_sql()
+
 CLEANED_MONTH_LINES_SQL = f"""
 SELECT *, CAST(date_trunc('month', invoice_ts) AS DATE) AS invoice_month
 FROM ({CLEANED_LINES_SQL}) AS cleaned
