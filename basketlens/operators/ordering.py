@@ -184,3 +184,88 @@ def exact_cut_values(values: DataFrame, column: str, parts: int = 5) -> tuple[li
     ]
     row = ranked.df.agg(*picks).collect()[0]
     return [row[f"c{i}"] for i in range(parts - 1)], n
+
+
+def _array_bucket(x: Column, cuts: Column) -> Column:
+    """Monotone bucket id of ``x`` against a sorted array of distinct cuts."""
+    below = F.size(F.filter(cuts, lambda c: c < x))
+    return below * 2 + F.array_contains(cuts, x).cast("int")
+
+
+def rank_rows_by_group(
+    df: DataFrame,
+    group: str,
+    key: str,
+    tie: str | None = None,
+    *,
+    weight: str | None = None,
+    buckets: int = 64,
+) -> tuple[DataFrame, DataFrame]:
+    """``rank_rows`` within each value of ``group`` (positions restart at 1).
+
+    Split values are found per group and joined to the rows as arrays (one
+    small row per group), so the number of groups must stay moderate, such as
+    one per calendar month.  Returns the numbered rows and a table of
+    ``group``, ``n`` (rows) and ``total`` (weight sum) per group.
+    """
+    df = checkpoint(df)
+    sort_key = F.col(key).cast("double")
+    stats = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum(weight) if weight else F.lit(None).cast("long")).alias("total"),
+        F.array_sort(F.array_distinct(F.percentile_approx(sort_key, _fractions(buckets), SKETCH_ACCURACY))).alias("cuts"),
+        F.percentile_approx(sort_key, _fractions(buckets), SKETCH_ACCURACY).alias("splits"),
+    )
+    stats = checkpoint(stats)
+    keyed = df.join(F.broadcast(stats.select(group, "cuts")), group)
+    bucket = _array_bucket(sort_key, F.col("cuts"))
+    if tie is not None:
+        sub = MAX_SUB_BUCKETS
+        hot_values = stats.select(
+            group,
+            F.explode(
+                F.filter(F.col("cuts"), lambda c: F.size(F.filter(F.col("splits"), lambda s: s == c)) > 1)
+            ).alias("_hot"),
+        )
+        hot = (
+            df.join(F.broadcast(hot_values), [df[group] == hot_values[group], sort_key == hot_values["_hot"]], "left_semi")
+            .groupBy(group, sort_key.alias("_hot"))
+            .agg(
+                F.array_sort(F.array_distinct(F.percentile_approx(text_order_key(F.col(tie)), _fractions(sub), SKETCH_ACCURACY))).alias("_sub")
+            )
+        )
+        keyed = keyed.join(F.broadcast(hot), [keyed[group] == hot[group], sort_key == hot["_hot"]], "left").drop(hot[group])
+        minor = F.when(F.col("_sub").isNotNull(), _array_bucket(text_order_key(F.col(tie)), F.col("_sub"))).otherwise(0)
+        bucket = bucket * (2 * sub + 2) + minor
+    keyed = keyed.withColumn("_bucket", bucket).drop("cuts", "_hot", "_sub")
+    aggs = [F.count(F.lit(1)).alias("_n")] + ([F.sum(weight).alias("_w")] if weight else [])
+    per_bucket = keyed.groupBy(group, "_bucket").agg(*aggs)
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        group,
+        "_bucket",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+        *([F.sum("_w").over(before).alias("_w0")] if weight else []),
+    )
+    order = [F.col(key).asc()] + ([F.col(tie).asc()] if tie is not None else [])
+    inside = Window.partitionBy(group, "_bucket").orderBy(*order)
+    out = keyed.join(F.broadcast(offsets), [group, "_bucket"]).withColumn(
+        "position", F.col("_n0") + F.row_number().over(inside)
+    )
+    if weight:
+        run = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = out.withColumn("running", F.coalesce(F.col("_w0"), F.lit(0)) + run)
+    return out.drop("_bucket", "_n0", "_w0"), stats.select(group, "n", "total")
+
+
+def exact_cut_values_by_group(values: DataFrame, group: str, column: str, parts: int = 5) -> DataFrame:
+    """Per group: ``n`` and the exact cut values ``c0``..``c{parts-2}`` of ``column``."""
+    hist = values.where(F.col(column).isNotNull()).groupBy(group, column).agg(F.count(F.lit(1)).alias("_c"))
+    ranked, stats = rank_rows_by_group(hist, group, column, weight="_c")
+    totals = stats.select(group, F.col("total").alias("_total"))
+    with_n = ranked.join(F.broadcast(totals), group)
+    picks = [
+        F.min(F.when(F.col("running") >= F.floor(F.lit(k) * (F.col("_total") - 1) / parts) + 1, F.col(column))).alias(f"c{k - 1}")
+        for k in range(1, parts)
+    ]
+    return with_n.groupBy(group).agg(F.first("_total").alias("n"), *picks)

@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (
+    approx,
     chart_data,
     cleaning,
     cohorts,
     geography,
+    history,
+    models,
     pareto,
     profile,
     quality,
     rfm,
+    sampling,
     trends,
     value,
 )
@@ -168,3 +172,43 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_typed_lines(read_typed_lines(spark, table_path(data_dir, "invoice_typed")))
+
+
+def approx_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_cohort_counts(assign_cohorts(spark, data_dir))
+
+
+def approx_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_country_customers(cleaned_lines(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(month_lines(spark, data_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_scores(rfm_metrics(spark, data_dir))
+
+
+def approx_pareto_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_pareto_cutoff(customer_profile(spark, data_dir))
+
+
+def customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.customer_sample(month_lines(spark, data_dir), fraction=0.1, seed=42)
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rfm_kmeans_segments(rfm_metrics(spark, data_dir))
+
+
+def predicted_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predicted_clv(cleaned_lines(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.segment_migration(cleaned_lines(spark, data_dir))
+
+
+def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_segment_snapshots(cleaned_lines(spark, data_dir))
