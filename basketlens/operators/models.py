@@ -107,8 +107,8 @@ def predicted_clv(
 
     Features come from the lines before ``cutoff`` (recency, tenure,
     invoices, purchases, revenue, lines, revenue of the last half year); the
-    label is the net revenue in the horizon.  A gradient-boosted tree model is
-    trained on customers outside a hash-chosen hold-out share, and every
+    label is the net revenue in the horizon.  A gradient-boosted tree model
+    (on log revenue) is trained on customers outside a hash-chosen hold-out share, and every
     customer with history gets a prediction, with ``is_holdout`` marking the
     customers the model never saw.  Without ``cutoff`` the horizon ends at the
     first day of the latest invoice month.
@@ -125,9 +125,13 @@ def predicted_clv(
     ).withColumn("is_holdout", customer_draw(F.col("customer_id"), seed) < holdout)
     data = checkpoint(data)
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="actual_revenue", maxIter=30, maxDepth=4, seed=seed)
+    # Revenue is heavy-tailed (one account can hold a large share), so the
+    # trees learn log1p of the non-negative revenue and predictions go back
+    # through expm1.
+    data = data.withColumn("_label", F.log1p(F.greatest(F.col("actual_revenue"), F.lit(0.0))))
+    gbt = GBTRegressor(featuresCol="features", labelCol="_label", maxIter=30, maxDepth=4, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(data.where(~F.col("is_holdout")))
-    scored = model.transform(data)
+    scored = model.transform(data).withColumn("prediction", F.expm1(F.col("prediction")))
     return scored.select(
         "customer_id",
         F.lit(cutoff).cast("timestamp_ntz").alias("cutoff"),

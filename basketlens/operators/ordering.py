@@ -222,19 +222,21 @@ def rank_rows_by_group(
     if tie is not None:
         sub = MAX_SUB_BUCKETS
         hot_values = stats.select(
-            group,
+            F.col(group).alias("_hg"),
             F.explode(
                 F.filter(F.col("cuts"), lambda c: F.size(F.filter(F.col("splits"), lambda s: s == c)) > 1)
             ).alias("_hot"),
         )
+        # The small side gets its own column names, so the joins below never
+        # compare a column of ``df`` with itself.
         hot = (
-            df.join(F.broadcast(hot_values), [df[group] == hot_values[group], sort_key == hot_values["_hot"]], "left_semi")
-            .groupBy(group, sort_key.alias("_hot"))
+            df.join(F.broadcast(hot_values), (F.col(group) == F.col("_hg")) & (sort_key == F.col("_hot")), "left_semi")
+            .groupBy(F.col(group).alias("_hg"), sort_key.alias("_hot"))
             .agg(
                 F.array_sort(F.array_distinct(F.percentile_approx(text_order_key(F.col(tie)), _fractions(sub), SKETCH_ACCURACY))).alias("_sub")
             )
         )
-        keyed = keyed.join(F.broadcast(hot), [keyed[group] == hot[group], sort_key == hot["_hot"]], "left").drop(hot[group])
+        keyed = keyed.join(F.broadcast(hot), (F.col(group) == F.col("_hg")) & (sort_key == F.col("_hot")), "left").drop("_hg")
         minor = F.when(F.col("_sub").isNotNull(), _array_bucket(text_order_key(F.col(tie)), F.col("_sub"))).otherwise(0)
         bucket = bucket * (2 * sub + 2) + minor
     keyed = keyed.withColumn("_bucket", bucket).drop("cuts", "_hot", "_sub")

@@ -156,3 +156,19 @@ def test_quintile_laws(spark, tables):
     assert all(len(s) == 1 for s in by_recency.values())
     ordered = sorted(scores, key=lambda r: r.monetary)
     assert all(a.m_score <= b.m_score for a, b in zip(ordered, ordered[1:]))
+
+
+def test_grouped_rank_rows_with_hot_value(spark):
+    from basketlens.operators.ordering import rank_rows_by_group
+
+    rnd = random.Random(1)
+    # Half of each group shares one value; groups share the same ids.
+    rows = [(g, f"c{i}", 1 if rnd.random() < 0.5 else rnd.randrange(1, 60)) for g in ("a", "b") for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, customer_id string, f long")
+    ranked, stats = rank_rows_by_group(df, "g", "f", "customer_id", buckets=16)
+    got = {(r.g, r.customer_id): r.position for r in ranked.collect()}
+    assert len(got) == len(rows) == ranked.count()
+    for g in ("a", "b"):
+        order = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
+        assert [got[(g, r[1])] for r in order] == list(range(1, len(order) + 1))
+    assert {r.g: r.n for r in stats.collect()} == {"a": 500, "b": 500}
