@@ -56,8 +56,7 @@ def customer_id_from_number(c: Column) -> Column:
 
 def quantity_from_text(c: Column) -> Column:
     """Signed whole count; ``6.0`` reads as 6, anything else is null."""
-    whole = F.regexp_replace(c, r"\.0+$", "")
-    return F.when(c.rlike(_WHOLE_COUNT), whole.try_cast(T.LongType()))
+    return F.when(c.rlike(_WHOLE_COUNT), c.try_cast(T.DecimalType(38, 0)).try_cast(T.LongType()))
 
 
 def price_from_text(c: Column) -> Column:
@@ -70,13 +69,8 @@ def invoice_ts_from_text(c: Column) -> Column:
 
     Impossible dates such as ``2/30/2022`` and any other layout give null.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _INVOICE_DATE, i).try_cast(T.IntegerType())
-
-    ts = F.try_make_timestamp_ntz(
-        years=part(3), months=part(1), days=part(2), hours=part(4), mins=part(5), secs=F.lit(0)
-    )
-    return F.when(c.rlike(_INVOICE_DATE), ts)
+    iso = F.regexp_replace(c, _INVOICE_DATE, "$3-$1-$2 $4:$5")
+    return F.when(c.rlike(_INVOICE_DATE), iso.try_cast(T.TimestampNTZType()))
 
 
 def is_cancellation(invoice_no: Column) -> Column:

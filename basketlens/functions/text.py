@@ -34,13 +34,14 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# Characters that Python's str.isspace() accepts: ASCII white space, the
-# information separators U+001C to U+001F, and the Unicode space characters.
-_SPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# The characters that Python's str.isspace() accepts: ASCII tab to carriage
+# return, the separators U+001C to U+001F, space, U+0085, U+00A0, U+1680,
+# U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGE_SPACE = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 
 
 def null_if_missing(c: Column) -> Column:
@@ -50,7 +51,7 @@ def null_if_missing(c: Column) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove Unicode white space at both ends (``str.strip()``)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.cleaning import CLEANED_MONTH_LINES_SQL
 from basketlens.operators.profile import zero_if_null
+from basketlens.session import checkpoint
 
 
 def month_offset(month: Column, cohort: Column) -> Column:
@@ -105,7 +106,10 @@ def retention_heatmap(retention: DataFrame) -> DataFrame:
     Each cohort is expanded with the sorted array of offsets seen anywhere (a
     scalar subquery of at most one entry per month in the data), then the
     retention cells are joined on.  Empty cells have null retention and label.
+    The retention table (one row per active cell) is written first, as it is
+    read three times.
     """
+    retention = checkpoint(retention)
     offsets = retention.agg(F.array_sort(F.collect_set("cohort_index"))).scalar()
     grid = retention.select("cohort_month").distinct().select(
         "cohort_month", F.explode(offsets).alias("cohort_index")

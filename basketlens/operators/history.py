@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.time import ntz_literal, whole_days_between
 from basketlens.operators.ordering import exact_cut_values_by_group, rank_rows_by_group
 from basketlens.operators.profile import invoice_rollup, zero_if_null
 from basketlens.operators.rfm import rfm_metrics, rfm_scores, rfm_segments, segment_name
@@ -26,7 +27,7 @@ def segment_migration(clean: DataFrame, cutoff: dt.datetime = dt.datetime(2022,
     and quintiles); ``after`` scores all lines.  The two per-customer tables
     are joined with a full outer join on customer id.
     """
-    before_lines = clean.where(F.col("invoice_ts") < F.lit(cutoff))
+    before_lines = clean.where(F.col("invoice_ts") < ntz_literal(cutoff))
     before = rfm_segments(rfm_scores(rfm_metrics(before_lines))).select(
         "customer_id", F.lit(True).alias("scored_before"), F.col("segment").alias("segment_before")
     )
@@ -89,7 +90,7 @@ def monthly_segment_snapshots(clean: DataFrame) -> DataFrame:
         .select(
             "snapshot_month",
             "customer_id",
-            F.timestamp_diff("DAY", F.col("last_ts"), F.col("snapshot_ts")).cast("long").alias("recency"),
+            whole_days_between(F.col("last_ts"), F.col("snapshot_ts")).alias("recency"),
             "monetary",
             "frequency",
         )

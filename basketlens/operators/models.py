@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.time import ntz_literal, whole_days_between
 from basketlens.operators.profile import customer_profile
 from basketlens.operators.sampling import customer_draw
 from basketlens.session import checkpoint
@@ -71,17 +72,17 @@ FORECAST_FEATURES = ("recency_days", "tenure_days", "invoices", "purchases", "re
 
 
 def _history_features(clean: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    before = clean.where(F.col("invoice_ts") < F.lit(cutoff))
+    before = clean.where(F.col("invoice_ts") < ntz_literal(cutoff))
     prof = customer_profile(before)
     recent = (
-        before.where(F.col("invoice_ts") >= F.lit(cutoff - dt.timedelta(days=182)))
+        before.where(F.col("invoice_ts") >= ntz_literal(cutoff - dt.timedelta(days=182)))
         .groupBy("customer_id")
         .agg(F.sum("revenue").alias("recent_revenue"))
     )
     return prof.join(recent, "customer_id", "left").select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_ts"), F.lit(cutoff)).cast("double").alias("recency_days"),
-        F.timestamp_diff("DAY", F.col("first_ts"), F.lit(cutoff)).cast("double").alias("tenure_days"),
+        whole_days_between(F.col("last_ts"), ntz_literal(cutoff)).cast("double").alias("recency_days"),
+        whole_days_between(F.col("first_ts"), ntz_literal(cutoff)).cast("double").alias("tenure_days"),
         F.col("invoice_count").cast("double").alias("invoices"),
         F.col("purchase_count").cast("double").alias("purchases"),
         F.col("net_revenue").cast("double").alias("revenue"),
@@ -92,7 +93,7 @@ def _history_features(clean: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def _future_revenue(clean: DataFrame, start: dt.datetime, months: int) -> DataFrame:
     end = (start.replace(day=1) + dt.timedelta(days=32 * months)).replace(day=1)
-    window = clean.where((F.col("invoice_ts") >= F.lit(start)) & (F.col("invoice_ts") < F.lit(end)))
+    window = clean.where((F.col("invoice_ts") >= ntz_literal(start)) & (F.col("invoice_ts") < ntz_literal(end)))
     return window.groupBy("customer_id").agg(F.sum("revenue").cast("double").alias("actual_revenue"))
 
 
@@ -134,7 +135,7 @@ def predicted_clv(
     scored = model.transform(data).withColumn("prediction", F.expm1(F.col("prediction")))
     return scored.select(
         "customer_id",
-        F.lit(cutoff).cast("timestamp_ntz").alias("cutoff"),
+        ntz_literal(cutoff).alias("cutoff"),
         *FORECAST_FEATURES,
         "actual_revenue",
         F.col("prediction").alias("predicted_revenue"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.functions.time import whole_days_between
 from basketlens.operators.ordering import exact_cut_values, quintile_bin_from_position, rank_rows
 from basketlens.operators.profile import CUSTOMER_PROFILE_SQL, customer_profile, snapshot_of
 from basketlens.session import checkpoint
@@ -29,15 +30,19 @@ def metrics_from_profile(profile: DataFrame) -> DataFrame:
     snapshot = snapshot_of(profile)
     return profile.where((F.col("purchase_count") >= 1) & (F.col("net_revenue") > 0)).select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_ts"), snapshot).cast("long").alias("recency"),
+        whole_days_between(F.col("last_ts"), snapshot).alias("recency"),
         F.col("net_revenue").alias("monetary"),
         F.col("purchase_count").alias("frequency"),
     )
 
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:
-    """Recency, monetary and frequency of the scored customers of cleaned lines."""
-    return metrics_from_profile(customer_profile(clean))
+    """Recency, monetary and frequency of the scored customers of cleaned lines.
+
+    The customer profile is written once, so the snapshot (a scalar over all
+    customers) and the metrics read customers, not lines, a second time.
+    """
+    return metrics_from_profile(checkpoint(customer_profile(clean)))
 
 
 def bin_from_cuts(value: Column, cuts: list) -> Column:

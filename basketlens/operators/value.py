@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.time import whole_days_between
 from basketlens.operators.profile import CUSTOMER_PROFILE_SQL
 
 
@@ -17,7 +18,7 @@ def lifetime_value_from_profile(profile: DataFrame) -> DataFrame:
     Customers whose value is null or not positive are left out.
     """
     aov = F.try_divide(F.col("net_revenue").cast("double"), F.col("invoice_count").cast("double"))
-    lifespan = (F.timestamp_diff("DAY", F.col("first_ts"), F.col("last_ts")) + 1).cast("double") / 30.0
+    lifespan = (whole_days_between(F.col("first_ts"), F.col("last_ts")) + 1).cast("double") / 30.0
     out = profile.select(
         "customer_id",
         aov.alias("aov"),

@@ -26,6 +26,7 @@ from basketlens.operators import (
     trends,
     value,
 )
+from basketlens.session import checkpoint
 from basketlens.sources.tables import read_raw_lines, read_typed_lines, table_path
 
 
@@ -47,6 +48,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.customer_profile(cleaned_lines(spark, data_dir))
 
 
+def written_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer profile written once, for analyses that read it several times."""
+    return checkpoint(customer_profile(spark, data_dir))
+
+
 def snapshot_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.snapshot_time(cleaned_lines(spark, data_dir))
 
@@ -80,7 +86,7 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = customer_profile(spark, data_dir)
+    prof = written_profile(spark, data_dir)
     segments = rfm.rfm_segments(rfm.rfm_scores(rfm.metrics_from_profile(prof)))
     return value.segment_clv_summary(segments, value.customer_lifetime_value(prof))
 
@@ -99,7 +105,7 @@ def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pareto.top_customers(customer_profile(spark, data_dir))
+    return pareto.top_customers(written_profile(spark, data_dir))
 
 
 def add_invoice_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from basketlens.schema import FEED_SCHEMA, RAW_COLUMNS, require_columns
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "InvoiceNo") -> DataFrame:
     """Spread a scan that yields fewer tasks than the cluster has cores.
 
     A table stored as one large row group is read by a single task, and the
-    text parsing that follows would run on one core.  Large tables made of many
-    files already give enough tasks and are left untouched (no shuffle).
+    text parsing that follows would run on one core.  Such a scan is hashed on
+    ``key`` (no sort, unlike a round-robin split) so the parsing runs on every
+    core.  Large tables made of many files already give enough tasks and are
+    left untouched (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 

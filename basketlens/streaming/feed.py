@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cohorts, geography, profile, rfm, trends
 from basketlens.functions.parsing import invoice_ts_from_text
+from basketlens.functions.time import micros_between
 from basketlens.functions.text import null_if_missing
 from basketlens.operators.cleaning import CLEANED_LINES_SQL, add_invoice_month, cleaned_lines_sql, parsed_lines
 from basketlens.plans.ingest import follow_path
@@ -219,7 +220,7 @@ def late_arrivals(feed: DataFrame, lateness_days: int = 1) -> DataFrame:
     dated = first.select(F.col("_f.received_at").alias("received_at"), ts.alias("invoice_ts")).where(
         F.col("invoice_ts").isNotNull()
     )
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("invoice_ts"), F.col("received_at"))
+    lag_us = micros_between(F.col("invoice_ts"), F.col("received_at"))
     return (
         dated.withColumn("invoice_month", F.trunc(F.to_date("invoice_ts"), "month"))
         .groupBy("invoice_month")
