@@ -186,9 +186,26 @@ _TOKENS_SQL = (
 )
 _SPACE_SQL = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-def cleaned_lines_sql(source: str = "invoice_lines", carry: tuple[str, ...] = ()) -> str:
-    """Reference SQL of the cleaned lines of ``source`` (a table or subquery)."""
+def cleaned_lines_sql(source: str = "invoice_lines", carry: tuple[str, ...] = (), with_reason: bool = False) -> str:
+    """Reference SQL of the cleaned lines of ``source`` (a table or subquery).
+
+    With ``with_reason`` every line is kept and ``drop_reason`` names the rule
+    that drops it (null when kept).
+    """
     extra = "".join(f", {c}" for c in carry)
+    body = _parsed_lines_sql(source, extra)
+    if with_reason:
+        return f"""
+SELECT *, CASE WHEN customer_id IS NULL THEN 'no_customer'
+               WHEN coalesce(regexp_full_match(stock_code, '[A-z]+'), false) THEN 'non_product' END AS drop_reason
+FROM ({body}) AS parsed_lines
+"""
+    return body + """WHERE customer_id IS NOT NULL
+  AND NOT coalesce(regexp_full_match(stock_code, '[A-z]+'), false)
+"""
+
+
+def _parsed_lines_sql(source: str, extra: str) -> str:
     return rf"""
 SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country,
        is_cancelled, CAST(quantity * unit_price AS DECIMAL(38, 4)) AS revenue{extra}
@@ -223,13 +240,46 @@ FROM (
     FROM {source}
   ) AS tokens
 ) AS parsed
-WHERE customer_id IS NOT NULL
-  AND NOT coalesce(regexp_full_match(stock_code, '[A-z]+'), false)
 """
 
 
 CLEANED_LINES_SQL = cleaned_lines_sql()
 
+CLEANING_AUDIT_SQL = f"""
+WITH p AS ({cleaned_lines_sql(with_reason=True)})
+SELECT unnest(['input_lines', 'dropped_no_customer', 'dropped_non_product', 'kept_lines', 'kept_null_date',
+               'kept_null_quantity', 'kept_null_price', 'kept_cancelled']) AS measure,
+       unnest([count(*),
+                count(*) FILTER (WHERE drop_reason = 'no_customer'),
+                count(*) FILTER (WHERE drop_reason = 'non_product'),
+                count(*) FILTER (WHERE drop_reason IS NULL),
+                count(*) FILTER (WHERE drop_reason IS NULL AND invoice_ts IS NULL),
+                count(*) FILTER (WHERE drop_reason IS NULL AND quantity IS NULL),
+                count(*) FILTER (WHERE drop_reason IS NULL AND unit_price IS NULL),
+                count(*) FILTER (WHERE drop_reason IS NULL AND is_cancelled)]) AS line_count
+FROM p
+"""
+
+TYPED_LINES_CLEAN_SQL = rf"""
+SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country, is_cancelled,
+       CAST(quantity * unit_price AS DECIMAL(38, 4)) AS revenue,
+       CAST(date_trunc('month', invoice_ts) AS DATE) AS invoice_month
+FROM (
+  SELECT InvoiceNo AS invoice_no, StockCode AS stock_code,
+         lower(replace(regexp_replace(Description, '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g'), 'İ', 'i' || chr(775))) AS description,
+         Quantity AS quantity, InvoiceDate AS invoice_ts,
+         CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(18, 4)) AS unit_price,
+         CAST(CAST(trunc(CustomerID) AS HUGEINT) AS VARCHAR) AS customer_id,
+         regexp_replace(
+           array_to_string(list_transform(regexp_extract_all(Country, '\p{{L}}+|\P{{L}}+'),
+                                          lambda x: upper(x[1]) || lower(replace(x[2:], 'İ', 'i' || chr(775)))), ''),
+           '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g') AS country,
+         starts_with(InvoiceNo, 'C') AS is_cancelled
+  FROM invoice_typed
+  WHERE CustomerID IS NOT NULL AND isfinite(CustomerID)
+    AND NOT coalesce(regexp_full_match(StockCode, '[A-z]+'), false)) AS t
+"""
+
 CLEANED_MONTH_LINES_SQL = f"""
 SELECT *, CAST(date_trunc('month', invoice_ts) AS DATE) AS invoice_month
 FROM ({CLEANED_LINES_SQL}) AS cleaned

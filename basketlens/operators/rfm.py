@@ -218,3 +218,15 @@ RFM_CODE_COUNTS_SQL = f"""
 SELECT rfm_score, count(*) AS customers, sum(monetary) AS monetary
 FROM ({RFM_SCORES_SQL}) AS scores GROUP BY rfm_score
 """
+
+RFM_QUINTILE_CUTS_SQL = f"""
+WITH m AS ({RFM_METRICS_SQL}),
+v AS (SELECT 'recency' AS measure, list_sort(list(recency::DOUBLE) FILTER (WHERE recency IS NOT NULL)) AS vals FROM m
+      UNION ALL
+      SELECT 'monetary', list_sort(list(monetary::DOUBLE)) FROM m),
+k AS (SELECT unnest([1, 2, 3, 4]) AS k)
+SELECT measure, CAST(k AS INTEGER) AS k,
+       vals[CAST(floor(k * (len(vals) - 1) / 5) AS BIGINT) + 1] AS cut_value,
+       CAST(len(vals) AS BIGINT) AS n
+FROM v, k WHERE len(vals) > 0
+"""

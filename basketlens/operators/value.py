@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.time import whole_days_between
 from basketlens.operators.profile import CUSTOMER_PROFILE_SQL
+from basketlens.operators.rfm import RFM_SEGMENTS_SQL
 
 
 def lifetime_value_from_profile(profile: DataFrame) -> DataFrame:
@@ -60,3 +61,10 @@ SELECT * FROM (
   FROM ({CUSTOMER_PROFILE_SQL}) AS p) AS v
 WHERE clv IS NOT NULL AND clv > 0
 """
+
+SEGMENT_CLV_SUMMARY_SQL = f"""
+WITH s AS ({RFM_SEGMENTS_SQL}), v AS ({CUSTOMER_LIFETIME_VALUE_SQL})
+SELECT s.segment, count(*) AS customers, count(v.clv) AS clv_customers,
+       coalesce(sum(v.clv), 0.0) AS total_clv, sum(v.clv) / nullif(count(v.clv), 0) AS avg_clv
+FROM s LEFT JOIN v USING (customer_id) GROUP BY s.segment
+"""

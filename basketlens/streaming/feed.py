@@ -331,3 +331,15 @@ SELECT batch_no, count(*) AS deliveries, count(*) FILTER (WHERE nth = 1) AS new_
          OR prev.CustomerID IS DISTINCT FROM CustomerID OR prev.Country IS DISTINCT FROM Country)) AS corrections
 FROM d GROUP BY batch_no
 """
+
+LATE_ARRIVALS_SQL = r"""
+WITH f AS (SELECT event_id, arg_min(struct_pack(received_at, InvoiceDate), received_at) AS d FROM invoice_feed GROUP BY event_id),
+p AS (SELECT d.received_at AS received_at,
+             CASE WHEN regexp_full_match(d.InvoiceDate, '\d{1,2}/\d{1,2}/\d{4} +\d{1,2}:\d{1,2}')
+                  THEN try_strptime(regexp_replace(d.InvoiceDate, ' +', ' ', 'g'), '%m/%d/%Y %H:%M') END AS invoice_ts
+      FROM f)
+SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS invoice_month, count(*) AS events,
+       count(*) FILTER (WHERE date_diff('microsecond', invoice_ts, received_at) > 86400000000) AS late_events,
+       max(date_diff('microsecond', invoice_ts, received_at)) / 3600000000.0 AS max_lag_hours
+FROM p WHERE invoice_ts IS NOT NULL GROUP BY 1
+"""

@@ -85,6 +85,7 @@ def test_cleaning_matches_reference_sql(spark, tables):
     raw = read_raw_lines(spark, os.path.join(tables, "invoice_lines.parquet"))
     assert_matches(cleaning.add_invoice_month(cleaning.clean_transactions(raw)), con, cleaning.CLEANED_MONTH_LINES_SQL)
     assert_matches(duplicate_lines(raw), con, DUPLICATE_LINES_SQL)
+    assert_matches(cleaning.cleaning_audit(raw), con, cleaning.CLEANING_AUDIT_SQL)
     audit = {r.measure: r.line_count for r in cleaning.cleaning_audit(raw).collect()}
     assert audit["kept_lines"] == con.sql(f"SELECT count(*) FROM ({cleaning.CLEANED_LINES_SQL})").fetchall()[0][0]
     assert audit["input_lines"] == con.sql("SELECT count(*) FROM invoice_lines").fetchall()[0][0]
@@ -95,6 +96,7 @@ def test_typed_extract(spark, tables):
     typed = read_typed_lines(spark, os.path.join(tables, "invoice_typed.parquet"))
     clean = cleaning.clean_typed_lines(typed)
     con = duck_tables(tables)
+    assert_matches(clean, con, cleaning.TYPED_LINES_CLEAN_SQL)
     expected = con.sql(
         "SELECT count(*) FROM invoice_typed WHERE CustomerID IS NOT NULL AND isfinite(CustomerID)"
         " AND NOT coalesce(regexp_full_match(StockCode, '[A-z]+'), false)"

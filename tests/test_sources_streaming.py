@@ -128,6 +128,7 @@ def test_feed_reports(spark, tables):
     raw = spark.read.parquet(os.path.join(tables, "invoice_feed.parquet"))
     con = duck_tables(tables)
     assert_matches(feed.feed_batch_stats(raw), con, feed.FEED_BATCH_STATS_SQL)
+    assert_matches(feed.late_arrivals(raw), con, feed.LATE_ARRIVALS_SQL)
     late = feed.late_arrivals(raw).collect()
     first = con.sql(
         "SELECT count(*) FROM (SELECT event_id FROM invoice_feed GROUP BY event_id)"
