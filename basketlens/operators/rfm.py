@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions.time import whole_days_between
-from basketlens.operators.ordering import exact_cut_values, quintile_bin_from_position, rank_rows
+from basketlens.operators.ordering import exact_cut_values_by_group, quintile_bin_from_position, rank_rows
 from basketlens.operators.profile import CUSTOMER_PROFILE_SQL, customer_profile, snapshot_of
 from basketlens.session import checkpoint
 
@@ -62,8 +62,8 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     differ.  A customer without a dated line has no R score and no code.
     """
     metrics = checkpoint(metrics)
-    r_cuts, _ = exact_cut_values(metrics, "recency")
-    m_cuts, _ = exact_cut_values(metrics, "monetary")
+    cuts = measure_cuts(metrics)
+    r_cuts, m_cuts = cuts.get("recency", ([], 0))[0], cuts.get("monetary", ([], 0))[0]
     ranked = rank_rows(metrics, "frequency", "customer_id", materialize=False)
     r_score = F.when(F.col("recency").isNotNull(), 6 - bin_from_cuts(F.col("recency"), r_cuts)).cast("int")
     f_score = quintile_bin_from_position(F.col("position"), ranked.rows)
@@ -81,6 +81,19 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     return scored.withColumn("rfm_score", code)
 
 
+def measure_cuts(metrics: DataFrame) -> dict[str, tuple[list, int]]:
+    """Exact quintile cut values and counts of recency and monetary, in one pass.
+
+    Both measures are stacked as (measure, value) and ranked per measure, so
+    the sketch, bucket counts and cut lookup run once for both.
+    """
+    stacked = metrics.select(F.lit("recency").alias("measure"), F.col("recency").cast("decimal(38,4)").alias("value")).unionByName(
+        metrics.select(F.lit("monetary").alias("measure"), F.col("monetary").cast("decimal(38,4)").alias("value"))
+    )
+    rows = exact_cut_values_by_group(stacked, "measure", "value").collect()
+    return {r["measure"]: ([r[f"c{i}"] for i in range(4)], int(r["n"])) for r in rows}
+
+
 def segment_name(r: Column, f: Column) -> Column:
     """Segment of a customer from its R and F scores; the ten rules cover all 25 pairs."""
     return (
@@ -130,10 +143,11 @@ def rfm_quintile_cuts(metrics: DataFrame) -> DataFrame:
     value's bin is 1 plus the number of cuts it exceeds.
     """
     metrics = checkpoint(metrics)
+    cuts = measure_cuts(metrics)
     rows = []
     for measure in ("recency", "monetary"):
-        cuts, n = exact_cut_values(metrics, measure)
-        rows += [(measure, k + 1, float(v), n) for k, v in enumerate(cuts)]
+        values, n = cuts.get(measure, ([], 0))
+        rows += [(measure, k + 1, float(v), n) for k, v in enumerate(values)]
     schema = T.StructType(
         [
             T.StructField("measure", T.StringType()),

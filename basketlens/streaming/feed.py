@@ -10,9 +10,9 @@ A Structured Streaming query reads the feed and, in ``foreachBatch``:
    it with the cleaning rules (a delivery that cleaning drops is kept as a
    removal marker), and writes it to ``changes/batch_id=<id>``;
 2. for every maintained table, recomputes only the keys that the batch
-   touched (old and new versions of its events) from the current lines, and
-   writes those rows, with removal markers for keys left empty, to
-   ``<table>/batch_id=<id>``.
+   touched (old and new versions of its events) from the current lines of
+   those keys alone, and writes those rows, with removal markers for keys
+   left empty, to ``<table>/batch_id=<id>``.
 
 Each write replaces the folder of its own batch id, so a batch that runs
 again after a failure rewrites the same rows; the streaming checkpoint
@@ -35,6 +35,7 @@ from basketlens.functions.text import null_if_missing
 from basketlens.operators.cleaning import CLEANED_LINES_SQL, add_invoice_month, cleaned_lines_sql, parsed_lines
 from basketlens.plans.ingest import follow_path
 from basketlens.schema import FEED_SCHEMA, MONTH_COLUMNS, RAW_COLUMNS
+from basketlens.session import checkpoint
 from basketlens.sources.tables import read_feed
 
 CHANGES = "changes"
@@ -62,16 +63,31 @@ def current_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select(*MONTH_COLUMNS, "event_id", "received_at")
 
 
-def _touched(spark: SparkSession, base_dir: str, batch_id: int, key: str) -> DataFrame:
+def _with_key(versions: DataFrame, key: str) -> DataFrame:
+    return add_invoice_month(versions) if key == "invoice_month" else versions
+
+
+def _touched(changes: DataFrame, batch_id: int, key: str) -> DataFrame:
     """Values of ``key`` on every stored version of the events of one batch."""
-    changes = spark.read.parquet(f"{base_dir}/{CHANGES}")
-    events = changes.where(F.col("batch_id") == batch_id).select("event_id")
-    versions = changes.join(events, "event_id", "left_semi")
-    if key == "invoice_month":
-        versions = add_invoice_month(versions)
+    events = changes.where(F.col("batch_id") == batch_id).select("event_id").distinct()
+    versions = _with_key(changes.join(events, "event_id", "left_semi"), key)
     return versions.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def _current_lines_of(changes: DataFrame, key: str, touched: DataFrame) -> DataFrame:
+    """Current cleaned lines whose ``key`` is among ``touched``.
+
+    Only events that ever carried a touched key are resolved: the change log
+    is filtered by semi-joins against the small key and event sets, so a batch
+    shuffles the versions of those events instead of the whole log.
+    """
+    candidates = _with_key(changes, key).join(touched, key, "left_semi").select("event_id").distinct()
+    versions = changes.join(candidates, "event_id", "left_semi")
+    latest = _latest(versions, ["event_id"], ["received_at", "batch_id"])
+    lines = add_invoice_month(latest.where(F.col("kept")).drop("kept", "batch_id"))
+    return lines.join(touched, key, "left_semi").select(*MONTH_COLUMNS, "event_id", "received_at")
+
+
 def customer_months(lines: DataFrame) -> DataFrame:
     """Per customer: the sorted distinct months with a dated line."""
     return lines.groupBy("customer_id").agg(
@@ -91,9 +107,9 @@ MAINTAINED: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 def update_table(spark: SparkSession, base_dir: str, batch_id: int, name: str) -> None:
     """Recompute the keys of table ``name`` that batch ``batch_id`` touched."""
     key, compute = MAINTAINED[name]
-    touched = _touched(spark, base_dir, batch_id, key)
-    lines = current_lines(spark, base_dir).join(touched, key, "left_semi")
-    rows = compute(lines).withColumn("removed", F.lit(False))
+    changes = spark.read.parquet(f"{base_dir}/{CHANGES}")
+    touched = checkpoint(_touched(changes, batch_id, key))
+    rows = compute(_current_lines_of(changes, key, touched)).withColumn("removed", F.lit(False))
     gone = touched.join(rows.select(key), key, "left_anti")
     for c, t in rows.dtypes:
         if c not in (key, "removed"):
