@@ -48,6 +48,29 @@ def country_summary(tx: DataFrame) -> DataFrame:
     )
 
 
+def country_pareto(tx: DataFrame) -> DataFrame:
+    """Countries by falling non-cancelled revenue with cumulative revenue and line shares.
+
+    Shows how concentrated sales are across delivery countries.  The running
+    sums are windows over the per-country table (one row per country).
+    """
+    totals = _country_totals(tx)
+    order = Window.orderBy(F.desc("total_revenue"), F.asc("country"))
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return totals.select(
+        F.row_number().over(order).cast("long").alias("revenue_rank"),
+        "country",
+        "total_revenue",
+        "line_count",
+        F.sum("total_revenue").over(running).alias("cum_revenue"),
+        F.try_divide(
+            F.sum("total_revenue").over(running).cast("double"), F.sum("total_revenue").over(everything).cast("double")
+        ).alias("cum_revenue_share"),
+        (F.sum("line_count").over(running) / F.sum("line_count").over(everything)).alias("cum_line_share"),
+    )
+
+
 def top_countries(summary: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` countries with the most lines, ties by country name."""
     return summary.orderBy(F.desc("line_count"), F.asc("country")).limit(n)
@@ -116,3 +139,15 @@ SELECT customer_id, count(DISTINCT country) AS country_count,
        count(*) AS lines
 FROM ({CLEANED_LINES_SQL}) AS l GROUP BY customer_id HAVING count(DISTINCT country) >= 2
 """
+
+COUNTRY_PARETO_SQL = f"""
+WITH c AS (
+  SELECT country, coalesce(sum(revenue) FILTER (WHERE NOT is_cancelled), 0) AS total_revenue, count(*) AS line_count
+  FROM ({CLEANED_LINES_SQL}) AS l WHERE country IS NOT NULL GROUP BY country)
+SELECT row_number() OVER w AS revenue_rank, country, total_revenue, line_count,
+       sum(total_revenue) OVER w AS cum_revenue,
+       (sum(total_revenue) OVER w)::DOUBLE / nullif((SELECT sum(total_revenue) FROM c)::DOUBLE, 0) AS cum_revenue_share,
+       (sum(line_count) OVER w)::DOUBLE / (SELECT sum(line_count) FROM c) AS cum_line_share
+FROM c
+WINDOW w AS (ORDER BY total_revenue DESC, country ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

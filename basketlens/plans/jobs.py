@@ -140,6 +140,10 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.country_summary(cleaned_lines(spark, data_dir))
 
 
+def country_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.country_pareto(cleaned_lines(spark, data_dir))
+
+
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.top_countries(country_summary(spark, data_dir))
 

@@ -131,6 +131,7 @@ ANALYSES = {
     ),
     "top_customers": (lambda tx: pareto.top_customers(profile.customer_profile(tx)), pareto.TOP_CUSTOMERS_SQL),
     "country_summary": (lambda tx: geography.country_summary(tx), geography.COUNTRY_SUMMARY_SQL),
+    "country_pareto": (lambda tx: geography.country_pareto(tx), geography.COUNTRY_PARETO_SQL),
     "cancellation_rate_by_country": (lambda tx: geography.cancellation_rate_by_country(tx), geography.CANCELLATION_RATE_BY_COUNTRY_SQL),
     "customer_countries": (lambda tx: geography.customer_countries(tx), geography.CUSTOMER_COUNTRIES_SQL),
     "monthly_revenue": (lambda tx: trends.monthly_revenue(cleaning.add_invoice_month(tx)), trends.MONTHLY_REVENUE_SQL),
@@ -179,3 +180,17 @@ def test_grouped_rank_rows_with_hot_value(spark):
         order = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
         assert [got[(g, r[1])] for r in order] == list(range(1, len(order) + 1))
     assert {r.g: r.n for r in stats.collect()} == {"a": 500, "b": 500}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        tx = cleaning.clean_transactions(read_raw_lines(spark, os.path.join(folder, "invoice_lines.parquet")))
+        con = duck_tables(folder)
+        assert_matches(cleaning.add_invoice_month(tx), con, cleaning.CLEANED_MONTH_LINES_SQL)
+        assert_matches(rfm.rfm_metrics(tx), con, rfm.RFM_METRICS_SQL)
+        assert_matches(value.customer_lifetime_value(profile.customer_profile(tx)), con, value.CUSTOMER_LIFETIME_VALUE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
