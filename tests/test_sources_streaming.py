@@ -135,3 +135,33 @@ def test_feed_reports(spark, tables):
     ).fetchall()[0][0]
     assert sum(r.events for r in late) <= first
     assert all(0 <= r.late_events <= r.events for r in late)
+
+
+def test_batch_job_writes_every_table(spark, data_root, scratch):
+    from basketlens.operators import chart_data, cleaning, pareto, value
+    from basketlens.sources.tables import read_raw_lines
+
+    folder = os.path.join(data_root, "odd")
+    raw = read_raw_lines(spark, os.path.join(folder, "invoice_lines.parquet"))
+    out = f"{scratch}/results"
+    first = {r.result_name: r.row_count for r in batch.run_customer_analytics(raw, out).collect()}
+    again = {r.result_name: r.row_count for r in batch.run_customer_analytics(raw, out).collect()}
+    assert first == again and set(first) == set(batch.RESULT_NAMES)
+    clean = cleaning.clean_transactions(raw)
+    prof = profile.customer_profile(clean)
+    curve = pareto.revenue_pareto(prof)
+    retention = cohorts.cohort_retention(cohorts.cohort_counts(cleaning.add_invoice_month(clean)))
+    expected = {
+        "rfm_segments": rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(clean))).count(),
+        "segment_summary": rfm.segment_summary(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(clean)))).count(),
+        "cohort_retention": retention.count(),
+        "customer_lifetime_value": value.customer_lifetime_value(prof).count(),
+        "revenue_pareto": curve.count(),
+        "pareto_cutoff": 1,
+        "country_summary": geography.country_summary(clean).count(),
+        "pareto_curve": chart_data.pareto_curve(curve, pareto.pareto_cutoff(curve)).count(),
+        "retention_heatmap": cohorts.retention_heatmap(retention).count(),
+    }
+    assert first == expected
+    written = spark.read.parquet(f"{out}/rfm_segments")
+    assert written.count() == expected["rfm_segments"]
