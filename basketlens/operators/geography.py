@@ -11,7 +11,8 @@ from basketlens.operators.profile import zero_if_null
 COUNTRY_SUMMARY_COLUMNS = ("country", "line_count", "distinct_customers", "total_revenue", "line_pct", "revenue_pct")
 
 
-def _country_totals(tx: DataFrame) -> DataFrame:
+def country_totals(tx: DataFrame) -> DataFrame:
+    """Lines, distinct customers and non-cancelled revenue per non-null country."""
     return (
         tx.where(F.col("country").isNotNull())
         .groupBy("country")
@@ -33,7 +34,7 @@ def country_summary(tx: DataFrame) -> DataFrame:
     """
     everything = Window.partitionBy()
     return (
-        _country_totals(tx)
+        country_totals(tx)
         .select(
             "country",
             "line_count",
@@ -54,7 +55,7 @@ def country_pareto(tx: DataFrame) -> DataFrame:
     Shows how concentrated sales are across delivery countries.  The running
     sums are windows over the per-country table (one row per country).
     """
-    totals = _country_totals(tx)
+    totals = country_totals(tx)
     order = Window.orderBy(F.desc("total_revenue"), F.asc("country"))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.cleaning import _TOKENS_SQL
 from basketlens.schema import RAW_COLUMNS, require_columns
 
 
@@ -24,4 +23,3 @@ SELECT {", ".join(RAW_COLUMNS)}, count(*) AS copies
 FROM invoice_lines GROUP BY ALL HAVING count(*) > 1
 """
 
-CLEANING_AUDIT_SQL_TOKENS = _TOKENS_SQL

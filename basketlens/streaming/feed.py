@@ -98,7 +98,7 @@ def customer_months(lines: DataFrame) -> DataFrame:
 # Maintained tables: key column and how to compute rows from current lines.
 MAINTAINED: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "customer_profile": ("customer_id", profile.customer_profile),
-    "country_totals": ("country", geography._country_totals),
+    "country_totals": ("country", geography.country_totals),
     "monthly_revenue": ("invoice_month", trends.monthly_revenue),
     "customer_months": ("customer_id", customer_months),
 }

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import MISSING_TOKENS
-from basketlens.operators import cohorts, geography, profile, rfm, trends
+from basketlens.operators import cohorts, geography, profile, rfm
 from basketlens.plans import batch, ingest
 from basketlens.schema import RAW_COLUMNS
 from basketlens.sources.csv_text import read_transactions
