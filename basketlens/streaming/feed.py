@@ -9,25 +9,27 @@ A Structured Streaming query reads the feed and, in ``foreachBatch``:
 1. keeps the latest delivery of each event within the micro-batch, parses
    it with the cleaning rules (a delivery that cleaning drops is kept as a
    removal marker), and writes it to ``changes/batch_id=<id>``;
-2. for every maintained table, recomputes only the keys that the batch
-   touched (old and new versions of its events) from the current lines of
-   those keys alone, and writes those rows, with removal markers for keys
-   left empty, to ``<table>/batch_id=<id>``.
+2. writes how the batch changes the invoice rollup — lines and revenue per
+   (customer, invoice, time, month, country, cancellation flag) — as signed
+   deltas: each event's new version counts in, its previous version counts
+   out, to ``rollup/batch_id=<id>``.
 
 Each write replaces the folder of its own batch id, so a batch that runs
 again after a failure rewrites the same rows; the streaming checkpoint
-records which batches are done.  Readers resolve the latest row per key.
-No line is dropped for arriving late: a late line simply updates the month,
-country or customer it belongs to.
+records which batches are done.  The current lines resolve the latest
+delivery per event; the customer profile, RFM metrics, country summary,
+monthly revenue and cohort counts are aggregations of the summed rollup.
+Per batch, work follows the batch size, whatever share of all lines a
+customer or country holds.  No line is dropped for arriving late: its delta
+lands in the month it belongs to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.parsing import MONEY_TYPE
 from basketlens.operators import cohorts, geography, profile, rfm, trends
 from basketlens.functions.parsing import invoice_ts_from_text
 from basketlens.functions.time import micros_between
@@ -63,82 +65,64 @@ def current_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select(*MONTH_COLUMNS, "event_id", "received_at")
 
 
-def _with_key(versions: DataFrame, key: str) -> DataFrame:
-    return add_invoice_month(versions) if key == "invoice_month" else versions
+ROLLUP = "rollup"
+ROLLUP_KEY = ("customer_id", "invoice_no", "invoice_ts", "invoice_month", "country", "is_cancelled")
 
 
-def _touched(changes: DataFrame, batch_id: int, key: str) -> DataFrame:
-    """Values of ``key`` on every stored version of the events of one batch."""
-    events = changes.where(F.col("batch_id") == batch_id).select("event_id").distinct()
-    versions = _with_key(changes.join(events, "event_id", "left_semi"), key)
-    return versions.select(key).where(F.col(key).isNotNull()).distinct()
+def _contributions(versions: DataFrame, sign: int) -> DataFrame:
+    """Signed line and revenue counts of kept event versions, by rollup key."""
+    kept = add_invoice_month(versions.where(F.col("kept")))
+    return kept.select(
+        *ROLLUP_KEY,
+        F.lit(sign).cast("long").alias("lines"),
+        (F.coalesce(F.col("revenue"), F.lit(0)) * sign).cast(MONEY_TYPE).alias("revenue"),
+    )
 
 
-def _current_lines_of(changes: DataFrame, key: str, touched: DataFrame) -> DataFrame:
-    """Current cleaned lines whose ``key`` is among ``touched``.
+def rollup_deltas(changes: DataFrame, batch_id: int) -> DataFrame:
+    """How one batch changes the invoice rollup: new versions in, previous versions out.
 
-    Only events that ever carried a touched key are resolved: the change log
-    is filtered by semi-joins against the small key and event sets, so a batch
-    shuffles the versions of those events instead of the whole log.
+    The previous state of the batch's events is the latest stored version
+    from earlier batches (found with a semi-join on the batch's event ids);
+    the new state is the later of that and the batch's own version.  Only
+    the batch's events are touched, so the work follows the batch size even
+    when one customer or country holds a large share of all lines.
     """
-    candidates = _with_key(changes, key).join(touched, key, "left_semi").select("event_id").distinct()
-    versions = changes.join(candidates, "event_id", "left_semi")
-    latest = _latest(versions, ["event_id"], ["received_at", "batch_id"])
-    lines = add_invoice_month(latest.where(F.col("kept")).drop("kept", "batch_id"))
-    return lines.join(touched, key, "left_semi").select(*MONTH_COLUMNS, "event_id", "received_at")
-
-
-def customer_months(lines: DataFrame) -> DataFrame:
-    """Per customer: the sorted distinct months with a dated line."""
-    return lines.groupBy("customer_id").agg(
-        F.array_sort(F.collect_set("invoice_month")).alias("months")
+    batch = changes.where(F.col("batch_id") == batch_id)
+    earlier = changes.where(F.col("batch_id") < batch_id).join(batch.select("event_id"), "event_id", "left_semi")
+    old = _latest(earlier, ["event_id"], ["received_at", "batch_id"])
+    new = _latest(old.unionByName(batch), ["event_id"], ["received_at", "batch_id"])
+    deltas = _contributions(new, 1).unionByName(_contributions(old, -1))
+    summed = deltas.groupBy(*ROLLUP_KEY).agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY_TYPE).alias("revenue")
     )
+    return summed.where((F.col("lines") != 0) | (F.col("revenue") != 0))
 
 
-# Maintained tables: key column and how to compute rows from current lines.
-MAINTAINED: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "customer_profile": ("customer_id", profile.customer_profile),
-    "country_totals": ("country", geography.country_totals),
-    "monthly_revenue": ("invoice_month", trends.monthly_revenue),
-    "customer_months": ("customer_id", customer_months),
-}
+def invoice_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current lines and revenue per rollup key: the sum of all batches' deltas."""
+    deltas = spark.read.parquet(f"{base_dir}/{ROLLUP}")
+    return (
+        deltas.groupBy(*ROLLUP_KEY)
+        .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY_TYPE).alias("revenue"))
+        .where(F.col("lines") > 0)
+    )
 
 
-def update_table(spark: SparkSession, base_dir: str, batch_id: int, name: str) -> None:
-    """Recompute the keys of table ``name`` that batch ``batch_id`` touched."""
-    key, compute = MAINTAINED[name]
-    changes = spark.read.parquet(f"{base_dir}/{CHANGES}")
-    touched = checkpoint(_touched(changes, batch_id, key))
-    rows = compute(_current_lines_of(changes, key, touched)).withColumn("removed", F.lit(False))
-    gone = touched.join(rows.select(key), key, "left_anti")
-    for c, t in rows.dtypes:
-        if c not in (key, "removed"):
-            gone = gone.withColumn(c, F.lit(None).cast(t))
-    out = rows.unionByName(gone.withColumn("removed", F.lit(True)))
-    out.write.mode("overwrite").parquet(f"{base_dir}/{name}/batch_id={batch_id}")
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Latest row per key of a maintained table, without removed keys."""
-    key, _ = MAINTAINED[name]
-    df = spark.read.parquet(f"{base_dir}/{name}")
-    latest = _latest(df, [key], ["batch_id"])
-    return latest.where(~F.col("removed")).drop("removed", "batch_id")
-
-
-def process_batch(batch: DataFrame, batch_id: int, base_dir: str, tables: Iterable[str]) -> None:
-    """Apply one micro-batch: store its changes, then refresh the maintained tables."""
+def process_batch(batch: DataFrame, batch_id: int, base_dir: str, rollup: bool = True) -> None:
+    """Apply one micro-batch: store its changes, then its rollup deltas."""
     spark = batch.sparkSession
     delivery_changes(batch).write.mode("overwrite").parquet(f"{base_dir}/{CHANGES}/batch_id={batch_id}")
-    for name in tables:
-        update_table(spark, base_dir, batch_id, name)
+    if rollup:
+        changes = spark.read.parquet(f"{base_dir}/{CHANGES}")
+        rollup_deltas(changes, batch_id).write.mode("overwrite").parquet(f"{base_dir}/{ROLLUP}/batch_id={batch_id}")
 
 
 def follow_feed(
     spark: SparkSession,
     feed_path: str,
     base_dir: str,
-    tables: Iterable[str] = (),
+    rollup: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Process every feed file not yet processed, then stop.
@@ -146,13 +130,12 @@ def follow_feed(
     Progress lives in ``<base_dir>/_checkpoint``; calling again after a stop
     or with new feed files continues from there.
     """
-    tables = tuple(tables)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(follow_path(feed_path))
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, base_dir, tables))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, base_dir, rollup))
         .option("checkpointLocation", f"{base_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -160,10 +143,41 @@ def follow_feed(
     query.awaitTermination()
 
 
-# Readers of the maintained results.
+# Analyses read from the invoice rollup.  Each is an aggregation with
+# partial aggregation before its shuffle, so a hot customer or country adds
+# one partial row per task.
+
+
+def profile_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``customer_profile`` from rollup rows (lines and revenue already summed)."""
+    per_invoice = rollup.groupBy("customer_id", "invoice_no").agg(
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("lines").alias("lines"),
+        F.max("is_cancelled").alias("is_cancelled"),
+    )
+    return per_invoice.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_TYPE).alias("net_revenue"),
+        F.count("invoice_no").alias("invoice_count"),
+        F.count_if(~F.col("is_cancelled")).alias("purchase_count"),
+        F.sum("lines").alias("line_count"),
+    )
 
 
-def country_summary_from_totals(totals: DataFrame) -> DataFrame:
+def country_summary_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``country_summary`` from rollup rows."""
+    totals = (
+        rollup.where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("customer_id").alias("distinct_customers"),
+            F.coalesce(F.sum(F.when(~F.col("is_cancelled"), F.col("revenue"))), F.lit(0)).cast(MONEY_TYPE).alias("total_revenue"),
+        )
+    )
     everything = Window.partitionBy()
     return totals.select(
         "country",
@@ -177,15 +191,29 @@ def country_summary_from_totals(totals: DataFrame) -> DataFrame:
     ).orderBy(F.desc("line_count"), F.asc("country"))
 
 
-def cohort_counts_from_months(months: DataFrame) -> DataFrame:
-    active = months.select(
-        F.array_min("months").alias("cohort_month"), F.explode("months").alias("invoice_month")
-    )
+def monthly_revenue_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``monthly_revenue`` from rollup rows."""
     return (
-        active.select("cohort_month", cohorts.month_offset(F.col("invoice_month"), F.col("cohort_month")).alias("cohort_index"))
-        .groupBy("cohort_month", "cohort_index")
-        .agg(F.count(F.lit(1)).alias("active_customers"))
+        rollup.where(F.col("invoice_month").isNotNull())
+        .groupBy("invoice_month")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count_distinct("invoice_no").alias("invoices"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_TYPE).alias("net_revenue"),
+            F.coalesce(F.sum(F.when(F.col("is_cancelled"), F.col("revenue"))), F.lit(0)).cast(MONEY_TYPE).alias("cancelled_revenue"),
+        )
+    )
+
+
+def cohort_counts_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``cohort_counts`` from rollup rows, via (customer, month) activity."""
+    active = rollup.where(F.col("invoice_month").isNotNull()).select("customer_id", "invoice_month").distinct()
+    first = F.min("invoice_month").over(Window.partitionBy("customer_id"))
+    cells = active.withColumn("cohort_month", first).select(
+        "cohort_month", cohorts.month_offset(F.col("invoice_month"), F.col("cohort_month")).alias("cohort_index")
     )
+    return cells.groupBy("cohort_month", "cohort_index").agg(F.count(F.lit(1)).alias("active_customers"))
 
 
 # Batch reports over all deliveries of the feed.
@@ -251,42 +279,38 @@ def late_arrivals(feed: DataFrame, lateness_days: int = 1) -> DataFrame:
 # Query functions over a folder of tables.
 
 
-def _run(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+def _run(spark: SparkSession, data_dir: str, rollup: bool = True) -> str:
     from basketlens.plans.batch import fresh_output_dir
     from basketlens.sources.tables import table_path
 
     base = fresh_output_dir(spark, "feed")
-    follow_feed(spark, table_path(data_dir, "invoice_feed"), base, tables)
+    follow_feed(spark, table_path(data_dir, "invoice_feed"), base, rollup)
     return base
 
 
 def feed_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_lines(spark, _run(spark, data_dir, ()))
+    return current_lines(spark, _run(spark, data_dir, rollup=False))
 
 
 def incremental_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _run(spark, data_dir, ("customer_profile",))
-    return read_table(spark, base, "customer_profile")
+    return profile_from_rollup(invoice_rollup(spark, _run(spark, data_dir)))
 
 
 def streaming_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _run(spark, data_dir, ("customer_profile",))
-    return rfm.metrics_from_profile(read_table(spark, base, "customer_profile"))
+    prof = checkpoint(profile_from_rollup(invoice_rollup(spark, _run(spark, data_dir))))
+    return rfm.metrics_from_profile(prof)
 
 
 def streaming_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _run(spark, data_dir, ("country_totals",))
-    return country_summary_from_totals(read_table(spark, base, "country_totals"))
+    return country_summary_from_rollup(invoice_rollup(spark, _run(spark, data_dir)))
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _run(spark, data_dir, ("monthly_revenue",))
-    return read_table(spark, base, "monthly_revenue")
+    return monthly_revenue_from_rollup(invoice_rollup(spark, _run(spark, data_dir)))
 
 
 def streaming_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _run(spark, data_dir, ("customer_months",))
-    return cohort_counts_from_months(read_table(spark, base, "customer_months"))
+    return cohort_counts_from_rollup(invoice_rollup(spark, _run(spark, data_dir)))
 
 
 def feed_batch_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:

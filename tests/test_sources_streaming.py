@@ -104,24 +104,24 @@ def test_feed_restart_equals_batch(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     source = f"{scratch}/feed"
     base = f"{scratch}/state"
-    tables = ("customer_profile", "country_totals", "monthly_revenue", "customer_months")
     parts = _split_table(spark, os.path.join(folder, "invoice_feed.parquet"), source, "batch_no", 4)
     staged = f"{scratch}/arriving"
     os.makedirs(staged)
     for i, part in enumerate(parts):
         os.rename(f"{source}/{part}", f"{staged}/{part}")
         if i in (1, 3):
-            feed.follow_feed(spark, staged, base, tables, max_files_per_trigger=1)
-    # A batch applied twice gives the same tables.
+            feed.follow_feed(spark, staged, base, max_files_per_trigger=1)
+    # A batch applied twice gives the same state.
     last = spark.read.parquet(f"{staged}/{parts[-1]}")
-    feed.process_batch(last, 3, base, tables)
+    feed.process_batch(last, 3, base)
     con = duck_tables(folder)
+    rollup = feed.invoice_rollup(spark, base)
     assert_matches(feed.current_lines(spark, base), con, feed.FEED_UPSERT_LINES_SQL)
-    assert_matches(feed.read_table(spark, base, "customer_profile"), con, feed.INCREMENTAL_CUSTOMER_PROFILE_SQL)
-    assert_matches(rfm.metrics_from_profile(feed.read_table(spark, base, "customer_profile")), con, feed.STREAMING_RFM_METRICS_SQL)
-    assert_matches(feed.country_summary_from_totals(feed.read_table(spark, base, "country_totals")), con, feed.STREAMING_COUNTRY_SUMMARY_SQL)
-    assert_matches(feed.read_table(spark, base, "monthly_revenue"), con, feed.STREAMING_MONTHLY_REVENUE_SQL)
-    assert_matches(feed.cohort_counts_from_months(feed.read_table(spark, base, "customer_months")), con, feed.STREAMING_COHORT_COUNTS_SQL)
+    assert_matches(feed.profile_from_rollup(rollup), con, feed.INCREMENTAL_CUSTOMER_PROFILE_SQL)
+    assert_matches(rfm.metrics_from_profile(feed.profile_from_rollup(rollup)), con, feed.STREAMING_RFM_METRICS_SQL)
+    assert_matches(feed.country_summary_from_rollup(rollup), con, feed.STREAMING_COUNTRY_SUMMARY_SQL)
+    assert_matches(feed.monthly_revenue_from_rollup(rollup), con, feed.STREAMING_MONTHLY_REVENUE_SQL)
+    assert_matches(feed.cohort_counts_from_rollup(rollup), con, feed.STREAMING_COHORT_COUNTS_SQL)
 
 
 def test_feed_reports(spark, tables):
