@@ -16,7 +16,8 @@ MONEY_TYPE = T.DecimalType(38, 4)
 # A finite decimal number, optionally signed, optionally in exponent form,
 # with white space allowed around it.
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-_PLAIN_NUMBER = r"^\s*([+-]?)0*(\d*)(\.\d*)?\s*$"
+_PLAIN_NUMBER = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
+_EXPONENT_NUMBER = r"^\s*([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)\s*$"
 # A whole count, optionally written with a zero fraction such as ``6.0``.
 _WHOLE_COUNT = r"^[+-]?\d+(\.0+)?$"
 # A decimal price with a dot as separator.
@@ -32,20 +33,35 @@ def _truncated_digits(d: Column) -> Column:
     return whole.cast("string")
 
 
+def _whole_digits(sign: Column, digits: Column, point: Column) -> Column:
+    """Digits left of position ``point`` in ``digits`` (zero-padded), as a signed integer text."""
+    padded = F.rpad(digits, F.greatest(point, F.length(digits)), "0")
+    whole = F.regexp_replace(F.substring(padded, F.lit(1), point), "^0+", "")
+    whole = F.when((point <= 0) | (whole == ""), F.lit("0")).otherwise(whole)
+    return F.when((sign == "-") & (whole != "0"), F.concat(F.lit("-"), whole)).otherwise(whole)
+
+
 def customer_id_from_text(c: Column) -> Column:
-    """Account number truncated toward zero as plain digits; null if not a number.
+    """Account number truncated toward zero as plain digits; null if not a finite number.
 
-    ``0026041.0`` gives ``26041`` and ``12.9`` gives ``12``.  Plain decimal
-    text is truncated on the text itself, so long numbers keep every digit;
-    exponent forms go through a decimal of 38 digits.
+    ``0026041.0`` gives ``26041``, ``12.9`` gives ``12`` and ``1.5e3`` gives
+    ``1500``.  Truncation works on the text, so long numbers keep every
+    digit; a number is finite when it lies within the range of a double.
     """
     is_number = c.rlike(_NUMBER)
-    has_exponent = c.rlike("[eE]")
-    sign = F.regexp_extract(c, _PLAIN_NUMBER, 1)
-    digits = F.regexp_extract(c, _PLAIN_NUMBER, 2)
-    plain = F.when(digits == "", F.lit("0")).when(sign == "-", F.concat(F.lit("-"), digits)).otherwise(digits)
-    exponent = _truncated_digits(F.trim(c).try_cast(T.DecimalType(38, 6)))
-    return F.when(is_number & ~has_exponent, plain).when(is_number, exponent)
+    plain_sign = F.regexp_extract(c, _PLAIN_NUMBER, 1)
+    plain_digits = F.regexp_extract(c, _PLAIN_NUMBER, 2)
+    plain = _whole_digits(plain_sign, plain_digits, F.length(plain_digits))
+    sign = F.regexp_extract(c, _EXPONENT_NUMBER, 1)
+    int_part = F.regexp_extract(c, _EXPONENT_NUMBER, 2)
+    digits = F.concat(int_part, F.regexp_extract(c, _EXPONENT_NUMBER, 3))
+    power = F.regexp_extract(c, _EXPONENT_NUMBER, 4).try_cast(T.IntegerType())
+    finite = F.abs(F.trim(c).try_cast(T.DoubleType())) < float("inf")
+    zero = ~digits.rlike("[1-9]")
+    exponent = F.when(zero, F.lit("0")).when(
+        finite & power.isNotNull(), _whole_digits(sign, digits, F.length(int_part) + power)
+    )
+    return F.when(is_number & ~c.rlike("[eE]"), plain).when(is_number, exponent)
 
 
 def customer_id_from_number(c: Column) -> Column:
