@@ -16,8 +16,8 @@ MONEY_TYPE = T.DecimalType(38, 4)
 # A finite decimal number, optionally signed, optionally in exponent form,
 # with white space allowed around it.
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-_PLAIN_NUMBER = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
-_EXPONENT_NUMBER = r"^\s*([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)\s*$"
+_PLAIN_NUMBER = r"^\s*([+-]?)0*(\d*)(\.\d*)?\s*$"
+_EXPONENT_NUMBER = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)$"
 # A whole count, optionally written with a zero fraction such as ``6.0``.
 _WHOLE_COUNT = r"^[+-]?\d+(\.0+)?$"
 # A decimal price with a dot as separator.
@@ -33,12 +33,21 @@ def _truncated_digits(d: Column) -> Column:
     return whole.cast("string")
 
 
-def _whole_digits(sign: Column, digits: Column, point: Column) -> Column:
-    """Digits left of position ``point`` in ``digits`` (zero-padded), as a signed integer text."""
-    padded = F.rpad(digits, F.greatest(point, F.length(digits)), "0")
-    whole = F.regexp_replace(F.substring(padded, F.lit(1), point), "^0+", "")
+def _exponent_digits(c: Column) -> Column:
+    """Whole digits of an exponent-form number such as ``1.5e3``, or null if not finite.
+
+    The decimal point is shifted on the text: the digits are padded with
+    zeros and cut at the point's new position, so no digit is rounded.
+    """
+    parts = F.split(F.regexp_replace(F.trim(c), _EXPONENT_NUMBER, "$1|$2|$3|$4"), r"\|")
+    sign, int_part = F.element_at(parts, 1), F.element_at(parts, 2)
+    digits = F.concat(int_part, F.element_at(parts, 3))
+    point = F.length(int_part) + F.element_at(parts, 4).try_cast(T.IntegerType())
+    whole = F.ltrim(F.substring(F.rpad(digits, F.greatest(point, F.length(digits)), "0"), F.lit(1), point), F.lit("0"))
     whole = F.when((point <= 0) | (whole == ""), F.lit("0")).otherwise(whole)
-    return F.when((sign == "-") & (whole != "0"), F.concat(F.lit("-"), whole)).otherwise(whole)
+    finite = F.abs(F.trim(c).try_cast(T.DoubleType())) < float("inf")
+    signed = F.when((sign == "-") & (whole != "0"), F.concat(F.lit("-"), whole)).otherwise(whole)
+    return F.when(~digits.rlike("[1-9]"), F.lit("0")).when(finite, signed)
 
 
 def customer_id_from_text(c: Column) -> Column:
@@ -51,15 +60,18 @@ def customer_id_from_text(c: Column) -> Column:
     is_number = c.rlike(_NUMBER)
     plain_sign = F.regexp_extract(c, _PLAIN_NUMBER, 1)
     plain_digits = F.regexp_extract(c, _PLAIN_NUMBER, 2)
-    plain = _whole_digits(plain_sign, plain_digits, F.length(plain_digits))
-    sign = F.regexp_extract(c, _EXPONENT_NUMBER, 1)
-    int_part = F.regexp_extract(c, _EXPONENT_NUMBER, 2)
-    digits = F.concat(int_part, F.regexp_extract(c, _EXPONENT_NUMBER, 3))
-    power = F.regexp_extract(c, _EXPONENT_NUMBER, 4).try_cast(T.IntegerType())
-    finite = F.abs(F.trim(c).try_cast(T.DoubleType())) < float("inf")
-    zero = ~digits.rlike("[1-9]")
-    exponent = F.when(zero, F.lit("0")).when(
-        finite & power.isNotNull(), _whole_digits(sign, digits, F.length(int_part) + power)
+    plain = (
+        F.when(plain_digits == "", F.lit("0"))
+        .when(plain_sign == "-", F.concat(F.lit("-"), plain_digits))
+        .otherwise(plain_digits)
+    )
+    # Exponent forms (rare): exact decimals at the largest scale that fits, so
+    # the truncation sees the true fraction; numbers beyond 38 digits shift
+    # the decimal point on the text.
+    text = F.trim(c)
+    exponent = F.coalesce(
+        *[_truncated_digits(text.try_cast(T.DecimalType(38, scale))) for scale in (18, 12, 6)],
+        F.element_at(F.transform(F.array(c), _exponent_digits), 1),
     )
     return F.when(is_number & ~c.rlike("[eE]"), plain).when(is_number, exponent)
 

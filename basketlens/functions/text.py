@@ -54,13 +54,19 @@ def strip_space(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
+# A private-use character and a space, put before every letter that follows a
+# non-letter so that ``initcap`` starts a word there; removed afterwards.
+_WORD_MARK = "\ue000 "
+
+
 def title_case(c: Column) -> Column:
     """Capitalise every run of letters and lower-case the rest (``str.title()``).
 
     Spark's ``initcap`` only starts a new word after a space, so
-    ``guinea-bissau`` would stay ``Guinea-bissau``.  Splitting the text into
-    runs of letters and runs of non-letters and capitalising each run gives
-    Python's ``Guinea-Bissau`` and ``Côte D'Ivoire``.
+    ``guinea-bissau`` would stay ``Guinea-bissau``.  A marked space is put
+    before each letter that follows a non-letter, ``initcap`` runs on the
+    whole text, and the marks are taken out again, which gives Python's
+    ``Guinea-Bissau`` and ``Côte D'Ivoire`` with built-in expressions only.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    marked = F.regexp_replace(c, r"(?<=\P{L})(?=\p{L})", _WORD_MARK)
+    return F.regexp_replace(F.initcap(marked), _WORD_MARK, "")
