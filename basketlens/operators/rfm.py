@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from basketlens.functions.time import whole_days_between
 from basketlens.operators.ordering import exact_cut_values_by_group, quintile_bin_from_position, rank_rows
+from basketlens.operators.cleaning import CLEANED_LINES_SQL
 from basketlens.operators.profile import CUSTOMER_PROFILE_SQL, customer_profile, snapshot_of
 from basketlens.session import checkpoint
 
@@ -244,3 +245,31 @@ SELECT measure, CAST(k AS INTEGER) AS k,
        CAST(len(vals) AS BIGINT) AS n
 FROM v, k WHERE len(vals) > 0
 """
+
+
+def segment_product_mix(clean: DataFrame, segments: DataFrame) -> DataFrame:
+    """Lines, distinct customers and net revenue per (segment, stock code).
+
+    Shows what each segment buys.  Cleaned lines of scored customers are
+    joined to their segment on ``customer_id``: a shuffle join of lines with
+    one row per customer, where adaptive execution splits the partition of a
+    customer holding a large share of all lines (or broadcasts the segments
+    when they are small).  The distinct count pre-aggregates per
+    (segment, stock code, customer) before its shuffle.
+    """
+    tagged = clean.select("customer_id", "stock_code", "revenue").join(
+        segments.select("customer_id", "segment"), "customer_id"
+    )
+    return tagged.groupBy("segment", "stock_code").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(38,4)")).alias("net_revenue"),
+    )
+
+
+SEGMENT_PRODUCT_MIX_SQL = f"""
+WITH s AS ({RFM_SEGMENTS_SQL}), l AS ({CLEANED_LINES_SQL})
+SELECT s.segment, l.stock_code, count(*) AS lines, count(DISTINCT l.customer_id) AS customers,
+       coalesce(sum(l.revenue), 0) AS net_revenue
+FROM l JOIN s USING (customer_id) GROUP BY s.segment, l.stock_code
+"""

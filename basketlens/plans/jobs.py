@@ -73,6 +73,11 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_summary(rfm_segments(spark, data_dir))
 
 
+def segment_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaned_lines(spark, data_dir)
+    return rfm.segment_product_mix(clean, rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(clean))))
+
+
 def rfm_quintile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_quintile_cuts(rfm_metrics(spark, data_dir))
 

@@ -138,6 +138,10 @@ ANALYSES = {
     "customer_monthly_revenue": (lambda tx: trends.customer_monthly_revenue(cleaning.add_invoice_month(tx)), trends.CUSTOMER_MONTHLY_REVENUE_SQL),
     "invoice_totals": (lambda tx: trends.invoice_totals(tx), trends.INVOICE_TOTALS_SQL),
     "rfm_quintile_cuts": (lambda tx: rfm.rfm_quintile_cuts(rfm.rfm_metrics(tx)), rfm.RFM_QUINTILE_CUTS_SQL),
+    "segment_product_mix": (
+        lambda tx: rfm.segment_product_mix(tx, rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(tx)))),
+        rfm.SEGMENT_PRODUCT_MIX_SQL,
+    ),
     "segment_clv_summary": (
         lambda tx: value.segment_clv_summary(
             rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(tx))), value.customer_lifetime_value(profile.customer_profile(tx))
