@@ -165,3 +165,22 @@ def test_batch_job_writes_every_table(spark, data_root, scratch):
     assert first == expected
     written = spark.read.parquet(f"{out}/rfm_segments")
     assert written.count() == expected["rfm_segments"]
+
+
+def test_export_file_stats_match_python(spark, tables):
+    from basketlens.operators.cleaning import clean_transactions
+
+    exports = spark.read.parquet(os.path.join(tables, "invoice_exports.parquet"))
+    got = {r.file_name: r for r in batch.export_file_stats(exports).collect()}
+    kept = {
+        r.file_name: r["count"]
+        for r in clean_transactions(read_transactions(exports), keep=("file_name",)).groupBy("file_name").count().collect()
+    }
+    for name, content in duckdb.sql(f"SELECT file_name, content FROM '{tables}/invoice_exports.parquet'").fetchall():
+        rows = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
+        header = rows[0]
+        stats = got[name]
+        assert stats.records == len(rows) - 1
+        assert stats.kept_lines == kept.get(name, 0)
+        assert stats.extra_columns == [h for h in header if h not in RAW_COLUMNS]
+        assert stats.standard_order == ([h for h in header if h in RAW_COLUMNS] == list(RAW_COLUMNS))
