@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import chart_data, cleaning, cohorts, geography, pareto, profile, rfm, value
 from basketlens.schema import RAW_COLUMNS
-from basketlens.session import checkpoint_dir
+from basketlens.session import checkpoint_dir, recommended_settings
 from basketlens.sources.csv_text import parsed_files, read_transactions, split_fields
 from basketlens.sources.tables import read_raw_lines, table_path
 
@@ -156,7 +156,10 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--exports", help="Parquet table of exported CSV files")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("basketlens-batch").getOrCreate()
+    builder = SparkSession.builder.appName("basketlens-batch")
+    for key, setting in recommended_settings().items():
+        builder = builder.config(key, setting)
+    spark = builder.getOrCreate()
     if args.input:
         summary = run_from_lines(spark, args.input, args.output)
     else:
