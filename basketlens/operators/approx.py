@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.ordering import SKETCH_ACCURACY, _point_bucket, quintile_bin_from_position, rank_rows
+from basketlens.operators.ordering import SKETCH_ACCURACY, point_bucket, quintile_bin_from_position, rank_rows
 from basketlens.operators.rfm import bin_from_cuts
 from basketlens.session import checkpoint
 
@@ -109,7 +109,7 @@ def approx_pareto_cutoff(profile: DataFrame, threshold: float = 0.8, buckets: in
         return spark.createDataFrame([(float(threshold), 0, None)], schema)
     cuts = sorted(set(head["s"] or []))
     per_bucket = (
-        positive.groupBy(_point_bucket(key, cuts).alias("b"))
+        positive.groupBy(point_bucket(key, cuts).alias("b"))
         .agg(F.count(F.lit(1)).alias("c"), F.sum("net_revenue").alias("r"), F.max("net_revenue").alias("hi"))
         .orderBy("b")
         .collect()

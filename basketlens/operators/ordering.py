@@ -61,7 +61,7 @@ def _count_below(x: Column, cuts: list[float]) -> Column:
     return tree(0, len(cuts))
 
 
-def _point_bucket(x: Column, cuts: list[float]) -> Column:
+def point_bucket(x: Column, cuts: list[float]) -> Column:
     """Monotone bucket id: 2·(cuts below x) plus 1 when x equals a cut."""
     if not cuts:
         return F.lit(0)
@@ -111,7 +111,7 @@ def rank_rows(
     rows, total, splits = first["n"], first["total"], first["splits"] or []
     cuts = sorted(set(splits))
 
-    bucket = _point_bucket(sort_key, cuts)
+    bucket = point_bucket(sort_key, cuts)
     if tie is not None:
         repeats = {c: splits.count(c) for c in cuts if splits.count(c) > 1}
         if repeats:
@@ -124,7 +124,7 @@ def rank_rows(
             )
             minor = F.lit(0)
             for row in hot:
-                minor = F.when(sort_key == F.lit(row["k"]), _point_bucket(text_order_key(F.col(tie)), sorted(set(row["s"] or [])))).otherwise(minor)
+                minor = F.when(sort_key == F.lit(row["k"]), point_bucket(text_order_key(F.col(tie)), sorted(set(row["s"] or [])))).otherwise(minor)
             bucket = bucket * (2 * sub + 2) + minor
 
     keyed = df.withColumn("_bucket", bucket)
