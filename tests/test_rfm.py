@@ -198,3 +198,18 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         assert_matches(value.customer_lifetime_value(profile.customer_profile(tx)), con, value.CUSTOMER_LIFETIME_VALUE_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_rank_rows_descending_with_hot_value_and_weights(spark):
+    rnd = random.Random(9)
+    # A third of the customers share the highest revenue; ids are text, so
+    # '10' sorts before '9'.
+    rows = [(str(rnd.randrange(10**7)) + f"x{i}", Decimal("250.5") if i % 3 == 0 else Decimal(rnd.randrange(1, 25000)) / 100) for i in range(2400)]
+    df = spark.createDataFrame(rows, "customer_id string, revenue decimal(38,4)")
+    ranked = rank_rows(df, "revenue", "customer_id", descending=True, weight="revenue", buckets=32)
+    got = {r.customer_id: (r.position, r.running) for r in ranked.df.collect()}
+    running = Decimal(0)
+    for pos, (cid, rev) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1):
+        running += rev
+        assert got[cid] == (pos, running)
+    assert ranked.rows == len(rows) and ranked.total == sum(r[1] for r in rows)
