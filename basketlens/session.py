@@ -17,8 +17,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     names none gets a fresh temporary folder; on a cluster a missing setting is
     an error, because a folder on one machine would not survive losing it.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local context (such as Spark Connect) rely on the setting.
+        if configured is None:
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that every executor can reach")
+        return configured
+    current = sc.getCheckpointDir() or configured
     if current is None:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that every executor can reach")

@@ -22,8 +22,14 @@ def spread(df: DataFrame, key: str = "InvoiceNo") -> DataFrame:
     core.  Large tables made of many files already give enough tasks and are
     left untouched (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan (such as Spark Connect)
+        # read the table as it is laid out.
+        return df
+    if partitions < cores:
         return df.repartition(cores, key)
     return df
 
