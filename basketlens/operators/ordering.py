@@ -32,6 +32,8 @@ from basketlens.session import checkpoint
 SKETCH_ACCURACY = 10000
 MAX_BUCKETS = 1024
 MAX_SUB_BUCKETS = 64
+# A bucket above this many rows is split further when it holds a hot value.
+MAX_BUCKET_ROWS = 2_000_000
 
 
 @dataclass
@@ -90,6 +92,7 @@ def rank_rows(
     weight: str | None = None,
     buckets: int | None = None,
     materialize: bool = True,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> Ranked:
     """Number rows 1..n in the total order (``key`` asc/desc, then ``tie`` asc).
 
@@ -98,6 +101,8 @@ def rank_rows(
     ``weight``, ``running`` is the exact sum of that column over all rows up
     to and including the row.  The input is checkpointed first so that the
     sketch, the bucket counts and the numbering read the same rows once each.
+    A hot value is split on the tie key once its bucket would exceed
+    ``max_bucket_rows`` rows.
     """
     if materialize:
         df = checkpoint(df)
@@ -114,7 +119,7 @@ def rank_rows(
     bucket = point_bucket(sort_key, cuts)
     if tie is not None:
         repeats = {c: splits.count(c) for c in cuts if splits.count(c) > 1}
-        if repeats:
+        if repeats and (max(repeats.values()) + 1) * rows / buckets > max_bucket_rows:
             sub = max(2, min(MAX_SUB_BUCKETS, max(repeats.values()) + 1))
             hot = (
                 df.where(sort_key.isin(list(repeats)))
@@ -200,6 +205,7 @@ def rank_rows_by_group(
     *,
     weight: str | None = None,
     buckets: int = 64,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """``rank_rows`` within each value of ``group`` (positions restart at 1).
 
@@ -219,7 +225,8 @@ def rank_rows_by_group(
     stats = checkpoint(stats)
     keyed = df.join(F.broadcast(stats.select(group, "cuts")), group)
     bucket = _array_bucket(sort_key, F.col("cuts"))
-    if tie is not None:
+    largest = stats.agg(F.max("n")).collect()[0][0] or 0
+    if tie is not None and largest > max_bucket_rows:
         sub = MAX_SUB_BUCKETS
         hot_values = stats.select(
             F.col(group).alias("_hg"),

@@ -88,7 +88,7 @@ def test_rank_rows_with_hot_value_and_ties(spark):
     # One value held by a third of the rows, plus ties elsewhere.
     rows = [(f"{rnd.randrange(10**6)}-{i}", 7 if i % 3 == 0 else rnd.randrange(40), Decimal(rnd.randrange(1000)) / 10) for i in range(3000)]
     df = spark.createDataFrame(rows, "customer_id string, f long, w decimal(38,4)")
-    ranked = rank_rows(df, "f", "customer_id", weight="w", buckets=16)
+    ranked = rank_rows(df, "f", "customer_id", weight="w", buckets=16, max_bucket_rows=10)
     got = {r.customer_id: (r.position, r.running) for r in ranked.df.collect()}
     expected_order = sorted(rows, key=lambda r: (r[1], r[0]))
     running = Decimal(0)
@@ -177,7 +177,7 @@ def test_grouped_rank_rows_with_hot_value(spark):
     # Half of each group shares one value; groups share the same ids.
     rows = [(g, f"c{i}", 1 if rnd.random() < 0.5 else rnd.randrange(1, 60)) for g in ("a", "b") for i in range(500)]
     df = spark.createDataFrame(rows, "g string, customer_id string, f long")
-    ranked, stats = rank_rows_by_group(df, "g", "f", "customer_id", buckets=16)
+    ranked, stats = rank_rows_by_group(df, "g", "f", "customer_id", buckets=16, max_bucket_rows=10)
     got = {(r.g, r.customer_id): r.position for r in ranked.collect()}
     assert len(got) == len(rows) == ranked.count()
     for g in ("a", "b"):
@@ -206,7 +206,7 @@ def test_rank_rows_descending_with_hot_value_and_weights(spark):
     # '10' sorts before '9'.
     rows = [(str(rnd.randrange(10**7)) + f"x{i}", Decimal("250.5") if i % 3 == 0 else Decimal(rnd.randrange(1, 25000)) / 100) for i in range(2400)]
     df = spark.createDataFrame(rows, "customer_id string, revenue decimal(38,4)")
-    ranked = rank_rows(df, "revenue", "customer_id", descending=True, weight="revenue", buckets=32)
+    ranked = rank_rows(df, "revenue", "customer_id", descending=True, weight="revenue", buckets=32, max_bucket_rows=10)
     got = {r.customer_id: (r.position, r.running) for r in ranked.df.collect()}
     running = Decimal(0)
     for pos, (cid, rev) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1):
