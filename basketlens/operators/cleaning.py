@@ -260,6 +260,14 @@ SELECT unnest(['input_lines', 'dropped_no_customer', 'dropped_non_product', 'kep
 FROM p
 """
 
+_RAW_COPY = "(SELECT *, " + ", ".join(f"{c} AS raw_{c}" for c in RAW_COLUMNS) + " FROM invoice_lines) AS invoice_lines"
+
+REJECTED_LINES_SQL = f"""
+SELECT {", ".join(f"raw_{c} AS {c}" for c in RAW_COLUMNS)}, drop_reason AS reason
+FROM ({cleaned_lines_sql(_RAW_COPY, tuple(f"raw_{c}" for c in RAW_COLUMNS), with_reason=True)}) AS p
+WHERE drop_reason IS NOT NULL
+"""
+
 TYPED_LINES_CLEAN_SQL = rf"""
 SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, customer_id, country, is_cancelled,
        CAST(quantity * unit_price AS DECIMAL(38, 4)) AS revenue,

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from basketlens.functions.time import ntz_literal, whole_days_between
 from basketlens.operators.ordering import exact_cut_values_by_group, rank_rows_by_group
 from basketlens.operators.profile import invoice_rollup, zero_if_null
-from basketlens.operators.rfm import rfm_metrics, rfm_scores, rfm_segments, segment_name
+from basketlens.operators.cleaning import CLEANED_LINES_SQL
+from basketlens.operators.rfm import RFM_SEGMENTS_SQL, rfm_metrics, rfm_scores, rfm_segments, segment_name
 
 
 def segment_migration(clean: DataFrame, cutoff: dt.datetime = dt.datetime(2022, 7, 1)) -> DataFrame:
@@ -117,3 +118,21 @@ def monthly_segment_snapshots(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("monetary")
     )
 
+
+
+# Reference SQL (DuckDB): RFM segments on the lines before the cutoff and on
+# all lines, matched per customer.
+def _segment_migration_sql() -> str:
+    before = RFM_SEGMENTS_SQL.replace(
+        CLEANED_LINES_SQL, f"SELECT * FROM ({CLEANED_LINES_SQL}) AS c WHERE invoice_ts < TIMESTAMP '2022-07-01 00:00:00'"
+    )
+    return f"""
+WITH b AS ({before}), a AS ({RFM_SEGMENTS_SQL})
+SELECT b.customer_id IS NOT NULL AS scored_before, b.segment AS segment_before,
+       a.customer_id IS NOT NULL AS scored_after, a.segment AS segment_after, count(*) AS customers
+FROM b FULL OUTER JOIN a ON a.customer_id = b.customer_id
+GROUP BY ALL
+"""
+
+
+SEGMENT_MIGRATION_SQL = _segment_migration_sql()

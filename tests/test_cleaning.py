@@ -86,6 +86,7 @@ def test_cleaning_matches_reference_sql(spark, tables):
     assert_matches(cleaning.add_invoice_month(cleaning.clean_transactions(raw)), con, cleaning.CLEANED_MONTH_LINES_SQL)
     assert_matches(duplicate_lines(raw), con, DUPLICATE_LINES_SQL)
     assert_matches(cleaning.cleaning_audit(raw), con, cleaning.CLEANING_AUDIT_SQL)
+    assert_matches(cleaning.rejected_lines(raw), con, cleaning.REJECTED_LINES_SQL)
     audit = {r.measure: r.line_count for r in cleaning.cleaning_audit(raw).collect()}
     assert audit["kept_lines"] == con.sql(f"SELECT count(*) FROM ({cleaning.CLEANED_LINES_SQL})").fetchall()[0][0]
     assert audit["input_lines"] == con.sql("SELECT count(*) FROM invoice_lines").fetchall()[0][0]

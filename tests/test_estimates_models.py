@@ -99,6 +99,15 @@ def test_monthly_snapshots_match_rescoring(lines):
         assert got == want
 
 
+def test_segment_migration_matches_reference_sql(spark, tables):
+    from basketlens.sources.tables import read_raw_lines
+
+    from .oracle import assert_matches, duck_tables
+
+    clean = cleaning.clean_transactions(read_raw_lines(spark, os.path.join(tables, "invoice_lines.parquet")))
+    assert_matches(history.segment_migration(clean), duck_tables(tables), history.SEGMENT_MIGRATION_SQL)
+
+
 def test_segment_migration_totals(lines):
     moves = history.segment_migration(lines).collect()
     after = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(lines))).count()
