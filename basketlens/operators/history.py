@@ -136,3 +136,48 @@ GROUP BY ALL
 
 
 SEGMENT_MIGRATION_SQL = _segment_migration_sql()
+
+
+MONTHLY_SEGMENT_SNAPSHOTS_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEANED_LINES_SQL}) AS c WHERE invoice_ts IS NOT NULL),
+months AS (
+  SELECT unnest(generate_series(min(date_trunc('month', invoice_ts)), max(date_trunc('month', invoice_ts)), INTERVAL 1 MONTH)) AS m
+  FROM l),
+p AS (
+  SELECT CAST(months.m AS DATE) AS snapshot_month, l.customer_id,
+         max(l.invoice_ts) AS last_ts, coalesce(sum(l.revenue), 0) AS monetary,
+         count(DISTINCT CASE WHEN NOT l.is_cancelled THEN l.invoice_no END) AS frequency
+  FROM months JOIN l ON l.invoice_ts < months.m + INTERVAL 1 MONTH
+  GROUP BY 1, 2),
+s AS (SELECT snapshot_month, max(last_ts) + INTERVAL 1 DAY AS snap FROM p GROUP BY 1),
+m AS (
+  SELECT p.snapshot_month, p.customer_id, p.monetary, p.frequency,
+         date_diff('second', p.last_ts, s.snap) // 86400 AS recency
+  FROM p JOIN s USING (snapshot_month) WHERE p.frequency >= 1 AND p.monetary > 0),
+f AS (SELECT *, row_number() OVER (PARTITION BY snapshot_month ORDER BY frequency, customer_id) AS rn FROM m),
+e AS (SELECT snapshot_month,
+             quantile_cont(recency::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS re,
+             quantile_cont(rn::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS fe
+      FROM f GROUP BY 1),
+b AS (
+  SELECT f.snapshot_month, f.monetary,
+         5 - ((recency > re[1])::INT + (recency > re[2])::INT + (recency > re[3])::INT + (recency > re[4])::INT) AS r,
+         1 + (rn > fe[1])::INT + (rn > fe[2])::INT + (rn > fe[3])::INT + (rn > fe[4])::INT AS fs
+  FROM f JOIN e USING (snapshot_month)),
+g AS (
+  SELECT snapshot_month, monetary,
+    CASE WHEN r <= 2 AND fs <= 2 THEN 'Lost'
+         WHEN r <= 2 AND fs <= 4 THEN 'At risk'
+         WHEN r <= 2 THEN 'Can''t lose'
+         WHEN r = 3 AND fs <= 2 THEN 'About to sleep'
+         WHEN r = 3 AND fs = 3 THEN 'Need attention'
+         WHEN r = 4 AND fs = 1 THEN 'Promising'
+         WHEN r <= 4 AND fs >= 4 THEN 'Loyal customer'
+         WHEN r = 4 THEN 'Potential Loyalist'
+         WHEN fs = 1 THEN 'New customers'
+         WHEN fs <= 3 THEN 'Potential Loyalist'
+         ELSE 'Champion' END AS segment
+  FROM b)
+SELECT snapshot_month, segment, count(*) AS customers, sum(monetary) AS monetary
+FROM g GROUP BY 1, 2
+"""

@@ -105,7 +105,9 @@ def test_segment_migration_matches_reference_sql(spark, tables):
     from .oracle import assert_matches, duck_tables
 
     clean = cleaning.clean_transactions(read_raw_lines(spark, os.path.join(tables, "invoice_lines.parquet")))
-    assert_matches(history.segment_migration(clean), duck_tables(tables), history.SEGMENT_MIGRATION_SQL)
+    con = duck_tables(tables)
+    assert_matches(history.segment_migration(clean), con, history.SEGMENT_MIGRATION_SQL)
+    assert_matches(history.monthly_segment_snapshots(clean), con, history.MONTHLY_SEGMENT_SNAPSHOTS_SQL)
 
 
 def test_segment_migration_totals(lines):
