@@ -39,6 +39,28 @@ RESULT_NAMES = (
 )
 
 
+def _analytics_run_sql() -> str:
+    sources = {
+        "rfm_segments": rfm.RFM_SEGMENTS_SQL,
+        "segment_summary": rfm.SEGMENT_SUMMARY_SQL,
+        "cohort_retention": cohorts.COHORT_RETENTION_SQL,
+        "customer_lifetime_value": value.CUSTOMER_LIFETIME_VALUE_SQL,
+        "revenue_pareto": pareto.REVENUE_PARETO_SQL,
+        "pareto_cutoff": pareto.PARETO_CUTOFF_SQL,
+        "country_summary": geography.COUNTRY_SUMMARY_SQL,
+        "pareto_curve": pareto.PARETO_CURVE_SQL,
+        "retention_heatmap": cohorts.RETENTION_HEATMAP_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS result_name, count(*) AS row_count FROM ({sql}) AS t_{i}"
+        for i, (name, sql) in enumerate(sources.items())
+    )
+
+
+# Reference SQL (DuckDB) for the rows the batch job writes per table.
+CUSTOMER_ANALYTICS_RUN_SQL = _analytics_run_sql()
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -163,6 +163,7 @@ def test_batch_job_writes_every_table(spark, data_root, scratch):
         "retention_heatmap": cohorts.retention_heatmap(retention).count(),
     }
     assert first == expected
+    assert {r[0]: r[1] for r in duck_tables(folder).sql(batch.CUSTOMER_ANALYTICS_RUN_SQL).fetchall()} == expected
     written = spark.read.parquet(f"{out}/rfm_segments")
     assert written.count() == expected["rfm_segments"]
 
