@@ -18,21 +18,70 @@ from basketlens.functions.time import ntz_literal, whole_days_between
 from basketlens.operators.ordering import exact_cut_values_by_group, rank_rows_by_group
 from basketlens.operators.profile import invoice_rollup, zero_if_null
 from basketlens.operators.cleaning import CLEANED_LINES_SQL
-from basketlens.operators.rfm import RFM_SEGMENTS_SQL, rfm_metrics, rfm_scores, rfm_segments, segment_name
+from basketlens.operators.rfm import RFM_SEGMENTS_SQL, metrics_from_profile, rfm_scores, rfm_segments, segment_name
+from basketlens.session import checkpoint
+
+
+PROFILE_COLUMNS = ("first_ts", "last_ts", "net_revenue", "invoice_count", "purchase_count", "line_count")
+
+
+def profiles_before_and_after(clean: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Customer profiles of the lines before ``cutoff`` and of all lines, from one pass.
+
+    Both profiles come out of the same two partially aggregated steps, with
+    the "before" measures as conditional aggregates; the result is written
+    once.  A customer without a dated line before the cutoff has no "before"
+    profile.
+    """
+    before = F.col("invoice_ts") < ntz_literal(cutoff)
+    invoices = clean.groupBy("customer_id", "invoice_no").agg(
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+        F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("is_cancelled").alias("is_cancelled"),
+        F.min(F.when(before, F.col("invoice_ts"))).alias("first_ts_b"),
+        F.max(F.when(before, F.col("invoice_ts"))).alias("last_ts_b"),
+        F.sum(F.when(before, F.col("revenue"))).alias("revenue_b"),
+        F.count_if(before).alias("lines_b"),
+    )
+    seen_before = F.col("lines_b") > 0
+    both = checkpoint(
+        invoices.groupBy("customer_id").agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            zero_if_null(F.sum("revenue")).alias("net_revenue"),
+            F.count("invoice_no").alias("invoice_count"),
+            F.count_if(~F.col("is_cancelled")).alias("purchase_count"),
+            F.sum("lines").alias("line_count"),
+            F.min("first_ts_b").alias("first_ts_b"),
+            F.max("last_ts_b").alias("last_ts_b"),
+            zero_if_null(F.sum("revenue_b")).alias("net_revenue_b"),
+            F.count(F.when(seen_before, F.col("invoice_no"))).alias("invoice_count_b"),
+            F.count_if(~F.col("is_cancelled") & seen_before).alias("purchase_count_b"),
+            F.sum("lines_b").alias("line_count_b"),
+        )
+    )
+    after_profile = both.select("customer_id", *PROFILE_COLUMNS)
+    before_profile = both.where(F.col("line_count_b") > 0).select(
+        "customer_id", *[F.col(f"{c}_b").alias(c) for c in PROFILE_COLUMNS]
+    )
+    return before_profile, after_profile
 
 
 def segment_migration(clean: DataFrame, cutoff: dt.datetime = dt.datetime(2022, 7, 1)) -> DataFrame:
     """Customers per (segment before ``cutoff``, segment on the full history).
 
     ``before`` scores only the dated lines before ``cutoff`` (its own snapshot
-    and quintiles); ``after`` scores all lines.  The two per-customer tables
-    are joined with a full outer join on customer id.
+    and quintiles); ``after`` scores all lines.  Both profiles come from one
+    pass over the lines, and the two per-customer tables are joined with a
+    full outer join on customer id.
     """
-    before_lines = clean.where(F.col("invoice_ts") < ntz_literal(cutoff))
-    before = rfm_segments(rfm_scores(rfm_metrics(before_lines))).select(
+    before_profile, after_profile = profiles_before_and_after(clean, cutoff)
+    before = rfm_segments(rfm_scores(metrics_from_profile(before_profile))).select(
         "customer_id", F.lit(True).alias("scored_before"), F.col("segment").alias("segment_before")
     )
-    after = rfm_segments(rfm_scores(rfm_metrics(clean))).select(
+    after = rfm_segments(rfm_scores(metrics_from_profile(after_profile))).select(
         "customer_id", F.lit(True).alias("scored_after"), F.col("segment").alias("segment_after")
     )
     moved = before.join(after, "customer_id", "full")
