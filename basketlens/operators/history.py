@@ -97,8 +97,9 @@ def monthly_customer_state(clean: DataFrame) -> DataFrame:
     """Per customer and snapshot month: running last time, revenue and purchases.
 
     One row per customer for every month from its first dated month to the
-    last month in the data.  Months come from ``sequence`` on each customer
-    row (bounded by the months in the data), never from a cross join.
+    last month in the data.  The lines are read once into a written
+    (customer, month) activity table; months come from ``sequence`` on each
+    customer row (bounded by the months in the data), never from a cross join.
     """
     dated = clean.where(F.col("invoice_ts").isNotNull())
     invoices = invoice_rollup(dated).withColumn("month", F.trunc(F.to_date("first_ts"), "month"))
@@ -110,8 +111,8 @@ def monthly_customer_state(clean: DataFrame) -> DataFrame:
         .groupBy("customer_id", "month")
         .agg(F.max("invoice_ts").alias("last_ts"), zero_if_null(F.sum("revenue")).alias("revenue"))
     )
-    activity = monthly_lines.join(monthly_invoices, ["customer_id", "month"], "full")
-    last_month = dated.agg(F.max(F.trunc(F.to_date("invoice_ts"), "month"))).scalar()
+    activity = checkpoint(monthly_lines.join(monthly_invoices, ["customer_id", "month"], "full"))
+    last_month = activity.agg(F.max("month")).scalar()
     spans = activity.groupBy("customer_id").agg(F.min("month").alias("first_month"))
     grid = spans.select(
         "customer_id",
