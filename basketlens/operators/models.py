@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import ntz_literal, whole_days_between
-from basketlens.operators.profile import customer_profile
 from basketlens.operators.sampling import customer_draw
 from basketlens.session import checkpoint
 
@@ -71,32 +70,56 @@ def rfm_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7) -> DataFr
 FORECAST_FEATURES = ("recency_days", "tenure_days", "invoices", "purchases", "revenue", "lines", "recent_revenue")
 
 
-def _history_features(clean: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    before = clean.where(F.col("invoice_ts") < ntz_literal(cutoff))
-    prof = customer_profile(before)
-    recent = (
-        before.where(F.col("invoice_ts") >= ntz_literal(cutoff - dt.timedelta(days=182)))
-        .groupBy("customer_id")
-        .agg(F.sum("revenue").alias("recent_revenue"))
+def _add_months(day: dt.datetime, months: int) -> dt.datetime:
+    """First day of the month ``months`` after the month of ``day``."""
+    years, month = divmod(day.month - 1 + months, 12)
+    return dt.datetime(day.year + years, month + 1, 1)
+
+
+def customer_history(clean: DataFrame, cutoff: dt.datetime, horizon_months: int = 6) -> DataFrame:
+    """Per customer with a dated line before ``cutoff``: history features and future revenue.
+
+    One pass over the lines: per (customer, invoice) and then per customer,
+    with the history before the cutoff, the last half year before it and the
+    horizon after it as conditional aggregates.
+    """
+    ts = F.col("invoice_ts")
+    before = ts < ntz_literal(cutoff)
+    recent = before & (ts >= ntz_literal(cutoff - dt.timedelta(days=182)))
+    future = (ts >= ntz_literal(cutoff)) & (ts < ntz_literal(_add_months(cutoff, horizon_months)))
+    invoices = clean.groupBy("customer_id", "invoice_no").agg(
+        F.min(F.when(before, ts)).alias("first_ts"),
+        F.max(F.when(before, ts)).alias("last_ts"),
+        F.sum(F.when(before, F.col("revenue"))).alias("revenue"),
+        F.count_if(before).alias("lines"),
+        F.max("is_cancelled").alias("is_cancelled"),
+        F.sum(F.when(recent, F.col("revenue"))).alias("recent"),
+        F.sum(F.when(future, F.col("revenue"))).alias("future"),
+    )
+    seen = F.col("lines") > 0
+    history = invoices.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count(F.when(seen, F.col("invoice_no"))).cast("double").alias("invoices"),
+        F.count_if(~F.col("is_cancelled") & seen).cast("double").alias("purchases"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.sum("lines").cast("double").alias("lines"),
+        F.coalesce(F.sum("recent").cast("double"), F.lit(0.0)).alias("recent_revenue"),
+        F.coalesce(F.sum("future").cast("double"), F.lit(0.0)).alias("actual_revenue"),
     )
-    return prof.join(recent, "customer_id", "left").select(
+    return history.where(F.col("lines") > 0).select(
         "customer_id",
         whole_days_between(F.col("last_ts"), ntz_literal(cutoff)).cast("double").alias("recency_days"),
         whole_days_between(F.col("first_ts"), ntz_literal(cutoff)).cast("double").alias("tenure_days"),
-        F.col("invoice_count").cast("double").alias("invoices"),
-        F.col("purchase_count").cast("double").alias("purchases"),
-        F.col("net_revenue").cast("double").alias("revenue"),
-        F.col("line_count").cast("double").alias("lines"),
-        F.coalesce(F.col("recent_revenue").cast("double"), F.lit(0.0)).alias("recent_revenue"),
+        "invoices",
+        "purchases",
+        "revenue",
+        "lines",
+        "recent_revenue",
+        "actual_revenue",
     )
 
 
-def _future_revenue(clean: DataFrame, start: dt.datetime, months: int) -> DataFrame:
-    end = (start.replace(day=1) + dt.timedelta(days=32 * months)).replace(day=1)
-    window = clean.where((F.col("invoice_ts") >= ntz_literal(start)) & (F.col("invoice_ts") < ntz_literal(end)))
-    return window.groupBy("customer_id").agg(F.sum("revenue").cast("double").alias("actual_revenue"))
-
-
 def predicted_clv(
     clean: DataFrame,
     cutoff: dt.datetime | None = None,
@@ -119,11 +142,9 @@ def predicted_clv(
         month = last.month - horizon_months
         year = last.year + (month - 1) // 12
         cutoff = dt.datetime(year, (month - 1) % 12 + 1, 1)
-    features = _history_features(clean, cutoff)
-    label = _future_revenue(clean, cutoff, horizon_months)
-    data = features.join(label, "customer_id", "left").withColumn(
-        "actual_revenue", F.coalesce(F.col("actual_revenue"), F.lit(0.0))
-    ).withColumn("is_holdout", customer_draw(F.col("customer_id"), seed) < holdout)
+    data = customer_history(clean, cutoff, horizon_months).withColumn(
+        "is_holdout", customer_draw(F.col("customer_id"), seed) < holdout
+    )
     data = checkpoint(data)
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features", handleInvalid="keep")
     # Revenue is heavy-tailed (one account can hold a large share), so the

@@ -117,3 +117,28 @@ def test_segment_migration_totals(lines):
     assert sum(r.customers for r in moves if r.scored_after) == after
     assert sum(r.customers for r in moves if r.scored_before) == before
     assert all((r.segment_before is None) != r.scored_before or r.segment_before is None for r in moves)
+
+
+def test_customer_history_equals_separate_passes(lines):
+    cutoff = dt.datetime(2022, 7, 1)
+    got = {r.customer_id: r for r in models.customer_history(lines, cutoff, 6).collect()}
+    before = lines.where(F.col("invoice_ts") < F.lit("2022-07-01 00:00:00").cast("timestamp_ntz"))
+    prof = {r.customer_id: r for r in profile.customer_profile(before).collect()}
+    future = {
+        r.customer_id: float(r.s)
+        for r in lines.where(
+            (F.col("invoice_ts") >= F.lit("2022-07-01 00:00:00").cast("timestamp_ntz"))
+            & (F.col("invoice_ts") < F.lit("2023-01-01 00:00:00").cast("timestamp_ntz"))
+        )
+        .groupBy("customer_id")
+        .agg(F.sum("revenue").alias("s"))
+        .collect()
+        if r.s is not None
+    }
+    assert got.keys() == prof.keys()
+    for cid, p in prof.items():
+        g = got[cid]
+        assert (g.invoices, g.purchases, g.lines) == (p.invoice_count, p.purchase_count, p.line_count)
+        assert g.revenue == pytest.approx(float(p.net_revenue))
+        assert g.recency_days == (cutoff - p.last_ts).days and g.tenure_days == (cutoff - p.first_ts).days
+        assert g.actual_revenue == pytest.approx(future.get(cid, 0.0))
