@@ -10,9 +10,10 @@ region those neighbours agree on many values, in a sparse one on few: the
 depth adapts without any bucket that could grow large.
 
 Neighbours whose signatures look similar are candidates.  Links are confirmed
-on the full shingle sets, in an order that spares most of them: first one link
-per document, then one between any two groups found, then all that remain
-between groups whose first trial failed.
+on the full shingle sets.  A first search confirms one likely link per class,
+which joins most groups.  A second one, through other orders, looks only for
+pairs that lie across groups: the most similar pair of any two groups is
+confirmed first, and the others only if that one fails.
 """
 
 from __future__ import annotations
@@ -30,20 +31,20 @@ from basketlens.llm.components import connected_components
 from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
-#: MinHash values of a signature, sorted orders, values in each order, and
-#: how many preceding rows each row is compared with.
-VALUES, TREES, DEPTH, NEIGHBOURS = 256, 24, 16, 32
-#: Candidates may look this much less similar than a link must be (about four
-#: standard errors of the estimate), and links that look this much more similar
-#: are tried first.
-MARGIN, SURE = 0.13, 0.07
+#: MinHash values of a signature, sorted orders of each of two searches, values
+#: in each order, and how many preceding rows each row is compared with.
+VALUES, TREES, DEPTH, NEIGHBOURS = 256, 16, 16, 16
+#: Estimates have a standard error of 0.03.  The best candidate between two
+#: groups may look less similar than a link must be by MARGIN, others by CLOSE;
+#: links that look more similar by SURE are tried first.
+MARGIN, CLOSE, SURE = 0.13, 0.03, 0.07
 #: Up to so many document ids (8 bytes each) are broadcast; beyond, Spark joins by shuffling.
 BROADCAST_IDS = 4_000_000
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**32, VALUES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, VALUES, dtype=np.uint32)
-_ORDERS = np.stack([_rng.permutation(VALUES)[:DEPTH] for _ in range(TREES)])
+_ORDERS = np.stack([_rng.permutation(VALUES)[:DEPTH] for _ in range(2 * TREES)])
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -104,52 +105,95 @@ def _binary(matrix: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, pa.py_buffer(np.ascontiguousarray(matrix).tobytes())]).cast(pa.binary())
 
 
-def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of classes that are neighbours in some order and look similar: ``a`` < ``b``, ``apart``."""
+def _sorted_orders(classes: DataFrame, orders: np.ndarray) -> DataFrame:
+    """All signatures once for each order, sorted by it; nearly equal ones come together."""
 
-    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            values = _matrix(batch.column(2), VALUES)
+            values = _matrix(batch.column(3), VALUES)
             low = values & 3
             bits = _binary(low[:, 0::4] | low[:, 1::4] << 2 | low[:, 2::4] << 4 | low[:, 3::4] << 6)
-            for tree, order in enumerate(_ORDERS):
-                place = np.concatenate([np.full((len(values), 1), tree, np.uint8), values[:, order]], axis=1)
-                yield pa.RecordBatch.from_arrays([_binary(place), batch.column(0), batch.column(1), bits], ["place", "id", "n", "bits"])
+            for tree, order in enumerate(orders):
+                places = np.concatenate([np.full((len(values), 1), tree, np.uint8), values[:, order]], axis=1)
+                yield pa.RecordBatch.from_arrays([_binary(places), *batch.columns[:3], bits], ["place", "id", "root", "n", "bits"])
+
+    placed = classes.select("id", "root", "n", "values").mapInArrow(place, "place binary, id long, root long, n long, bits binary")
+    return placed.repartitionByRange("place").sortWithinPartitions("place")
+
+
+def _similarity(apart: np.ndarray) -> np.ndarray:
+    # Two bits of unequal values agree by chance in a quarter of cases.
+    return 1 - apart / VALUES / 0.75
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[np.ndarray]:
+    """Rows that look similar among those next to each other: two ids, their two roots, and how far apart."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        start = _matrix(batch.column(0), DEPTH + 1)[:, :2].copy().view(np.uint16)[:, 0]
+        rows = [start, *(np.asarray(c) for c in batch.columns[1:4]), _matrix(batch.column(4), VALUES // 4).view(np.uint64)]
+        known = 0
+        if last:
+            known = len(last[0])
+            rows = [np.concatenate(x) for x in zip(last, rows)]
+        start, ids, roots, sizes, bits = rows
+        found = [np.zeros((5, 0), np.int64)]
+        for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
+            right = np.arange(max(known, step), len(ids))
+            right = right[(start[right] == start[right - step]) & (roots[right] != roots[right - step])]
+            left = right - step
+            fits = np.minimum(sizes[right], sizes[left]) >= similarity * np.maximum(sizes[right], sizes[left])
+            right, left = right[fits], left[fits]
+            differ = bits[right] ^ bits[left]
+            apart = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+            close = _similarity(apart) >= similarity - MARGIN
+            right, left = right[close], left[close]
+            found.append(np.stack([ids[left], ids[right], roots[left], roots[right], apart[close]]))
+        last = [x[-NEIGHBOURS:] for x in rows]
+        yield np.concatenate(found, axis=1)
+
+
+def _first_of(keys: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """Where each distinct key has its least row by ``order``."""
+    at = np.lexsort((*order[::-1], keys))
+    return at[np.concatenate([[True], keys[at][1:] != keys[at][:-1]])] if len(at) else at
+
+
+def _first_links(classes: DataFrame, similarity: float) -> DataFrame:
+    """One likely link (``a``, ``b``) for each class that has a similar neighbour.
+
+    The smallest neighbour that is almost certainly linked comes first, so that
+    a group's members choose alike; without one, the most similar neighbour.
+    """
 
-    least = similarity - MARGIN
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a, b, _, _, apart in _neighbours(batches, similarity):
+            one, other, apart = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([apart, apart])
+            sure = np.flatnonzero(_similarity(apart) >= similarity + SURE)
+            chosen = np.unique(np.concatenate([_first_of(one, apart, other), sure[_first_of(one[sure], other[sure])]]))
+            yield pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in (one, other, apart)], ["a", "b", "apart"])
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = [_matrix(batch.column(0), DEPTH + 1)[:, :2].copy().view(np.uint16)[:, 0], np.asarray(batch.column(1)), np.asarray(batch.column(2)), _matrix(batch.column(3), VALUES // 4).view(np.uint64)]
-            known = 0
-            if last:
-                known = len(last[0])
-                rows = [np.concatenate(x) for x in zip(last, rows)]
-            root, ids, sizes, bits = rows
-            found = []
-            for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-                right = slice(max(known, step), None)
-                left = slice(max(known, step) - step, len(ids) - step)
-                near = (root[right] == root[left]) & (np.minimum(sizes[right], sizes[left]) >= similarity * np.maximum(sizes[right], sizes[left]))
-                at = np.flatnonzero(near)
-                differ = bits[right][at] ^ bits[left][at]
-                apart = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
-                # Two equal bits in a value happen by chance in a quarter of cases.
-                close = 1 - apart / VALUES / 0.75 >= least
-                a, b = ids[right][at][close], ids[left][at][close]
-                found.append(np.stack([np.minimum(a, b), np.maximum(a, b), apart[close]]))
-            last = [x[-NEIGHBOURS:] for x in rows]
-            if found:
-                a, b, apart = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(apart)], ["a", "b", "apart"])
-
-    sorted_orders = classes.select("id", "n", "values").mapInArrow(orders, "place binary, id long, n long, bits binary").repartitionByRange("place").sortWithinPartitions("place")
-    return sorted_orders.mapInArrow(neighbours, "a long, b long, apart long").groupBy("a", "b").agg(F.min("apart").alias("apart"))
+    sure = F.col("apart") <= (1 - similarity - SURE) * 0.75 * VALUES
+    near = _sorted_orders(classes.withColumn("root", F.col("id")), _ORDERS[:TREES]).mapInArrow(choose, "a long, b long, apart long")
+    return near.groupBy("a").agg(F.coalesce(F.min(F.when(sure, F.col("b"))), F.min(F.struct("apart", "b"))["b"]).alias("b"))
+
+
+def _across(classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that look similar but whose groups (``low``, ``high``) are not linked yet."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a, b, root_a, root_b, apart in _neighbours(batches, similarity):
+            low, high = np.minimum(root_a, root_b), np.maximum(root_a, root_b)
+            _, group = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
+            chosen = np.unique(np.concatenate([_first_of(group, apart), np.flatnonzero(_similarity(apart) >= similarity - CLOSE)]))
+            rows = (np.minimum(a, b), np.maximum(a, b), low, high, apart)
+            yield pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in rows], ["a", "b", "low", "high", "apart"])
+
+    return _sorted_orders(classes, _ORDERS[TREES:]).mapInArrow(choose, "a long, b long, low long, high long, apart long").dropDuplicates(["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -169,6 +213,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long, alike boolean")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``text`` of the documents named by ``ids``."""
+    ids = checkpoint(ids.distinct())
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return checkpoint(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi").dropDuplicates(["id"]))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The group of near duplicates of each document.
 
@@ -183,20 +234,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = checkpoint(_sketches(docs, id_col, text_col, shingle_words))
     some = sketches.where("id is not null and key is not null")
     classes = checkpoint(some.groupBy("key").agg(F.min(F.struct("id", "n", "values")).alias("first")).select("key", "first.*"))
-    pairs = checkpoint(_candidates(classes, similarity))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "apart"))
-    sure = F.col("apart") <= (1 - similarity - SURE) * 0.75 * VALUES
-    picks = checkpoint(both.groupBy("a").agg(F.coalesce(F.min(F.when(sure, F.col("b"))), F.min_by("b", F.struct("apart", "b"))).alias("b")))
-
-    nodes = picks.select(F.col("a").alias("id")).distinct()
-    nodes = F.broadcast(nodes) if picks.count() <= BROADCAST_IDS else nodes
-    texts = checkpoint(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(nodes, "id", "left_semi").dropDuplicates(["id"]))
-
+    picks = checkpoint(_first_links(classes, similarity))
+    texts = _texts_of(docs, picks.select(F.col("a").alias("id")), id_col, text_col)
     first = checkpoint(_confirmed(picks.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, shingle_words, similarity).where("alike"))
     groups = connected_components(first)
-    at_a, at_b = groups.select(F.col("node").alias("a"), F.col("root").alias("root_a")), groups.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
-    across = pairs.join(at_a, "a", "left").join(at_b, "b", "left").withColumns({"root_a": F.coalesce("root_a", "a"), "root_b": F.coalesce("root_b", "b")}).where("root_a <> root_b")
-    across = checkpoint(across.select("a", "b", "apart", F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high")))
+
+    across = checkpoint(_across(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")), similarity))
+    texts = _texts_of(docs, across.select(F.explode(F.array("a", "b")).alias("id")), id_col, text_col)
     best = across.groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("low", "high", "best.a", "best.b")
     tried = checkpoint(best.join(_confirmed(best, texts, shingle_words, similarity), ["a", "b"]))
     rest = across.join(tried.where("not alike").select("low", "high", F.col("a").alias("x"), F.col("b").alias("y")), ["low", "high"]).where("a <> x or b <> y")
