@@ -240,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(first)
 
     across = checkpoint(_across(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")), similarity))
-    texts = _texts_of(docs, across.select(F.explode(F.array("a", "b")).alias("id")), id_col, text_col)
+    texts = _texts_of(docs, across.select(F.col("a").alias("id")).distinct().union(across.select("b").distinct()), id_col, text_col)
     best = across.groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("low", "high", "best.a", "best.b")
     tried = checkpoint(best.join(_confirmed(best, texts, shingle_words, similarity), ["a", "b"]))
     rest = across.join(tried.where("not alike").select("low", "high", F.col("a").alias("x"), F.col("b").alias("y")), ["low", "high"]).where("a <> x or b <> y")
