@@ -40,7 +40,7 @@ _ROLE_BREAK = "<|br|>"
 
 
 def _escaped(text: F.Column) -> F.Column:
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: str) -> str:
