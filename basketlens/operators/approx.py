@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.ordering import SKETCH_ACCURACY, point_bucket, quintile_bin_from_position, rank_rows
+from basketlens.operators.ordering import SKETCH_ACCURACY, quintile_bin_from_position, rank_rows
 from basketlens.operators.rfm import bin_from_cuts
 from basketlens.session import checkpoint
 
@@ -86,44 +86,23 @@ def approx_rfm_scores(metrics: DataFrame) -> DataFrame:
     return scored.withColumn("rfm_score", code)
 
 
-def approx_pareto_cutoff(profile: DataFrame, threshold: float = 0.8, buckets: int = 1000) -> DataFrame:
+def approx_pareto_cutoff(profile: DataFrame, threshold: float = 0.8, width: float = 0.002) -> DataFrame:
     """Estimated share of customers within the first ``threshold`` of revenue.
 
-    Customers are grouped into about ``buckets`` revenue ranges from a quantile
-    sketch, with a separate bucket for each revenue value shared by many
-    customers.  Per bucket only the count and revenue are summed (no sort);
-    the crossing bucket is interpolated, so the error is about one bucket's
-    share of customers (0.1%) plus the sketch error.
+    Customers are grouped into revenue ranges whose ends differ by ``width``
+    (0.2%), and only counts and sums of the ranges are ordered.  Customers of
+    the range that crosses the threshold count with its mean revenue, so the
+    error is at most ``width`` of that range's customers.
     """
-    positive = checkpoint(profile.where(F.col("net_revenue") > 0).select("customer_id", "net_revenue"))
-    key = -F.col("net_revenue").cast("double")
-    head = positive.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("net_revenue").alias("t"),
-        F.percentile_approx(key, [i / buckets for i in range(1, buckets)], SKETCH_ACCURACY).alias("s"),
-    ).collect()[0]
-    n, total = head["n"], head["t"]
-    spark = profile.sparkSession
+    positive = profile.where(F.col("net_revenue") > 0)
+    step = F.floor(F.ln(F.col("net_revenue").cast("double")) / width)
+    ranges = positive.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("c"), F.sum("net_revenue").cast("double").alias("r")).orderBy(F.desc("step")).collect()
+    n, limit = sum(r["c"] for r in ranges), sum(r["r"] for r in ranges) * threshold
+    within, cum = 0, 0.0
+    for r in ranges:
+        if cum + r["r"] > limit:
+            within += int((limit - cum) * r["c"] / r["r"])
+            break
+        within, cum = within + r["c"], cum + r["r"]
     schema = "threshold double, total_customers bigint, customer_share double"
-    if not n:
-        return spark.createDataFrame([(float(threshold), 0, None)], schema)
-    cuts = sorted(set(head["s"] or []))
-    per_bucket = (
-        positive.groupBy(point_bucket(key, cuts).alias("b"))
-        .agg(F.count(F.lit(1)).alias("c"), F.sum("net_revenue").alias("r"), F.max("net_revenue").alias("hi"))
-        .orderBy("b")
-        .collect()
-    )
-    limit = float(total) * threshold
-    within, cum = 0.0, 0.0
-    for row in per_bucket:
-        c, r = row["c"], float(row["r"])
-        if cum + r <= limit:
-            within, cum = within + c, cum + r
-            continue
-        if row["b"] % 2 == 1:
-            within += min(c, int((limit - cum) // float(row["hi"])))
-        else:
-            within += c * (limit - cum) / r
-        break
-    return spark.createDataFrame([(float(threshold), int(n), within / n)], schema)
+    return profile.sparkSession.createDataFrame([(float(threshold), n, within / n if n else None)], schema)

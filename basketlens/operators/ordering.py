@@ -1,21 +1,10 @@
 """Exact global order positions and running sums without a single-task window.
 
 ``Window.orderBy(...)`` without ``partitionBy`` moves every row into one task.
-``rank_rows`` gives the same numbers with work spread over range buckets:
-
-1. A quantile sketch of the sort key (``percentile_approx``, computed with
-   partial aggregation) yields at most ``buckets`` split values.  Only these
-   split values reach the driver, the way Spark's own range partitioner works.
-2. Each row gets a bucket id from a balanced comparison tree over the split
-   literals: a monotone function of the key, so bucket order is key order and
-   every evaluation of the plan gives the same bucket to the same row.
-   A key value that spans several quantiles (a hot value) gets its own point
-   bucket, split further on a prefix of the tie-break key.
-3. Row counts and weight sums per bucket form a table of at most a few
-   thousand rows; its running offsets are broadcast back.
-4. A window partitioned by bucket numbers the rows inside each bucket.
-
-Sampling only affects balance: positions and sums are exact for any splits.
+Here Spark range-partitions the rows by the whole sort key, tie-break included,
+so a value that very many rows share is split like any other.  The partition
+of each row is written with it; counts and sums per partition say what comes
+before it, and a window inside each partition does the rest.
 """
 
 from __future__ import annotations
@@ -30,10 +19,6 @@ from pyspark.sql import functions as F
 from basketlens.session import checkpoint
 
 SKETCH_ACCURACY = 10000
-MAX_BUCKETS = 1024
-MAX_SUB_BUCKETS = 64
-# A bucket above this many rows is split further when it holds a hot value.
-MAX_BUCKET_ROWS = 2_000_000
 
 
 @dataclass
@@ -45,113 +30,44 @@ class Ranked:
     total: Decimal | int | float | None
 
 
-def text_order_key(c: Column) -> Column:
-    """A double that never decreases along byte order of the text (first 8 bytes)."""
-    prefix = F.rpad(F.substring(F.hex(c), 1, 16), 16, "0")
-    return F.conv(prefix, 16, 10).cast("double")
-
-
-def _count_below(x: Column, cuts: list[float]) -> Column:
-    """Number of ``cuts`` (sorted, distinct) strictly below ``x``, by binary search."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(x > F.lit(cuts[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(cuts))
-
-
-def point_bucket(x: Column, cuts: list[float]) -> Column:
-    """Monotone bucket id: 2·(cuts below x) plus 1 when x equals a cut."""
-    if not cuts:
-        return F.lit(0)
-    below = _count_below(x, cuts)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    on_cut = F.when(below < len(cuts), F.element_at(arr, below + 1) == x).otherwise(F.lit(False))
-    return below * 2 + on_cut.cast("int")
-
+def range_partitioned(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` written in ranges of ``order``; ``_range`` numbers them in that order."""
+    return checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
-def _fractions(n: int) -> list[float]:
-    return [i / n for i in range(1, n)]
 
-
-def default_buckets(df: DataFrame) -> int:
-    """Bucket count that follows the configured shuffle parallelism."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(MAX_BUCKETS, 2 * parts))
+def _numbered(placed: DataFrame, groups: list[str], order: list[Column], weight: str | None) -> DataFrame:
+    """Add ``position`` and ``running`` within each group of range-partitioned rows."""
+    sums = [F.count(F.lit(1)).alias("_n")] + ([F.sum(weight).alias("_w")] if weight else [])
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*groups, "_range").agg(*sums).select(
+        *groups,
+        "_range",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+        *([F.sum("_w").over(before).alias("_w0")] if weight else []),
+    )
+    inside = Window.partitionBy(*groups, "_range").orderBy(*order)
+    # One small row for each range, and one more for each further group in it.
+    out = placed.join(F.broadcast(offsets), [*groups, "_range"]).withColumn("position", F.col("_n0") + F.row_number().over(inside))
+    if weight:
+        run = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = out.withColumn("running", F.coalesce(F.col("_w0"), F.lit(0)) + run)
+    return out.drop("_range", "_n0", "_w0")
 
 
 def rank_rows(
-    df: DataFrame,
-    key: str,
-    tie: str | None = None,
-    *,
-    descending: bool = False,
-    weight: str | None = None,
-    buckets: int | None = None,
-    materialize: bool = True,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    df: DataFrame, key: str, tie: str | None = None, *, descending: bool = False, weight: str | None = None, materialize: bool = True
 ) -> Ranked:
     """Number rows 1..n in the total order (``key`` asc/desc, then ``tie`` asc).
 
-    ``key`` must be numeric and not null; ``tie`` is a text column that makes
-    the order total (leave it out only when ``key`` is unique).  With
-    ``weight``, ``running`` is the exact sum of that column over all rows up
-    to and including the row.  The input is checkpointed first so that the
-    sketch, the bucket counts and the numbering read the same rows once each.
-    A hot value is split on the tie key once its bucket would exceed
-    ``max_bucket_rows`` rows.
+    ``tie`` makes the order total (leave it out only when ``key`` is unique).
+    With ``weight``, ``running`` is the exact sum of that column over all rows
+    up to and including the row.  Finding the ranges reads the input once more,
+    so it is written first unless ``materialize`` is off.
     """
-    if materialize:
-        df = checkpoint(df)
-    buckets = buckets or default_buckets(df)
-    sort_key = F.col(key).cast("double") * (-1.0 if descending else 1.0)
-    first = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.sum(weight) if weight else F.lit(None)).alias("total"),
-        F.percentile_approx(sort_key, _fractions(buckets), SKETCH_ACCURACY).alias("splits"),
-    ).collect()[0]
-    rows, total, splits = first["n"], first["total"], first["splits"] or []
-    cuts = sorted(set(splits))
-
-    bucket = point_bucket(sort_key, cuts)
-    if tie is not None:
-        repeats = {c: splits.count(c) for c in cuts if splits.count(c) > 1}
-        if repeats and (max(repeats.values()) + 1) * rows / buckets > max_bucket_rows:
-            sub = max(2, min(MAX_SUB_BUCKETS, max(repeats.values()) + 1))
-            hot = (
-                df.where(sort_key.isin(list(repeats)))
-                .groupBy(sort_key.alias("k"))
-                .agg(F.percentile_approx(text_order_key(F.col(tie)), _fractions(sub), SKETCH_ACCURACY).alias("s"))
-                .collect()
-            )
-            minor = F.lit(0)
-            for row in hot:
-                minor = F.when(sort_key == F.lit(row["k"]), point_bucket(text_order_key(F.col(tie)), sorted(set(row["s"] or [])))).otherwise(minor)
-            bucket = bucket * (2 * sub + 2) + minor
-
-    keyed = df.withColumn("_bucket", bucket)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if weight:
-        aggs.append(F.sum(weight).alias("_w"))
-    per_bucket = keyed.groupBy("_bucket").agg(*aggs)
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
-        *([F.sum("_w").over(before).alias("_w0")] if weight else []),
-    )
-    order = [F.col(key).desc() if descending else F.col(key).asc()]
-    if tie is not None:
-        order.append(F.col(tie).asc())
-    inside = Window.partitionBy("_bucket").orderBy(*order)
-    out = keyed.join(F.broadcast(offsets), "_bucket").withColumn("position", F.col("_n0") + F.row_number().over(inside))
-    if weight:
-        run = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.withColumn("running", F.coalesce(F.col("_w0"), F.lit(0)) + run)
-    return Ranked(out.drop("_bucket", "_n0", "_w0"), rows, total)
+    order = [F.col(key).desc() if descending else F.col(key).asc()] + ([F.col(tie).asc()] if tie is not None else [])
+    placed = range_partitioned(checkpoint(df) if materialize else df, *order)
+    whole = placed.agg(F.count(F.lit(1)).alias("n"), (F.sum(weight) if weight else F.lit(None)).alias("total")).first()
+    return Ranked(_numbered(placed, [], order, weight), whole["n"], whole["total"])
 
 
 def quintile_bin_from_position(position: Column, n: int) -> Column:
@@ -191,80 +107,16 @@ def exact_cut_values(values: DataFrame, column: str, parts: int = 5) -> tuple[li
     return [row[f"c{i}"] for i in range(parts - 1)], n
 
 
-def _array_bucket(x: Column, cuts: Column) -> Column:
-    """Monotone bucket id of ``x`` against a sorted array of distinct cuts."""
-    below = F.size(F.filter(cuts, lambda c: c < x))
-    return below * 2 + F.array_contains(cuts, x).cast("int")
-
-
-def rank_rows_by_group(
-    df: DataFrame,
-    group: str,
-    key: str,
-    tie: str | None = None,
-    *,
-    weight: str | None = None,
-    buckets: int = 64,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
-) -> tuple[DataFrame, DataFrame]:
+def rank_rows_by_group(df: DataFrame, group: str, key: str, tie: str | None = None, *, weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``rank_rows`` within each value of ``group`` (positions restart at 1).
 
-    Split values are found per group and joined to the rows as arrays (one
-    small row per group), so the number of groups must stay moderate, such as
-    one per calendar month.  Returns the numbered rows and a table of
-    ``group``, ``n`` (rows) and ``total`` (weight sum) per group.
+    Returns the numbered rows and a table of ``group``, ``n`` (rows) and
+    ``total`` (weight sum) per group.  Rows without a group are left out.
     """
-    df = checkpoint(df)
-    sort_key = F.col(key).cast("double")
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.sum(weight) if weight else F.lit(None).cast("long")).alias("total"),
-        F.array_sort(F.array_distinct(F.percentile_approx(sort_key, _fractions(buckets), SKETCH_ACCURACY))).alias("cuts"),
-        F.percentile_approx(sort_key, _fractions(buckets), SKETCH_ACCURACY).alias("splits"),
-    )
-    stats = checkpoint(stats)
-    keyed = df.join(F.broadcast(stats.select(group, "cuts")), group)
-    bucket = _array_bucket(sort_key, F.col("cuts"))
-    largest = stats.agg(F.max("n")).collect()[0][0] or 0
-    if tie is not None and largest > max_bucket_rows:
-        sub = MAX_SUB_BUCKETS
-        hot_values = stats.select(
-            F.col(group).alias("_hg"),
-            F.explode(
-                F.filter(F.col("cuts"), lambda c: F.size(F.filter(F.col("splits"), lambda s: s == c)) > 1)
-            ).alias("_hot"),
-        )
-        # The small side gets its own column names, so the joins below never
-        # compare a column of ``df`` with itself.
-        hot = (
-            df.join(F.broadcast(hot_values), (F.col(group) == F.col("_hg")) & (sort_key == F.col("_hot")), "left_semi")
-            .groupBy(F.col(group).alias("_hg"), sort_key.alias("_hot"))
-            .agg(
-                F.array_sort(F.array_distinct(F.percentile_approx(text_order_key(F.col(tie)), _fractions(sub), SKETCH_ACCURACY))).alias("_sub")
-            )
-        )
-        keyed = keyed.join(F.broadcast(hot), (F.col(group) == F.col("_hg")) & (sort_key == F.col("_hot")), "left").drop("_hg")
-        minor = F.when(F.col("_sub").isNotNull(), _array_bucket(text_order_key(F.col(tie)), F.col("_sub"))).otherwise(0)
-        bucket = bucket * (2 * sub + 2) + minor
-    keyed = keyed.withColumn("_bucket", bucket).drop("cuts", "_hot", "_sub")
-    aggs = [F.count(F.lit(1)).alias("_n")] + ([F.sum(weight).alias("_w")] if weight else [])
-    per_bucket = keyed.groupBy(group, "_bucket").agg(*aggs)
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        group,
-        "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
-        *([F.sum("_w").over(before).alias("_w0")] if weight else []),
-    )
     order = [F.col(key).asc()] + ([F.col(tie).asc()] if tie is not None else [])
-    inside = Window.partitionBy(group, "_bucket").orderBy(*order)
-    out = keyed.join(F.broadcast(offsets), [group, "_bucket"]).withColumn(
-        "position", F.col("_n0") + F.row_number().over(inside)
-    )
-    if weight:
-        run = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.withColumn("running", F.coalesce(F.col("_w0"), F.lit(0)) + run)
-    return out.drop("_bucket", "_n0", "_w0"), stats.select(group, "n", "total")
+    placed = range_partitioned(checkpoint(df.where(F.col(group).isNotNull())), F.col(group).asc(), *order)
+    stats = placed.groupBy(group).agg(F.count(F.lit(1)).alias("n"), (F.sum(weight) if weight else F.lit(None).cast("long")).alias("total"))
+    return _numbered(placed, [group], order, weight), stats
 
 
 def exact_cut_values_by_group(values: DataFrame, group: str, column: str, parts: int = 5) -> DataFrame:

@@ -88,14 +88,14 @@ def test_rank_rows_with_hot_value_and_ties(spark):
     # One value held by a third of the rows, plus ties elsewhere.
     rows = [(f"{rnd.randrange(10**6)}-{i}", 7 if i % 3 == 0 else rnd.randrange(40), Decimal(rnd.randrange(1000)) / 10) for i in range(3000)]
     df = spark.createDataFrame(rows, "customer_id string, f long, w decimal(38,4)")
-    ranked = rank_rows(df, "f", "customer_id", weight="w", buckets=16, max_bucket_rows=10)
+    ranked = rank_rows(df, "f", "customer_id", weight="w")
     got = {r.customer_id: (r.position, r.running) for r in ranked.df.collect()}
     expected_order = sorted(rows, key=lambda r: (r[1], r[0]))
     running = Decimal(0)
     for pos, r in enumerate(expected_order, start=1):
         running += r[2]
         assert got[r[0]] == (pos, running)
-    desc = rank_rows(df, "w", "customer_id", descending=True, buckets=8)
+    desc = rank_rows(df, "w", "customer_id", descending=True)
     got_desc = sorted((r.position, r.customer_id) for r in desc.df.collect())
     want_desc = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=lambda r: (-r[2], r[0])))]
     assert got_desc == want_desc
@@ -177,7 +177,7 @@ def test_grouped_rank_rows_with_hot_value(spark):
     # Half of each group shares one value; groups share the same ids.
     rows = [(g, f"c{i}", 1 if rnd.random() < 0.5 else rnd.randrange(1, 60)) for g in ("a", "b") for i in range(500)]
     df = spark.createDataFrame(rows, "g string, customer_id string, f long")
-    ranked, stats = rank_rows_by_group(df, "g", "f", "customer_id", buckets=16, max_bucket_rows=10)
+    ranked, stats = rank_rows_by_group(df, "g", "f", "customer_id")
     got = {(r.g, r.customer_id): r.position for r in ranked.collect()}
     assert len(got) == len(rows) == ranked.count()
     for g in ("a", "b"):
@@ -206,10 +206,30 @@ def test_rank_rows_descending_with_hot_value_and_weights(spark):
     # '10' sorts before '9'.
     rows = [(str(rnd.randrange(10**7)) + f"x{i}", Decimal("250.5") if i % 3 == 0 else Decimal(rnd.randrange(1, 25000)) / 100) for i in range(2400)]
     df = spark.createDataFrame(rows, "customer_id string, revenue decimal(38,4)")
-    ranked = rank_rows(df, "revenue", "customer_id", descending=True, weight="revenue", buckets=32, max_bucket_rows=10)
+    ranked = rank_rows(df, "revenue", "customer_id", descending=True, weight="revenue")
     got = {r.customer_id: (r.position, r.running) for r in ranked.df.collect()}
     running = Decimal(0)
     for pos, (cid, rev) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1):
         running += rev
         assert got[cid] == (pos, running)
     assert ranked.rows == len(rows) and ranked.total == sum(r[1] for r in rows)
+
+
+def test_ranking_splits_a_hot_value_evenly(spark):
+    from basketlens.operators.ordering import range_partitioned
+
+    # Long ids with a common prefix; half of the rows share one frequency.
+    rows = [(f"customer-number-{i:09d}", 1 if i % 2 else i) for i in range(20000)]
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = spark.createDataFrame(rows, "customer_id string, f long").repartition(8)
+        sizes = [r["count"] for r in range_partitioned(df, "f", "customer_id").groupBy("_range").count().collect()]
+        assert len(sizes) > 150 and max(sizes) < 5 * len(rows) / 200
+        got = {r.customer_id: r.position for r in rank_rows(df, "f", "customer_id").df.collect()}
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert got == {cid: k for k, (cid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=1)}
