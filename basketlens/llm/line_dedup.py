@@ -156,8 +156,7 @@ def drop_repeated_lines(
         for batch in batches:
             texts, drops = batch.column(at), batch.column(len(columns))
             data, offsets = text_bytes.column_bytes(texts)
-            breaks = np.concatenate([[0], np.cumsum(data == 10)])
-            n_lines = breaks[offsets[1:]] - breaks[offsets[:-1]] + 1
+            n_lines = np.diff(np.searchsorted(np.flatnonzero(data == 10), offsets)) + 1
             n_dropped = np.zeros(len(texts), np.int64)
             changed: dict[int, str] = {}
             for row in np.flatnonzero(np.asarray(drops.is_valid())).tolist():

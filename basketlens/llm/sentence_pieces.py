@@ -153,13 +153,12 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            texts = batch.column(2).to_pylist()
-            parts = batch.column(1).to_pylist()
-            for k in range(0, len(texts), 256):
-                some = texts[k : k + 256]
-                pieces = codec.encode([x if x and not part else "" for x, part in zip(some, parts[k : k + 256])])
-                pieces = [None if x is None else codec.encode_inner(x) if part else ids for x, part, ids in zip(some, parts[k : k + 256], pieces)]
-                yield pa.RecordBatch.from_arrays([*(c.slice(k, 256) for c in batch.columns[:2]), pa.array(pieces, pa.list_(pa.int32()))], schema.names)
+            for k in range(0, batch.num_rows, 256):
+                ids, part_column, text_column = batch.slice(k, 256).columns
+                texts, parts = text_column.to_pylist(), part_column.to_pylist()
+                pieces = codec.encode([x if x and not part else "" for x, part in zip(texts, parts)])
+                pieces = [None if x is None else codec.encode_inner(x) if part else whole for x, part, whole in zip(texts, parts, pieces)]
+                yield pa.RecordBatch.from_arrays([ids, part_column, pa.array(pieces, pa.list_(pa.int32()))], schema.names)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
