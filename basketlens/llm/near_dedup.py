@@ -33,11 +33,11 @@ from basketlens.sources.tables import table_path
 
 #: MinHash values of a signature, sorted orders of each of two searches, values
 #: in each order, and how many preceding rows each row is compared with.
-VALUES, TREES, DEPTH, NEIGHBOURS = 256, 16, 16, 16
+VALUES, TREES, DEPTH, NEIGHBOURS = 256, 16, 16, 32
 #: Estimates have a standard error of 0.03.  The best candidate between two
 #: groups may look less similar than a link must be by MARGIN, others by CLOSE;
 #: links that look more similar by SURE are tried first.
-MARGIN, CLOSE, SURE = 0.13, 0.03, 0.07
+MARGIN, CLOSE, SURE = 0.13, 0.07, 0.07
 #: Up to so many document ids (8 bytes each) are broadcast; beyond, Spark joins by shuffling.
 BROADCAST_IDS = 4_000_000
 
