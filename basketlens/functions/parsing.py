@@ -79,7 +79,8 @@ def customer_id_from_text(c: Column) -> Column:
 def customer_id_from_number(c: Column) -> Column:
     """Account number given as a number: null unless finite, else truncated digits."""
     finite = ~F.isnan(c) & (F.abs(c) != float("inf"))
-    return F.when(finite, _truncated_digits(c.try_cast(T.DecimalType(38, 6))))
+    # Numbers beyond a decimal's range keep their digits through their text.
+    return F.when(finite, F.coalesce(_truncated_digits(c.try_cast(T.DecimalType(38, 6))), customer_id_from_text(c.cast("string"))))
 
 
 def quantity_from_text(c: Column) -> Column:

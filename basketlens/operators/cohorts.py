@@ -43,11 +43,11 @@ def customer_months(tx: DataFrame) -> DataFrame:
 def assign_cohorts(tx: DataFrame) -> DataFrame:
     """Every cleaned line with its customer's ``cohort_month`` and ``cohort_index``.
 
-    The per-customer first month is a partially aggregated group-by joined
-    back on ``customer_id``; adaptive execution splits the join partition of
-    a customer that holds a large share of all lines.
+    The first month of each customer is written before it is joined back on
+    ``customer_id``: adaptive execution only splits the join partition of a
+    customer with a large share of all lines if neither side is an aggregate.
     """
-    first = (
+    first = checkpoint(
         tx.where(F.col("invoice_month").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("invoice_month").alias("cohort_month"))

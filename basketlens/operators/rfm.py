@@ -250,20 +250,16 @@ FROM v, k WHERE len(vals) > 0
 def segment_product_mix(clean: DataFrame, segments: DataFrame) -> DataFrame:
     """Lines, distinct customers and net revenue per (segment, stock code).
 
-    Shows what each segment buys.  Cleaned lines of scored customers are
-    joined to their segment on ``customer_id``: a shuffle join of lines with
-    one row per customer, where adaptive execution splits the partition of a
-    customer holding a large share of all lines (or broadcasts the segments
-    when they are small).  The distinct count pre-aggregates per
-    (segment, stock code, customer) before its shuffle.
+    Shows what each segment buys.  Lines are first summed per customer and
+    stock code, so a customer with a large share of all lines joins its
+    segment with one row per product, and distinct customers become a count.
     """
-    tagged = clean.select("customer_id", "stock_code", "revenue").join(
-        segments.select("customer_id", "segment"), "customer_id"
-    )
+    bought = clean.groupBy("customer_id", "stock_code").agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+    tagged = bought.join(segments.select("customer_id", "segment"), "customer_id")
     return tagged.groupBy("segment", "stock_code").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(38,4)")).alias("net_revenue"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("net_revenue"),
     )
 
 

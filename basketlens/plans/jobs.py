@@ -182,7 +182,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_lines(raw_lines(spark, data_dir))
+    """Dropped lines, written as a table of their own in the checkpoint folder."""
+    return checkpoint(cleaning.rejected_lines(raw_lines(spark, data_dir)))
 
 
 def typed_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:

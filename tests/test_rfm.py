@@ -233,3 +233,10 @@ def test_ranking_splits_a_hot_value_evenly(spark):
         for k, v in previous.items():
             spark.conf.set(k, v)
     assert got == {cid: k for k, (cid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=1)}
+
+
+def test_large_typed_customer_numbers_are_kept(spark):
+    from basketlens.functions.parsing import customer_id_from_number
+
+    df = spark.createDataFrame([(1e33,), (26041.0,), (12.9,), (float("nan"),), (float("inf"),), (None,)], "c double")
+    assert [r[0] for r in df.select(customer_id_from_number(F.col("c"))).collect()] == ["1" + "0" * 33, "26041", "12", None, None, None]
