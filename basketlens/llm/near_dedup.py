@@ -11,9 +11,10 @@ depth adapts without any bucket that could grow large.
 
 Neighbours whose signatures look similar are candidates.  Links are confirmed
 on the full shingle sets.  A first search confirms one likely link per class,
-which joins most groups.  A second one, through other orders, looks only for
-pairs that lie across groups: the most similar pair of any two groups is
-confirmed first, and the others only if that one fails.
+which joins most documents into groups.  A second one, through other orders,
+confirms the most similar pair of any two groups, so that the parts of a large
+group merge through a few pairs.  A third one finds all pairs that still lie
+across groups.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from basketlens.llm.components import connected_components
 from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
-#: MinHash values of a signature, sorted orders of each of two searches, values
+#: MinHash values of a signature, sorted orders of the first search and of the others, values
 #: in each order, and how many preceding rows each row is compared with.
 VALUES, TREES, DEPTH, NEIGHBOURS = 256, 16, 16, 32
 #: Estimates have a standard error of 0.03.  The best candidate between two
@@ -182,18 +183,31 @@ def _first_links(classes: DataFrame, similarity: float) -> DataFrame:
     return near.groupBy("a").agg(F.coalesce(F.min(F.when(sure, F.col("b"))), F.min(F.struct("apart", "b"))["b"]).alias("b"))
 
 
-def _across(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that look similar but whose groups (``low``, ``high``) are not linked yet."""
+def _with_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with the smallest class that ``links`` join each one to, as ``root``."""
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    return classes.drop("root").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def _across(classes: DataFrame, similarity: float, best: bool) -> DataFrame:
+    """Pairs that look similar but whose groups (``low``, ``high``) are not linked yet.
+
+    With ``best``, only the most similar pair of any two groups that meet in a
+    batch; without, all pairs that may well be linked.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b, root_a, root_b, apart in _neighbours(batches, similarity):
             low, high = np.minimum(root_a, root_b), np.maximum(root_a, root_b)
-            _, group = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
-            chosen = np.unique(np.concatenate([_first_of(group, apart), np.flatnonzero(_similarity(apart) >= similarity - CLOSE)]))
+            if best:
+                _, group = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
+                chosen = _first_of(group, apart)
+            else:
+                chosen = np.flatnonzero(_similarity(apart) >= similarity - CLOSE)
             rows = (np.minimum(a, b), np.maximum(a, b), low, high, apart)
             yield pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in rows], ["a", "b", "low", "high", "apart"])
 
-    return _sorted_orders(classes, _ORDERS[TREES:]).mapInArrow(choose, "a long, b long, low long, high long, apart long").dropDuplicates(["a", "b"])
+    return _sorted_orders(classes, _ORDERS[TREES:]).mapInArrow(choose, "a long, b long, low long, high long, apart long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -234,18 +248,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = checkpoint(_sketches(docs, id_col, text_col, shingle_words))
     some = sketches.where("id is not null and key is not null")
     classes = checkpoint(some.groupBy("key").agg(F.min(F.struct("id", "n", "values")).alias("first")).select("key", "first.*"))
-    picks = checkpoint(_first_links(classes, similarity))
-    texts = _texts_of(docs, picks.select(F.col("a").alias("id")), id_col, text_col)
-    first = checkpoint(_confirmed(picks.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, shingle_words, similarity).where("alike"))
-    groups = connected_components(first)
-
-    across = checkpoint(_across(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")), similarity))
-    texts = _texts_of(docs, across.select(F.col("a").alias("id")).distinct().union(across.select("b").distinct()), id_col, text_col)
-    best = across.groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("low", "high", "best.a", "best.b")
-    tried = checkpoint(best.join(_confirmed(best, texts, shingle_words, similarity), ["a", "b"]))
-    rest = across.join(tried.where("not alike").select("low", "high", F.col("a").alias("x"), F.col("b").alias("y")), ["low", "high"]).where("a <> x or b <> y")
-    later = _confirmed(rest, texts, shingle_words, similarity).where("alike")
-    roots = connected_components(first.select("a", "b").unionByName(tried.where("alike").select("a", "b")).unionByName(later.select("a", "b")))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), id_col, text_col)
+        return checkpoint(_confirmed(pairs, texts, shingle_words, similarity))
+
+    picks = checkpoint(_first_links(classes, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = linked(picks).where("alike").select("a", "b")
+
+    nearest = _across(_with_groups(classes, links), similarity, best=True).groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best"))
+    tried = linked(checkpoint(nearest.select("best.a", "best.b")))
+    links = links.unionByName(tried.where("alike").select("a", "b"))
+
+    others = _across(_with_groups(classes, links), similarity, best=False).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    links = links.unionByName(linked(checkpoint(others)).where("alike").select("a", "b"))
+    roots = connected_components(links)
 
     members = classes.select("key", F.col("id").alias("node")).join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
