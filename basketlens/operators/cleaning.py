@@ -125,8 +125,13 @@ def add_invoice_month(clean: DataFrame) -> DataFrame:
 
 
 def clean_typed_lines(typed: DataFrame) -> DataFrame:
-    """Clean a typed extract (numbers and timestamps) into cleaned lines with months."""
-    return add_invoice_month(clean_transactions(typed, missing_tokens=False))
+    """Clean a typed extract (numbers and timestamps) into cleaned lines with months.
+
+    Missing-value tokens count as missing in descriptions and countries;
+    invoice numbers and stock codes stay as they are.
+    """
+    texts = {c: null_if_missing(F.col(c)) for c in ("Description", "Country")}
+    return add_invoice_month(clean_transactions(typed.withColumns(texts), missing_tokens=False))
 
 
 def drop_reason(raw: DataFrame, *, missing_tokens: bool = True) -> Column:
@@ -283,7 +288,8 @@ FROM (
                                           lambda x: upper(x[1]) || lower(replace(x[2:], 'İ', 'i' || chr(775)))), ''),
            '^{_SPACE_SQL}+|{_SPACE_SQL}+$', '', 'g') AS country,
          starts_with(InvoiceNo, 'C') AS is_cancelled
-  FROM invoice_typed
+  FROM (SELECT * REPLACE (CASE WHEN Description IN {_TOKENS_SQL} THEN NULL ELSE Description END AS Description,
+                          CASE WHEN Country IN {_TOKENS_SQL} THEN NULL ELSE Country END AS Country) FROM invoice_typed) AS typed
   WHERE CustomerID IS NOT NULL AND isfinite(CustomerID)
     AND NOT coalesce(regexp_full_match(StockCode, '[A-z]+'), false)) AS t
 """

@@ -61,10 +61,12 @@ def fit_rfm_clusters(metrics: DataFrame, k: int = 4, seed: int = 7) -> tuple[Pip
 def rfm_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Scored customers with a data-driven cluster (0..k-1) from their RFM values.
 
-    Customers without a dated line have no recency and are left out.
+    Customers without a dated line have no recency and a null cluster.
     """
+    metrics = checkpoint(metrics.select("customer_id", "recency", "frequency", "monetary"))
     _, assigned = fit_rfm_clusters(metrics, k, seed)
-    return assigned.drop("scaled")
+    undated = metrics.where(F.col("recency").isNull()).withColumn("cluster", F.lit(None).cast("int"))
+    return assigned.drop("scaled").unionByName(undated)
 
 
 FORECAST_FEATURES = ("recency_days", "tenure_days", "invoices", "purchases", "revenue", "lines", "recent_revenue")
@@ -135,10 +137,13 @@ def predicted_clv(
     (on log revenue) is trained on customers outside a hash-chosen hold-out share, and every
     customer with history gets a prediction, with ``is_holdout`` marking the
     customers the model never saw.  Without ``cutoff`` the horizon ends at the
-    first day of the latest invoice month.
+    first day of the latest invoice month.  Learning log revenue predicts what
+    a customer typically spends; the sum over all customers is lower than their
+    total, most of which comes from a few very large orders.  Without any dated
+    line the result is empty.
     """
     if cutoff is None:
-        last = clean.agg(F.max("invoice_ts")).collect()[0][0]
+        last = clean.agg(F.max("invoice_ts")).collect()[0][0] or dt.datetime(1970, 1, 1)
         month = last.month - horizon_months
         year = last.year + (month - 1) // 12
         cutoff = dt.datetime(year, (month - 1) % 12 + 1, 1)
@@ -151,9 +156,12 @@ def predicted_clv(
     # trees learn log1p of the non-negative revenue and predictions go back
     # through expm1.
     data = data.withColumn("_label", F.log1p(F.greatest(F.col("actual_revenue"), F.lit(0.0))))
-    gbt = GBTRegressor(featuresCol="features", labelCol="_label", maxIter=30, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(data.where(~F.col("is_holdout")))
-    scored = model.transform(data).withColumn("prediction", F.expm1(F.col("prediction")))
+    gbt = GBTRegressor(featuresCol="features", labelCol="_label", maxIter=20, maxDepth=3, seed=seed)
+    known = data.where(~F.col("is_holdout"))
+    if known.isEmpty():
+        scored = data.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = Pipeline(stages=[assembler, gbt]).fit(known).transform(data).withColumn("prediction", F.expm1(F.col("prediction")))
     return scored.select(
         "customer_id",
         ntz_literal(cutoff).alias("cutoff"),

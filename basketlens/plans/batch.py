@@ -9,6 +9,7 @@ a re-run from the raw input, and no line-level work runs twice.
 Run it from the command line::
 
     python -m basketlens.plans.batch --input lines.parquet --output results/
+    python -m basketlens.plans.batch --csv exports/ --output results/
     python -m basketlens.plans.batch --exports invoice_exports.parquet --output results/
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import chart_data, cleaning, cohorts, geography, pareto, profile, rfm, value
 from basketlens.schema import RAW_COLUMNS
 from basketlens.session import checkpoint_dir, recommended_settings
+from basketlens.sources.csv_files import read_csv_lines
 from basketlens.sources.csv_text import parsed_files, read_transactions, split_fields
 from basketlens.sources.tables import read_raw_lines, table_path
 
@@ -107,6 +109,11 @@ def run_from_lines(spark: SparkSession, input_path: str, output_dir: str) -> Dat
     return run_customer_analytics(read_raw_lines(spark, input_path), output_dir)
 
 
+def run_from_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """The batch job over a CSV file, or a folder of them."""
+    return run_customer_analytics(read_csv_lines(spark, csv_path), output_dir)
+
+
 def run_from_exports(spark: SparkSession, exports_path: str, output_dir: str) -> DataFrame:
     """The batch job over a table of exported CSV files (one row per file)."""
     raw = read_transactions(spark.read.parquet(exports_path)).drop("file_name")
@@ -175,6 +182,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean invoice lines and write every customer analysis table.")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="Parquet table of raw invoice lines")
+    source.add_argument("--csv", help="CSV file of raw invoice lines, or a folder of them")
     source.add_argument("--exports", help="Parquet table of exported CSV files")
     parser.add_argument("--output", required=True, help="folder for the result tables")
     args = parser.parse_args(argv)
@@ -184,6 +192,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     if args.input:
         summary = run_from_lines(spark, args.input, args.output)
+    elif args.csv:
+        summary = run_from_csv(spark, args.csv, args.output)
     else:
         summary = run_from_exports(spark, args.exports, args.output)
     summary.show(truncate=False)

@@ -5,7 +5,8 @@ inside the JVM, so no row passes through Python:
 
 * a record is a run of fields separated by commas, where a field is either
   quoted (commas, quotes doubled as ``""`` and line breaks allowed inside) or
-  unquoted; LF and CR LF both end a record, blank lines are skipped;
+  unquoted; a quote opens a quoted field only as its first character, so one
+  inside a text (``7" frame``) is kept as it is; LF and CR LF both end a record, blank lines are skipped;
 * the first record is the header, and the eight invoice columns are found by
   header name in any order; other columns are ignored;
 * quoted fields are unquoted and doubled quotes undone; nothing is trimmed;
@@ -24,8 +25,11 @@ from basketlens.functions.text import null_if_missing
 from basketlens.schema import RAW_COLUMNS
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:{_QUOTED}|[^,"\r\n]++)*+(?:,(?:{_QUOTED}|[^,"\r\n]++)*+)*+'
-_FIELD = rf',({_QUOTED}|[^,]*+)'
+_CELL = rf'(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)'
+_RECORD = rf'{_CELL}(?:,{_CELL})*+'
+_FIELD = rf',({_QUOTED}[^,]*+|[^,]*+)'
+# A quoted field: what the quotes hold, and any text after the closing one.
+_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def split_records(content: Column) -> Column:
@@ -41,9 +45,8 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove surrounding quotes and undo doubled quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    inner = F.regexp_replace(F.regexp_extract(field, _PARTS, 1), '""', '"')
+    return F.when(field.startswith('"') & field.rlike(_PARTS), F.concat(inner, F.regexp_extract(field, _PARTS, 2))).otherwise(field)
 
 
 def _missing_check(header: Column, file_name: Column) -> Column:
@@ -58,7 +61,9 @@ def _missing_check(header: Column, file_name: Column) -> Column:
 def parsed_files(exports: DataFrame, content: str = "content", file_name: str = "file_name") -> DataFrame:
     """Per file: its header fields and its data records (still as text)."""
     records = split_records(F.col(content))
-    header = split_fields(F.element_at(records, 1))
+    # A file without any record has an empty header, which lacks every column.
+    first = F.coalesce(split_fields(F.try_element_at(records, F.lit(1))), F.array().cast("array<string>"))
+    header = F.when(F.col(content).isNotNull(), first)
     body = F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
     return exports.select(
         F.col(file_name).alias("file_name"),

@@ -2,7 +2,8 @@
 
 Every reader names its columns and types explicitly, so a file whose columns
 come in another order, or carry extra columns, is still read by name, and a
-missing column fails before any work starts.
+missing column fails before any work starts.  Tables are read as they are laid
+out; ``tasks`` spreads the lines of a badly split one.
 """
 
 from __future__ import annotations
@@ -13,46 +14,34 @@ from pyspark.sql import functions as F
 from basketlens.schema import FEED_SCHEMA, RAW_COLUMNS, require_columns
 
 
-def spread(df: DataFrame, key: str = "InvoiceNo") -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+def _spread(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Hash ``df`` on the invoice number into ``tasks`` partitions, if given.
 
-    A table stored as one large row group is read by a single task, and the
-    text parsing that follows would run on one core.  Such a scan is hashed on
-    ``key`` (no sort, unlike a round-robin split) so the parsing runs on every
-    core.  Large tables made of many files already give enough tasks and are
-    left untouched (no shuffle).
+    A table stored as one large row group is read by a single task; spreading
+    its lines lets the parsing that follows use every core, for one shuffle.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan (such as Spark Connect)
-        # read the table as it is laid out.
-        return df
-    if partitions < cores:
-        return df.repartition(cores, key)
-    return df
-
-
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    return df.repartition(tasks, "InvoiceNo") if tasks else df
+
+
+def read_raw_lines(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
     """Raw invoice lines with all eight columns as text, selected by name."""
     df = spark.read.parquet(path)
     require_columns(df, RAW_COLUMNS, where=path)
-    return spread(df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS]))
+    return _spread(df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS]), tasks)
 
 
-def read_typed_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_typed_lines(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
     """Typed invoice lines (numbers, timestamps) with the eight columns by name."""
     df = spark.read.parquet(path)
     require_columns(df, RAW_COLUMNS, where=path)
-    return spread(df.select(*RAW_COLUMNS))
+    return _spread(df.select(*RAW_COLUMNS), tasks)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
     """All deliveries of the upload feed as a batch table."""
     df = spark.read.parquet(path)
     require_columns(df, [f.name for f in FEED_SCHEMA.fields], where=path)
-    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]))
+    return _spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]), tasks)
 
 
 def table_path(data_dir: str, name: str) -> str:

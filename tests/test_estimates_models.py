@@ -74,13 +74,27 @@ def test_kmeans_assigns_nearest_center(lines):
     assert len({r.cluster for r in rows}) == 4
 
 
-def test_forecast_beats_the_mean_on_held_out_customers(lines):
+def test_kmeans_keeps_undated_customers(lines):
+    metrics = rfm.rfm_metrics(lines)
+    rows = models.rfm_kmeans_segments(metrics).collect()
+    assert len(rows) == metrics.count()
+    assert all((r.cluster is None) == (r.recency is None) for r in rows) and any(r.cluster is None for r in rows)
+
+
+def test_forecast_without_dates_is_empty(lines):
+    undated = lines.limit(50).withColumn("invoice_ts", F.lit(None).cast("timestamp_ntz"))
+    assert models.predicted_clv(undated).count() == 0
+
+
+def test_forecast_beats_constants_on_held_out_customers(lines):
     out = models.predicted_clv(lines, cutoff=dt.datetime(2022, 7, 1)).toPandas()
     held = out[out.is_holdout]
     train_mean = out[~out.is_holdout].actual_revenue.mean()
     model_err = np.abs(held.predicted_revenue - held.actual_revenue).mean()
     mean_err = np.abs(train_mean - held.actual_revenue).mean()
     assert len(held) > 20 and model_err < mean_err
+    for constant in (0, out[~out.is_holdout].actual_revenue.median()):
+        assert model_err < 0.9 * np.abs(constant - held.actual_revenue).mean()
 
 
 def test_monthly_snapshots_match_rescoring(lines):

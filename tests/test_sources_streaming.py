@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from basketlens.functions.text import MISSING_TOKENS
 from basketlens.operators import cohorts, geography, profile, rfm
 from basketlens.plans import batch, ingest
-from basketlens.schema import RAW_COLUMNS
+from basketlens.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA, MissingColumnError
+from basketlens.sources.csv_files import read_csv_lines
 from basketlens.sources.csv_text import read_transactions
 from basketlens.streaming import feed
 
@@ -62,6 +63,51 @@ def test_csv_quoting_and_missing_column(spark):
         read_transactions(broken).collect()
 
 
+def test_csv_quotes_inside_text(spark):
+    # A file made up for the test, with quotes where no quoted field starts.
+    head = ",".join(RAW_COLUMNS)
+    text = f'{head}\n1,10001,7" frame,1,,2,3,France\n2,10002,9" frame,1,,2,3,"Isle, of ""Man"""\n3,10003,"oak" 5" x,1,,2,3,\n'
+    files = spark.createDataFrame([("a.csv", text)], "file_name string, content string")
+    want = [[None if v in MISSING_TOKENS else v for v in r] for r in list(csv.reader(io.StringIO(text)))[1:]]
+    assert [list(r)[1:] for r in read_transactions(files).orderBy("InvoiceNo").collect()] == want
+    with pytest.raises(Exception, match="InvoiceNo"):
+        read_transactions(spark.createDataFrame([("empty.csv", "")], files.schema)).collect()
+
+
+def test_csv_files_are_read_by_column_name(spark, scratch):
+    # Files made up for the test: different orders, an extra column, stray quotes.
+    os.makedirs(f"{scratch}/in")
+    for name, header in (("a.csv", RAW_COLUMNS), ("b.csv", ("Notes", *reversed(RAW_COLUMNS)))):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            out = csv.writer(f)
+            out.writerow(header)
+            out.writerows([[f"{c} {name} {i}" if c != "Country" else 'Isle, of "Man"' for c in header] for i in range(5000)])
+            f.write(",".join("NA" if c == "Country" else '7" frame' for c in header) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        lines = read_csv_lines(spark, f"{scratch}/in")
+        rows = lines.select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.task for r in rows}) > 4
+    want = [tuple(f"{c} {n} {i}" if c != "Country" else 'Isle, of "Man"' for c in RAW_COLUMNS) for n in ("a.csv", "b.csv") for i in range(5000)]
+    want += 2 * [tuple(None if c == "Country" else '7" frame' for c in RAW_COLUMNS)]
+    assert sorted((tuple(r)[:-1] for r in rows), key=_key) == sorted(want, key=_key)
+    with open(f"{scratch}/in/c.csv", "w") as f:
+        f.write("InvoiceNo,Country\n1,France\n")
+    with pytest.raises(MissingColumnError, match="UnitPrice"):
+        read_csv_lines(spark, f"{scratch}/in")
+
+
+def test_analytics_of_exported_files(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = {r.result_name: r.row_count for r in batch.csv_analytics_run(spark, folder).collect()}
+    rows = spark.createDataFrame([r[1:] for r in _python_csv(folder)], RAW_TEXT_SCHEMA)
+    want = batch.run_customer_analytics(rows, batch.fresh_output_dir(spark, "csv-test")).collect()
+    assert got == {r.result_name: r.row_count for r in want} and got["rfm_segments"] > 0
+
+
 def _parquet_file(df, folder: str, name: str, target: str) -> None:
     """Write ``df`` as one Parquet file named ``name`` inside ``target``."""
     df.coalesce(1).write.parquet(folder)
