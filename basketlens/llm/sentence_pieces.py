@@ -138,16 +138,26 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", giant_chars: int = GIANT_CHARS) -> DataFrame:
+def _decoded(codec: Codec, parts: list[int], pieces: list[list[int] | None]) -> pa.Array:
+    return pa.array([None if ids is None else codec.decode(ids, part == 0) for part, ids in zip(parts, pieces)], pa.string())
+
+
+def encode(
+    docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", giant_chars: int = GIANT_CHARS, with_decoded: bool = False
+) -> DataFrame:
     """Piece ids of every text: ``doc_id``, ``part`` (from 0) and ``pieces``.
 
     Texts of up to ``giant_chars`` characters are one part; the parts of longer
     ones are spread over all tasks, and their pieces in order are those of the
-    whole text.  A null text has null pieces, an empty one none.
+    whole text.  A null text has null pieces, an empty one none.  With
+    ``with_decoded`` each part also has the ``text`` that its pieces decode to,
+    as from ``decode`` but within the same task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_field = T.StructField("doc_id", docs.schema[id_col].dataType)
     schema = T.StructType([id_field, T.StructField("part", T.IntegerType()), T.StructField("pieces", T.ArrayType(T.IntegerType()))])
+    if with_decoded:
+        schema.add("text", T.StringType())
     split_schema = T.StructType([id_field, T.StructField("part", T.IntegerType()), T.StructField("text", T.StringType())])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +168,8 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
                 texts, parts = text_column.to_pylist(), part_column.to_pylist()
                 pieces = codec.encode([x if x and not part else "" for x, part in zip(texts, parts)])
                 pieces = [None if x is None else codec.encode_inner(x) if part else whole for x, part, whole in zip(texts, parts, pieces)]
-                yield pa.RecordBatch.from_arrays([ids, part_column, pa.array(pieces, pa.list_(pa.int32()))], schema.names)
+                decoded = [_decoded(codec, parts, pieces)] if with_decoded else []
+                yield pa.RecordBatch.from_arrays([ids, part_column, pa.array(pieces, pa.list_(pa.int32())), *decoded], schema.names)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
@@ -185,16 +196,15 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 some = batch.slice(k, 256)
-                texts = [None if ids is None else codec.decode(ids, part == 0) for part, ids in zip(some.column(1).to_pylist(), some.column(2).to_pylist())]
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], names)
+                texts = _decoded(codec, some.column(1).to_pylist(), some.column(2).to_pylist())
+                yield pa.RecordBatch.from_arrays([*some.columns, texts], names)
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
 
 
 def tokenised(docs: DataFrame, model: bytes) -> DataFrame:
     """Pieces of every document, their number, and a digest of the text that they decode to."""
-    decoded = decode(encode(docs, model), model)
-    return decoded.select("doc_id", "part", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
+    return encode(docs, model, with_decoded=True).select("doc_id", "part", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

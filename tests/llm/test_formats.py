@@ -50,6 +50,7 @@ def test_tokens_decode_exactly(spark, model):
     texts = ["plain words", " two  blanks \n\t", "▁ a▁b", "▁", "é🙂\x01 ﬁ", "", None, "long text, " * 900]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = sentence_pieces.decode(sentence_pieces.encode(docs, model, giant_chars=5000), model).orderBy("doc_id", "part").collect()
+    assert sentence_pieces.encode(docs, model, giant_chars=5000, with_decoded=True).orderBy("doc_id", "part").collect() == rows
     for k, text in enumerate(texts):
         parts = [r.text for r in rows if r.doc_id == k]
         assert parts == [None] if text is None else "".join(parts) == text
