@@ -24,7 +24,10 @@ def _estimate(column: str):
 
 
 def approx_cohort_counts(assigned: DataFrame) -> DataFrame:
-    """Estimated distinct customers per (cohort_month, cohort_index) of tagged lines."""
+    """Estimated distinct customers per (cohort_month, cohort_index).
+
+    Takes tagged lines, or the much smaller table of active customer months.
+    """
     return (
         assigned.where(F.col("cohort_index").isNotNull())
         .groupBy("cohort_month", "cohort_index")

@@ -93,9 +93,12 @@ def retention_matrix(retention: DataFrame, offsets: list[int] | None = None) ->
     """One row per cohort and one column ``m<k>`` per observed offset ``k``.
 
     A cell without activity is null.  Pass ``offsets`` to fix the columns;
-    otherwise the observed offsets are used.
+    otherwise the retention table is written first, as it is read for the
+    observed offsets too.
     """
-    offsets = offsets if offsets is not None else observed_offsets(retention)
+    if offsets is None:
+        retention = checkpoint(retention)
+        offsets = observed_offsets(retention)
     wide = retention.groupBy("cohort_month").pivot("cohort_index", offsets).agg(F.first("retention"))
     return wide.select("cohort_month", *[F.col(str(k)).alias(f"m{k}") for k in offsets]).orderBy("cohort_month")
 

@@ -105,7 +105,8 @@ def pareto_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    curve = revenue_pareto(spark, data_dir)
+    """The chart-ready curve; the ranked customers are written once and read for all its parts."""
+    curve = checkpoint(revenue_pareto(spark, data_dir))
     return chart_data.pareto_curve(curve, pareto.pareto_cutoff(curve))
 
 
@@ -191,7 +192,7 @@ def typed_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_cohort_counts(assign_cohorts(spark, data_dir))
+    return approx.approx_cohort_counts(cohorts.customer_months(month_lines(spark, data_dir)))
 
 
 def approx_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:

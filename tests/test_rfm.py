@@ -55,6 +55,23 @@ def test_small_shop_pareto_and_countries(shop):
     assert clv["12"] == pytest.approx(1984.0) and clv["11"] == pytest.approx(296.0)
 
 
+def test_small_shop_reports(shop):
+    scores = rfm.rfm_scores(rfm.rfm_metrics(shop))
+    codes = {r.rfm_score: (r.customers, float(r.monetary)) for r in rfm.rfm_code_counts(scores).collect()}
+    assert codes == {"131": (1, 25.0), "212": (2, 80.0), "345": (1, 180.0), "454": (1, 90.0), "521": (1, 5.0), "555": (1, 620.0)}
+    # France and the United Kingdom have six lines each; the name decides.
+    top = geography.top_countries(geography.country_summary(shop), 3).collect()
+    assert [(r.country, r.line_count) for r in top] == [("France", 6), ("United Kingdom", 6), ("Germany", 3)]
+    assert [(r.customer_id, r.countries, r.lines) for r in geography.customer_countries(shop).collect()] == [("14", ["France", "Germany"], 2)]
+    rates = {r.country: (r.lines, r.cancelled_lines, float(r.cancelled_revenue)) for r in geography.cancellation_rate_by_country(shop).collect()}
+    assert rates == {"France": (6, 1, -10.0), "Germany": (3, 0, 0.0), "Malta": (1, 1, -40.0), "United Kingdom": (6, 1, -20.0)}
+    months = {
+        str(r.invoice_month): (r.lines, r.invoices, r.customers, float(r.net_revenue), float(r.cancelled_revenue))
+        for r in trends.monthly_revenue(cleaning.add_invoice_month(shop)).collect()
+    }
+    assert months["2010-11-01"] == (4, 3, 3, 165.0, 0.0) and months["2011-02-01"] == (2, 2, 2, 25.0, -20.0)
+
+
 def test_small_shop_cohorts(shop):
     tx = cleaning.add_invoice_month(shop)
     retention = cohorts.cohort_retention(cohorts.cohort_counts(tx))
