@@ -34,6 +34,7 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.IGNORE
 
 #: Elements whose content is no text at all.
 _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title"}
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in _RAW}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Blocks of text, and blocks that hold other blocks.
 _TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "table", "tr", "td", "th", "tbody", "thead", "figure", "figcaption", "address"}
@@ -85,14 +86,9 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             out.append((tuple(label for tag, label, _ in stack if tag in _BLOCKS), joined))
         text.clear()
 
-    place, raw = 0, None
-    for m in _TOKEN.finditer(page):
+    place = 0
+    while m := _TOKEN.search(page, place):
         closing, tag = m[1], (m[2] or "").lower()
-        if raw:
-            if not (closing and tag == raw):
-                continue
-            raw, place = None, m.end()
-            continue
         if m.start() > place:
             text.append(html.unescape(page[place : m.start()]))
         place = m.end()
@@ -105,7 +101,10 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 while stack.pop()[0] != tag:
                     pass
         elif tag in _RAW:
-            raw = None if m[3].endswith("/") else tag
+            # Scripts may hold anything that looks like a tag; only their own closing tag ends them.
+            if not m[3].endswith("/"):
+                end = _RAW_END[tag].search(page, place)
+                place = end.end() if end else len(page)
         elif tag == "br":
             text.append(" ")
         elif tag not in _VOID:
@@ -122,9 +121,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             if tag == "header" and not any(t in ("article", "main") for t, _, _ in stack):
                 around = True
             stack.append((tag, label, around))
-    if not raw:
-        text.append(html.unescape(page[place:]))
-        flush()
+    text.append(html.unescape(page[place:]))
+    flush()
     return out
 
 

@@ -77,6 +77,11 @@ def test_main_text(spark):
     assert [got[k] for k in range(8, 12)] == ["Alone\nJust one page", "", "", "plain words < 3"]
 
 
+def test_scripts_end_at_their_own_closing_tag():
+    page = "<p>Before <script>for(i=0;i<n;i++)f(i)</script>between</p><SCRIPT>if(a<b)g('</p>')</SCRIPT ><p>after</p><p>last<script>if(a<b)"
+    assert [text for _, text in page_text.blocks(page)] == ["Before between", "after", "last"]
+
+
 # Conversations -----------------------------------------------------------
 
 
