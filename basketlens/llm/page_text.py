@@ -16,7 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -39,6 +39,11 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Blocks of text, and blocks that hold other blocks.
 _TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "table", "tr", "td", "th", "tbody", "thead", "figure", "figcaption", "address"}
 _BLOCKS = _TEXTUAL | {"html", "head", "body", "div", "section", "article", "main", "header", "footer", "nav", "aside", "form", "fieldset", "hr", "center", "details", "summary", "dialog"}
+#: Elements that hold an article whatever their class, id or role says.
+_CORE = {"main", "article"}
+_HOLDERS = _CORE | {"html", "body"}
+#: Ends the label of an element whose class, id or role names something around an article.
+_DOUBT = " *"
 #: What surrounds an article, by element and by words in class, id or role.
 _AROUND = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 _AROUND_WORDS = set(
@@ -68,22 +73,28 @@ class Node:
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The name of an element in the tree, and whether it surrounds an article."""
+    """The name of an element in the tree, and whether it surely surrounds an article.
+
+    Words such as sidebar may also name the layout of a container with the
+    article in it, so they only mark the label; the template decides.
+    """
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
     words = set(re.findall(r"[a-z]+", " ".join(found.values()).lower()))
     label = f"{tag}.{re.sub(r'[0-9]+', '', found.get('class', ''))}" if "class" in found else tag
-    return label, tag in _AROUND or bool(words & _AROUND_WORDS) or bool(attributes and _HIDDEN.search(attributes))
+    if words & _AROUND_WORDS and tag not in _HOLDERS:
+        label = (label if "." in label else f"{label}.") + _DOUBT
+    return label, tag in _AROUND or bool(attributes and _HIDDEN.search(attributes))
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of text outside menus, adverts and the like: path of labels from the root, and text."""
+    """Blocks of text outside elements that surely surround an article: path of labels from the root, and text."""
     out: list[tuple[tuple[str, ...], str]] = []
     stack: list[tuple[str, str, bool]] = []
     text: list[str] = []
 
     def flush() -> None:
         if text and (joined := " ".join("".join(text).split())) and not any(around for _, _, around in stack):
-            out.append((tuple(label for tag, label, _ in stack if tag in _BLOCKS), joined))
+            out.append((tuple(label for tag, label, _ in stack if tag in _BLOCKS or label.endswith(_DOUBT)), joined))
         text.clear()
 
     place = 0
@@ -144,6 +155,10 @@ def page_tree(found: list[tuple[tuple[str, ...], str]]) -> Node:
     return root
 
 
+def _tag(label: str) -> str:
+    return label.partition(".")[0]
+
+
 def _size(node: Node) -> int:
     return 1 + sum(map(_size, node.children))
 
@@ -188,6 +203,49 @@ def _varying(node: Node) -> int:
     return (own if node.digest < 0 or node.pages == 1 else 0) + sum(map(_varying, node.children))
 
 
+def _core(node: Node) -> int:
+    """Varying characters inside main and article elements."""
+    return _varying(node) if _tag(node.label) in _CORE else sum(map(_core, node.children))
+
+
+def _free(node: Node, measure: Callable[[Node], int]) -> int:
+    """What ``measure`` finds in a node outside the marked elements below it."""
+    if measure is _core and _tag(node.label) in _CORE:
+        return measure(node)
+    return measure(node) - sum(measure(c) - (0 if c.label.endswith(_DOUBT) else _free(c, measure)) for c in node.children)
+
+
+def _scope(node: Node) -> tuple[Callable[[Node], int], int]:
+    """How to measure marked elements below a node, and what they must exceed to hold the article."""
+    measure = _core if any(map(_core, node.children)) else _varying
+    free = sum(_free(c, measure) for c in node.children if not c.label.endswith(_DOUBT))
+    return measure, free if measure is _core else max(free, sum(map(measure, node.children)) // 2)
+
+
+def without_surroundings(template: Node) -> tuple[Node, list[list[str]]]:
+    """``template`` without the marked elements that surround the article, and the paths of those that hold it.
+
+    A marked element holds the article if it has more of the text in main and
+    article elements than all unmarked places together.  Where there are no
+    such elements, it must have most of the varying text.
+    """
+    holders = []
+
+    def prune(node: Node, path: list[str], measure: Callable[[Node], int], least: int) -> Node:
+        children = []
+        for child in node.children:
+            place, marked = [*path, child.label], child.label.endswith(_DOUBT)
+            if marked and measure(child) <= least:
+                continue
+            if marked:
+                holders.append(place)
+            children.append(prune(child, place, *(_scope(child) if marked or _tag(child.label) in _CORE else (measure, least))))
+        lost = sum(c.chars for c in node.children) - sum(c.chars for c in children)
+        return Node(node.label, node.digest, node.chars - lost, node.pages, node.many, children)
+
+    return prune(template, [], *_scope(template)), holders
+
+
 def article_path(template: Node) -> list[str]:
     """Labels that lead to the part of the pages that holds their varying text."""
     measure = _varying if _varying(template) else (lambda n: n.chars)
@@ -212,6 +270,32 @@ def _constant(template: Node, path: list[str]) -> list[list[str]]:
     return [[*path, c.label] for c in node.children if c.digest > 0 and not c.children and c.pages >= 0.5 * node.pages and c.pages > 4]
 
 
+def _inside_core(path: list[str]) -> bool:
+    return any(_tag(label) in _CORE for label in path)
+
+
+def _outside_marks(found: list[tuple[tuple[str, ...], str]], holders: set[tuple[str, ...]]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks outside marked elements, except those that hold the article on this host or, without any other block, on this page."""
+
+    def marked(path: tuple[str, ...]) -> bool:
+        return any(label.endswith(_DOUBT) and path[: k + 1] not in holders for k, label in enumerate(path))
+
+    return [b for b in found if not marked(b[0])] or [b for b in found if _inside_core(b[0])]
+
+
+def rule_of(template: Node) -> tuple[tuple[str, ...], set[tuple[str, ...]], set[tuple[str, ...]]]:
+    """Where a host keeps its articles: path, constant places below it, and marked elements that hold them."""
+    template, holders = without_surroundings(template)
+    path = article_path(template)
+    return tuple(path), set(map(tuple, _constant(template, path))), set(map(tuple, holders))
+
+
+def apply_rule(found: list[tuple[tuple[str, ...], str]], path: tuple[str, ...], constant: set[tuple[str, ...]], holders: set[tuple[str, ...]]) -> list[str]:
+    """The texts of a page's blocks that belong to its article; all outside surroundings if none is where the host keeps them."""
+    found = _outside_marks(found, holders)
+    return [text for place, text in found if place[: len(path)] == path and place not in constant] or [text for _, text in found]
+
+
 def _host(url: F.Column) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
@@ -263,9 +347,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         for batch in batches:
             rules = []
             for tree in batch.column(1).to_pylist():
-                template = Node.unpack(json.loads(tree))
-                path = article_path(template)
-                rules.append(json.dumps([path, _constant(template, path)]))
+                path, *places = rule_of(Node.unpack(json.loads(tree)))
+                rules.append(json.dumps([path, *map(list, places)]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rules, pa.string())], ["__host", "__rule"])
 
     rules = checkpoint(_templates(pages, url_col, html_col).mapInArrow(place, "__host string, __rule string"))
@@ -282,12 +365,12 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
                 found = blocks(page) if page else []
                 if rule is not None:
                     if rule not in parsed:
-                        path, constant = json.loads(rule)
-                        parsed[rule] = tuple(path), {tuple(c) for c in constant}
-                    path, constant = parsed[rule]
-                    inside = [b for b in found if b[0][: len(path)] == path and b[0] not in constant]
-                    found = inside or found
-                texts.append("\n".join(text for _, text in found))
+                        path, *places = json.loads(rule)
+                        parsed[rule] = tuple(path), *({tuple(p) for p in x} for x in places)
+                    kept = apply_rule(found, *parsed[rule])
+                else:
+                    kept = [text for _, text in found]
+                texts.append("\n".join(kept))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], pa.array(texts, pa.string())], [*columns, "text"])
 
     joined = pages.withColumn("__host", _host(F.col(url_col))).join(rules, "__host", "left").select(*columns, "__rule")

@@ -82,6 +82,31 @@ def test_scripts_end_at_their_own_closing_tag():
     assert [text for _, text in page_text.blocks(page)] == ["Before between", "after", "last"]
 
 
+def extract(pages):
+    """The text of each page of one host, by the rules learnt from all of them."""
+    trees = [page_text.page_tree(page_text.blocks(p)) for p in pages]
+    template = trees[0]
+    for tree in trees[1:]:
+        template = page_text.merge(template, tree)
+    rule = page_text.rule_of(template)
+    return [page_text.apply_rule(page_text.blocks(p), *rule) for p in pages]
+
+
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("<body class='has-sidebar'><div class='story'>", "</div><div id='sidebar'>news {k}</div></body>"),
+        ("<body><div id='content-sidebar-wrap'><article>", "</article><div id='sidebar'>news {k}</div></div></body>"),
+        ("<body><div class='with-sidebar'><div>", "</div><div class='comments'>nice {k}</div></div></body>"),
+        ("<body><article><div class='text share'>", "</div></article><div class='comments'><article>nice {k}</article></div></body>"),
+    ],
+)
+@pytest.mark.parametrize("n", [1, 7])
+def test_layout_words_do_not_hide_the_article(before, after, n):
+    pages = [f"{before}<h1>Story {k}</h1><p>It was number {k} of them all.</p>{after.format(k=k)}" for k in range(n)]
+    assert extract(pages) == [["Story %d" % k, "It was number %d of them all." % k] for k in range(n)]
+
+
 # Conversations -----------------------------------------------------------
 
 
