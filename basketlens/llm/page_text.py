@@ -247,19 +247,27 @@ def without_surroundings(template: Node) -> tuple[Node, list[list[str]]]:
 
 
 def article_path(template: Node) -> list[str]:
-    """Labels that lead to the part of the pages that holds their varying text."""
+    """Labels that lead to the lowest part of the pages that holds all their varying text.
+
+    Text that varies outside a main or article element with most of it, such as
+    a visitor count, does not belong to the article.
+    """
     measure = _varying if _varying(template) else (lambda n: n.chars)
     path, node = [], template
     while node.children:
         best = max(node.children, key=measure)
-        tag = best.label.partition(".")[0]
-        if best.many or tag in _TEXTUAL or measure(best) < 0.5 * measure(node):
+        whole = measure(best) == measure(node)
+        if best.many or _tag(best.label) in _TEXTUAL or not (whole or not _inside_core(path) and _core(best) > 0.5 * measure(node)):
             break
         path.append(best.label)
         node = best
     return path
 
 
+def _inside_core(path: list[str]) -> bool:
+    return any(_tag(label) in _CORE for label in path)
+
+
 def _constant(template: Node, path: list[str]) -> list[list[str]]:
     """Places inside the article part whose text never changes while the rest does."""
     node = template
@@ -267,11 +275,15 @@ def _constant(template: Node, path: list[str]) -> list[list[str]]:
         node = next(c for c in node.children if c.label == label)
     if node.pages < 5 or not _varying(node):
         return []
-    return [[*path, c.label] for c in node.children if c.digest > 0 and not c.children and c.pages >= 0.5 * node.pages and c.pages > 4]
 
+    def below(parent: Node, place: list[str]) -> Iterator[list[str]]:
+        for c in parent.children:
+            if c.children:
+                yield from below(c, [*place, c.label])
+            elif c.digest > 0 and c.pages >= 0.5 * node.pages and c.pages > 4:
+                yield [*place, c.label]
 
-def _inside_core(path: list[str]) -> bool:
-    return any(_tag(label) in _CORE for label in path)
+    return list(below(node, path))
 
 
 def _outside_marks(found: list[tuple[tuple[str, ...], str]], holders: set[tuple[str, ...]]) -> list[tuple[tuple[str, ...], str]]:

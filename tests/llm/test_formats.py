@@ -107,6 +107,14 @@ def test_layout_words_do_not_hide_the_article(before, after, n):
     assert extract(pages) == [["Story %d" % k, "It was number %d of them all." % k] for k in range(n)]
 
 
+@pytest.mark.parametrize("n", [1, 7])
+def test_articles_stay_whole(n):
+    page = "<div class='top'><article><header><h1>Head {k}</h1></header><section class='a'><p>Short {k}</p></section><section class='b'><p>A longer part {k}</p><p>and more {k}</p></section></article></div>"
+    assert extract([page.format(k=k) for k in range(n)]) == [[f"Head {k}", f"Short {k}", f"A longer part {k}", f"and more {k}"] for k in range(n)]
+    page = page.replace("article", "div")
+    assert extract([page.replace("<header>", "").replace("</header>", "").format(k=k) for k in range(n)])[0] == ["Head 0", "Short 0", "A longer part 0", "and more 0"]
+
+
 # Conversations -----------------------------------------------------------
 
 
