@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,21 +25,43 @@ from pyspark.sql import types as T
 from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
+#: Titles in English, German, French and Spanish, by the gender they tell.
+_MALE_TITLES = r"Mr\.?|Herrn?|M\.|Monsieur|Sr\.?|Señor|Don"
+_FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Mlle\.?|Madame|Mademoiselle|Sra\.?|Srta\.?|Señora|Señorita|Doña"
+_OTHER_TITLES = r"Dr\.?|Dra\.?|Prof\.?|Professor"
+_TITLES = rf"(?:{_FEMALE_TITLES}|{_MALE_TITLES}|{_OTHER_TITLES})"
+_INTRODUCTIONS = r"(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es)"
+_UPPER = "A-ZÀ-ÖØ-ÞĀĂĄĆČĎĐĒĘĚĞĪİŁŃŇŌŐŒŘŚŞŠŤŪŮŰŸŹŻŽΑ-ΩА-ЯЁ"
+_CAPITAL = rf"[{_UPPER}][^\W\d_]*(?:['’-][{_UPPER}][^\W\d_]*)*"
+_PARTICLE = r"(?:von|van|vom|zu|zur|de|del|der|den|des|du|di|da|la|las|le|los|y)"
+#: More words of a name; a single capital before one may have a full stop.
+_MORE = rf"(?:(?:(?<=\b[{_UPPER}])\.)? (?:{_PARTICLE} ){{0,3}}{_CAPITAL}){{0,4}}"
+
+_PHONES = (
+    # International, in any groups.
+    r"(?<![\w+])\+\d(?:[ ./-]?\(?\d\)?){7,14}(?![\w-])",
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
+    # With the 0 of national calls, but no date.
+    r"(?<![\w+.,/-])(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))(?:0[1-9]|\(0[1-9]\d{0,3}\)(?=[ ./-]?\d{3}))(?:[ ./-]?\d){6,10}(?<=\d\d)(?![\w-])",
+    # Spanish and North American ones without it.
+    r"(?<![\w+.,/-])(?:[6-9]\d\d(?:[ .-]\d\d){3}|9\d[ .-]\d{3}(?:[ .-]\d\d){2}|[67]\d{8}|(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-]?)[2-9]\d\d[ .-]?\d{4})(?![\w-])",
+)
 _PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
-    "name": r"(?<=\bMr\. )[^\W\d_]+|(?<=\bMrs\. )[^\W\d_]+|(?<=\bMs\. )[^\W\d_]+|(?<=\bmy name is )[A-Z][^\W\d_]+",
+    "phone": "|".join(_PHONES),
+    "name": rf"\b(?P<title>(?:{_TITLES} )*(?:(?:Mr|Mrs|Ms)\. (?!(?:and|or|{_TITLES}) )(?=[^\W\d_])|{_TITLES} (?=[{_UPPER}])|{_INTRODUCTIONS} (?=[{_UPPER}])))(?P<who>(?:{_CAPITAL}|[^\W\d_]+){_MORE})",
 }
 _FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+_NAME_WORD = re.compile(rf"\b(?!{_PARTICLE}\b)[^\W\d_]+")
+_FEMALE, _MALE = (re.compile(rf"(?:^|\s)(?:{titles})\s") for titles in (_FEMALE_TITLES, _MALE_TITLES))
 #: Texts without any of this hold nothing to replace.
-_ANY = r"@|\d[ .()-]*\d[ .()-]*\d[ .()-]*\d|\bM(?:rs?|s)\. |my name is "
+_ANY = rf"@|\d[ ./()-]*\d[ ./()-]*\d[ ./()-]*\d|{_TITLES} |{_INTRODUCTIONS} "
 
-#: Given names that tell a gender; others get a surrogate of either.
+#: Given names that tell a gender; for others a title before the whole name does.
 FEMALE = "Alice Anna Clara Elena Emma Grace Julia Laura Maria Nora Olivia Paula Rosa Sarah Sofia Vera".split()
 MALE = "Adam Ben Carl David Eric Felix Henry Jack Leon Martin Oscar Paul Robert Simon Thomas Victor".split()
-
 _PLAIN = "abcdefghijklmnopqrstuvwxyz"
 _ACCENTED = "àáâäçèéêëìíîïñòóôöùúûü"
 _GREEK, _CYRILLIC = "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзиклмнопрстуфхцчшэюя"
@@ -49,12 +72,43 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _entities(text: str) -> list[tuple[str, int, int, int]]:
+    """Kind, start, end and gender (1 female, -1 male, 0 not told) of each piece of personal data, in order."""
+    found, genders = [], {}
+    for m in _FINDER.finditer(text):
+        if m.lastgroup != "name":
+            found.append((m.lastgroup, m.start(), m.end(), 0))
+            continue
+        gender = 1 if _FEMALE.search(m["title"]) else -1 if _MALE.search(m["title"]) else 0
+        words = list(_NAME_WORD.finditer(text, m.start("who"), m.end("who")))
+        for k, w in enumerate(words):
+            # The last of several words is a family name.
+            told = gender if k < len(words) - 1 else 0
+            found.append(("name", w.start(), w.end(), told))
+            if len(w[0]) > 1 and w[0][0].isupper():
+                genders[w[0]] = genders[w[0].upper()] = told
+    if genders:
+        taken = sorted((a, b) for _, a, b, _ in found)
+        starts = [a for a, _ in taken]
+        for w in re.finditer(r"[^\W\d_]+", text):
+            if w[0] in genders:
+                k = bisect_right(starts, w.start()) - 1
+                if k < 0 or taken[k][1] <= w.start():
+                    found.append(("name", w.start(), w.end(), 0))
+    return sorted(found, key=lambda e: e[1])
+
+
 def find_entities(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of each piece of personal data."""
-    return [(m.lastgroup, m.start(), m.end()) for m in _FINDER.finditer(text)]
+    """Kind, start and end of each piece of personal data; each word of a name is one, wherever the text repeats it."""
+    return [e[:3] for e in _entities(text)]
+
+
+def _plain_form(kind: str, value: str) -> str:
+    """A name in capitals is the same name."""
+    return value.capitalize() if kind == "name" and len(value) > 1 and value.isupper() else value
 
 
-def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
+def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: int = 0) -> str:
     """A replacement of the same format, which differs from ``value`` and between attempts."""
     canonical = value.lower() if kind == "email" else value
     stream = int.from_bytes(b"".join(hmac.digest(key, f"{kind}\0{canonical}\0{attempt}\0{k}".encode(), "sha256") for k in range(1 + len(value) // 24)))
@@ -100,13 +154,14 @@ def _surrogate_table(entities: DataFrame, key: bytes) -> DataFrame:
     def propose(attempt: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                new = [surrogate(kind, value, key, attempt) for kind, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(new, pa.string())], ["kind", "value", "surrogate"])
+                new = [surrogate(kind, value, key, attempt, gender) for kind, value, gender in zip(*(c.to_pylist() for c in batch.columns))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(new, pa.string())], ["kind", "value", "gender", "surrogate"])
 
         return run
 
-    schema = "kind string, value string, surrogate string"
-    real = checkpoint(entities.select("kind", "value").distinct())
+    schema = "kind string, value string, gender int, surrogate string"
+    # A name has one surrogate, so one gender: the one that most mentions tell.
+    real = checkpoint(entities.groupBy("kind", "value").agg(F.signum(F.sum("gender")).cast("int").alias("gender")))
     settled, open_, attempt = None, real, 0
     while True:
         proposed = open_.mapInArrow(propose(attempt), schema).withColumn("old", F.lit(attempt))
@@ -114,9 +169,9 @@ def _surrogate_table(entities: DataFrame, key: bytes) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("old", "value"))
         taken = real.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("taken"))
         judged = checkpoint(everyone.withColumn("place", place).join(taken, ["kind", "surrogate"], "left").withColumn("good", (F.col("place") == 1) & F.col("taken").isNull()))
-        settled, open_ = judged.where("good").select("kind", "value", "surrogate"), judged.where("not good").select("kind", "value")
+        settled, open_ = judged.where("good").select("kind", "value", "gender", "surrogate"), judged.where("not good").select("kind", "value", "gender")
         if open_.isEmpty():
-            return settled
+            return settled.drop("gender")
         attempt += 1
 
 
@@ -127,19 +182,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     stay as they are.  A column ``n_replaced`` of the input is replaced.
     """
     docs = docs.drop("n_replaced")
-    item = pa.struct([("kind", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    item = pa.struct([("kind", pa.string()), ("value", pa.string()), ("gender", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row in pc.indices_nonzero(pc.match_substring_regex(batch.column(0), _ANY).fill_null(False)).to_pylist():
                 text = batch.column(0)[row].as_py()
-                if spans := find_entities(text):
+                if spans := _entities(text):
                     rows.append(text)
-                    found.append([{"kind": k, "value": text[a:b], "start": a, "end": b} for k, a, b in spans])
+                    found.append([{"kind": k, "value": _plain_form(k, text[a:b]), "gender": g, "start": a, "end": b} for k, a, b, g in spans])
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.string()), pa.array(found, pa.list_(item))], ["text", "entities"])
 
-    found = checkpoint(docs.select(text_col).mapInArrow(detect, "text string, entities array<struct<kind string, value string, start int, end int>>").select(F.md5("text").alias("text_key"), "entities").dropDuplicates(["text_key"]))
+    found = checkpoint(docs.select(text_col).mapInArrow(detect, "text string, entities array<struct<kind string, value string, gender int, start int, end int>>").select(F.md5("text").alias("text_key"), "entities").dropDuplicates(["text_key"]))
     each = found.select("text_key", F.explode("entities").alias("e")).select("text_key", "e.*")
     surrogates = checkpoint(_surrogate_table(each, key))
     edits = each.join(surrogates, ["kind", "value"]).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "surrogate"))).alias("__edits"))
@@ -154,7 +209,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
                 if changes:
                     parts, done = [], 0
                     for e in changes:
-                        parts += [texts[row][done : e["start"]], e["surrogate"]]
+                        old, new = texts[row][e["start"] : e["end"]], e["surrogate"]
+                        parts += [texts[row][done : e["start"]], new.upper() if old.isupper() and len(old) > 1 else new]
                         done = e["end"]
                     texts[row] = "".join([*parts, texts[row][done:]])
             arrays = [pa.array(texts, pa.string()) if i == at else batch.column(i) for i in range(len(columns))]

@@ -160,6 +160,18 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len(set(got.values())) == 13 and not set(got.values()) & set("abcdefghijklm")
 
 
+def test_phone_formats_and_whole_names():
+    # Made-up numbers and people.
+    numbers = ["+14155550100", "+49 170 1234567", "06 12 34 56 78", "0170 1234567", "(030) 123456", "030/1234567", "612 34 56 78", "4155550100", "+44 (0)20 7946 0958"]
+    for number in numbers:
+        text = f"Call {number}, please."
+        assert [(k, text[a:b]) for k, a, b in surrogates.find_entities(text)] == [("phone", number)]
+    for text in ("On 01.02.2024 10 of 12 came.", "It is 0.123456789 wide, 20240131 or 1700000000."):
+        assert surrogates.find_entities(text) == []
+    text = "Smith? Mr. and Mrs. John Smith met Frau Dr. Anna von Berg, Mme Dupont and Sra. Ruiz. SMITH said: Berg's car, blacksmith."
+    assert [text[a:b] for _, a, b in surrogates.find_entities(text)] == "Smith John Smith Anna Berg Dupont Ruiz SMITH Berg".split()
+
+
 # Secrets -----------------------------------------------------------------
 
 
