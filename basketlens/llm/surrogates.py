@@ -62,6 +62,10 @@ _ANY = rf"@|\d[ ./()-]*\d[ ./()-]*\d[ ./()-]*\d|{_TITLES} |{_INTRODUCTIONS} "
 #: Given names that tell a gender; for others a title before the whole name does.
 FEMALE = "Alice Anna Clara Elena Emma Grace Julia Laura Maria Nora Olivia Paula Rosa Sarah Sofia Vera".split()
 MALE = "Adam Ben Carl David Eric Felix Henry Jack Leon Martin Oscar Paul Robert Simon Thomas Victor".split()
+#: What names are built of once the common ones are used up.
+_PARTS = "al an be bri ca da do el em fa ga hel is jo ka li lo ma mi na or pe ra ro sa si ta ti va wi".split()
+FEMALE_ENDINGS, MALE_ENDINGS = ("na", "lia", "ra", "sa", "tta"), ("bert", "fred", "mund", "ric", "ton")
+
 _PLAIN = "abcdefghijklmnopqrstuvwxyz"
 _ACCENTED = "àáâäçèéêëìíîïñòóôöùúûü"
 _GREEK, _CYRILLIC = "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзиклмнопрстуфхцчшэюя"
@@ -109,7 +113,11 @@ def _plain_form(kind: str, value: str) -> str:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: int = 0) -> str:
-    """A replacement of the same format, which differs from ``value`` and between attempts."""
+    """A replacement of the same format, which differs from ``value`` and between attempts.
+
+    A given name keeps its gender in every attempt.  The first one takes a
+    common name, later ones build names of more and more parts.
+    """
     canonical = value.lower() if kind == "email" else value
     stream = int.from_bytes(b"".join(hmac.digest(key, f"{kind}\0{canonical}\0{attempt}\0{k}".encode(), "sha256") for k in range(1 + len(value) // 24)))
 
@@ -121,11 +129,14 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: int =
     if kind == "ip":
         # Addresses reserved for private networks belong to nobody.
         return f"10.{draw(256)}.{draw(256)}.{1 + draw(254)}"
-    if kind == "name" and attempt == 0:
-        for names in (FEMALE, MALE):
-            if value.capitalize() in names:
-                new = [n for n in names if n != value.capitalize()][draw(len(names) - 1)]
-                return new.upper() if value.isupper() and len(value) > 1 else new
+    if kind == "name":
+        known = value.capitalize()
+        gender = 1 if known in FEMALE else -1 if known in MALE else gender
+        if gender:
+            names, endings = (FEMALE, FEMALE_ENDINGS) if gender > 0 else (MALE, MALE_ENDINGS)
+            others = [n for n in names if n != known]
+            new = others[draw(len(others))] if attempt == 0 else "".join(_PARTS[draw(len(_PARTS))] for _ in range(2 + attempt // 3)).capitalize() + endings[draw(len(endings))]
+            return new if new != known else surrogate(kind, value, key, attempt + 1000, gender)
     local = value.partition("@")[0] if kind == "email" else value
     out = []
     for c in local:

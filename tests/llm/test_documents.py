@@ -172,6 +172,17 @@ def test_phone_formats_and_whole_names():
     assert [text[a:b] for _, a, b in surrogates.find_entities(text)] == "Smith John Smith Anna Berg Dupont Ruiz SMITH Berg".split()
 
 
+def test_names_keep_their_gender_in_large_corpora(spark):
+    # Made-up people, among them all common names.
+    texts = [f"Mrs. {n} Lee" for n in surrogates.FEMALE] + [f"Mr. {n} Lee" for n in surrogates.MALE] + ["Mrs. Ingrid Lee, LEE", "Herr Jürgen Lee"]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(table(spark, texts), b"key").collect()}
+    new = [got[k].split()[1] for k in range(34)]
+    assert len(set(new)) == 34 and not set(new) & {*surrogates.FEMALE, *surrogates.MALE}
+    women = {*range(16), 32}
+    assert all(n.endswith(surrogates.FEMALE_ENDINGS if k in women else surrogates.MALE_ENDINGS) for k, n in enumerate(new))
+    assert len({t.split()[2].strip(",") for t in got.values()}) == 1 and got[32].split()[3] == got[0].split()[2].upper()
+
+
 # Secrets -----------------------------------------------------------------
 
 
