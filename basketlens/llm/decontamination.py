@@ -1,7 +1,8 @@
 """Find benchmark items in documents, even with other numbers, names or units.
 
 Both sides are reduced to templates: numbers, names and units become typed
-placeholders.  Windows of template words are hashed, and a document whose
+placeholders.  Capitals tell names only in part, so each text has a template
+for every way of reading them.  Windows of template words are hashed, and a document whose
 windows cover most of an item holds that item or a re-parameterised copy.  The
 values behind the placeholders must then correspond one to one: a copy that
 turns 5 into 7 does so wherever 5 stands, chance matches do not.
@@ -25,6 +26,8 @@ from basketlens.sources.tables import table_path
 #: Words of a window, the share of an item's windows that a document must hold,
 #: and the benchmark items that all tasks get at a time.
 WINDOW, SHARE, ITEM_BLOCK = 5, 0.8, 20_000
+#: Templates of each text, which differ in what counts as a name.
+FORMS = 3
 
 UNITS = "mm cm m km in ft mi mg g kg t lb oz ml l s min h hz kb mb gb w kw v a c f % $ € £ usd eur gbp".split()
 
@@ -52,16 +55,18 @@ def _trim(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return ends - closing
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, template hash and own hash of each word.
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Row, template hashes in each of the ``FORMS`` and own hash of each word.
 
     A word is a number if it has a digit and nothing but digits and number
-    signs, a name if it starts with a capital inside a sentence, and a unit if
-    it is one of ``UNITS`` after a number.  Other words stand for themselves.
+    signs, and a unit if it is one of ``UNITS`` after a number.  Names are, in
+    the first form, words with a capital inside a sentence; in the second, all
+    capitalised words that the text has so somewhere and never in lower case;
+    in the third, none.  Other words stand for themselves in either case.
     """
     rows, starts, ends = text_bytes.words(data, offsets)
     if not len(rows):
-        return rows, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return rows, [np.zeros(0, np.uint64)] * FORMS, np.zeros(0, np.uint64)
     stops = _trim(data, starts, ends)
     own = text_bytes.SpanHashes(data)(starts, stops)
     count = lambda flags: np.concatenate([[0], np.cumsum(flags)])
@@ -76,8 +81,19 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     after_number = np.concatenate([[False], number[:-1] & (rows[1:] == rows[:-1])])
     place = np.minimum(np.searchsorted(_UNIT_HASHES, own), len(_UNIT_HASHES) - 1)
     unit = after_number & (_UNIT_HASHES[place] == own)
-    template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(inside & capital & ~number, NAME, own)))
-    return rows, template, own
+    placed = inside & capital
+    # Only words that are capitalised somewhere can be names; few enough to compare within each text.
+    of_text = own ^ text_bytes.mix(rows.astype(np.uint64) + np.uint64(1))
+    names = np.unique(of_text[placed])
+    names = names[~np.isin(names, of_text[~capital])]
+    blind = np.where(number, NUMBER, np.where(unit, UNIT, own))
+    return rows, [np.where(is_name & ~number & ~unit, NAME, blind) for is_name in (placed, capital & np.isin(of_text, names))] + [blind], own
+
+
+def _all_windows(rows: np.ndarray, forms: list[np.ndarray], size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The windows of each form; hashes of different forms never meet."""
+    found = [_windows(rows, template, size) for template in forms]
+    return [(at, hashes ^ np.uint64(form * 0x5851F42D4C957F2D & (2**64 - 1))) for form, (at, hashes) in enumerate(found)]
 
 
 def _windows(rows: np.ndarray, template: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,27 +113,31 @@ class _Items:
 
     def __init__(self, ids: list, texts: list[str | None], window: int):
         data, offsets = text_bytes.column_bytes(pa.array(texts, pa.string()))
-        rows, template, own = templates(data, offsets)
+        rows, forms, own = templates(data, offsets)
         self.ids, self.window = ids, window
-        self.own = own
-        self.slots = np.isin(template, [NUMBER, NAME, UNIT])
-        at, hashes = _windows(rows, template, window)
+        # Each form of an item is looked up like an item of its own.
+        self.own = np.tile(own, FORMS)
+        self.slots = np.isin(np.concatenate(forms), [NUMBER, NAME, UNIT])
+        found = _all_windows(rows, forms, window)
+        at = np.concatenate([x + form * len(own) for form, (x, _) in enumerate(found)])
+        hashes = np.concatenate([x for _, x in found])
+        rows = np.concatenate([rows + form * len(ids) for form in range(FORMS)])
         # A window of placeholders alone says nothing.
         plain = np.concatenate([[0], np.cumsum(~self.slots)])
         telling = plain[at + window] > plain[at]
         at, hashes = at[telling], hashes[telling]
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.at, self.rows = hashes[order], at[order], rows[at[order]] if len(at) else at
-        self.total = np.array([len(set(self.hashes[self.rows == r].tolist())) for r in range(len(ids))]) if len(ids) <= 64 else self._totals()
+        self.total = self._totals()
         self.filter = np.zeros(1 << 24, bool)
         self.filter[self.hashes >> np.uint64(40)] = True
 
     def _totals(self) -> np.ndarray:
         pairs = np.unique(np.stack([self.rows.astype(np.uint64), self.hashes]), axis=1)[0].astype(np.int64)
-        return np.bincount(pairs, minlength=len(self.ids))
+        return np.bincount(pairs, minlength=FORMS * len(self.ids))
 
-    def found(self, at: np.ndarray, hashes: np.ndarray, own: np.ndarray, share: float) -> list[tuple]:
-        """Items that one document's matching windows cover: id, share of windows, and share of consistent slots."""
+    def found(self, at: np.ndarray, hashes: np.ndarray, own: np.ndarray, share: float, consistent: float) -> list[tuple]:
+        """Items that one document's matching windows cover: id, share of windows, and share of consistent slots, in the form that fits best."""
         seen: dict[int, set] = defaultdict(set)
         values: dict[int, Counter] = defaultdict(Counter)
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
@@ -127,12 +147,13 @@ class _Items:
                 seen[item].add(code)
                 for step in np.flatnonzero(self.slots[start : start + self.window]).tolist():
                     values[item][int(self.own[start + step]), int(own[place + step])] += 1
-        out = []
+        best: dict[int, tuple] = {}
         for item, codes in seen.items():
             covered = len(codes) / self.total[item]
-            if covered >= share:
-                out.append((self.ids[item], covered, _consistency(values[item])))
-        return out
+            if covered >= share and (agree := _consistency(values[item])) >= consistent:
+                k = item % len(self.ids)
+                best[k] = max(best.get(k, (0, 0)), (covered, agree))
+        return [(self.ids[k], *fit) for k, fit in best.items()]
 
 
 def _consistency(pairs: Counter) -> float:
@@ -172,14 +193,18 @@ def find_leaks(
             for batch in batches:
                 found = []
                 for first, data, offsets in text_bytes.runs(batch.column(1)):
-                    rows, template, own = templates(data, offsets)
-                    at, hashes = _windows(rows, template, window)
-                    maybe = np.flatnonzero(known.filter[hashes >> np.uint64(40)])
-                    maybe = maybe[np.isin(hashes[maybe], known.hashes)]
-                    at, hashes = at[maybe], hashes[maybe]
+                    rows, forms, own = templates(data, offsets)
+                    hits = []
+                    for at, hashes in _all_windows(rows, forms, window):
+                        maybe = np.flatnonzero(known.filter[hashes >> np.uint64(40)])
+                        maybe = maybe[np.isin(hashes[maybe], known.hashes)]
+                        hits.append((at[maybe], hashes[maybe]))
+                    at, hashes = (np.concatenate(x) for x in zip(*hits))
+                    order = np.argsort(at, kind="stable")
+                    at, hashes = at[order], hashes[order]
                     for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(rows[at])) + 1) if len(at) else []:
                         row = first + int(rows[at[group[0]]])
-                        found += [(row, *hit) for hit in known.found(at[group], hashes[group], own, share) if hit[2] >= consistent]
+                        found += [(row, *hit) for hit in known.found(at[group], hashes[group], own, share, consistent)]
                 if found:
                     at, ids, covered, agree = zip(*found)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), pa.array(ids), pa.array(covered, pa.float64()), pa.array(agree, pa.float64())], schema.names)

@@ -128,6 +128,15 @@ def test_leaks(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_other_names_or_in_capitals(spark):
+    item = "Anna has 12 apples. Anna gives 5 to Tom. How many apples does Anna keep?"
+    renamed = item.replace("Anna", "Maria").replace("12", "30")
+    texts = [item, renamed, f"Read The News. The rest is new. {renamed} The end.", item.upper(), item.lower(), "Anna has 12 pears. Tom gives Anna 5 more of them. How many pears are there?"]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()]
+    assert sorted(found) == [(k, 1) for k in range(5)]
+
+
 # Personal data -----------------------------------------------------------
 
 
