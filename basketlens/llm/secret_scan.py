@@ -3,7 +3,8 @@
 Known formats are assignments to credential names, access key ids and long hex
 strings.  Beyond those, a value in a credential context is judged by how many
 guesses it would take: the cheapest way to build it from words, dates, repeats,
-keyboard walks and single characters.  ``secret: tomorrow`` is cheap, a random
+keyboard walks and single characters.  Words are ranked by how often the
+documents themselves use them.  ``secret: tomorrow`` is cheap, a random
 password is not, so prose that merely mentions passwords is left alone.
 """
 
@@ -38,6 +39,9 @@ COMMON_WORDS = (
     "shadow football baseball superman batman summer winter spring autumn monday friday qwerty abc iloveyou access super star "
     "freedom whatever trustno money happy flower tiger computer internet server default change example tomorrow today token key"
 ).split()
+COMMON_RANKS = {w: k for k, w in enumerate(COMMON_WORDS, 2)}
+#: Words taken from the documents, how often each must occur, and the letters of the longest.
+VOCABULARY, LEAST_USES, LONGEST = 50_000, 3, 30
 _ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _PLACES = {c: (x, y) for y, row in enumerate(_ROWS) for x, c in enumerate(row)}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:0?[1-9]|[12]\d|3[01]))?|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)")
@@ -49,14 +53,12 @@ def _character_cost(c: str) -> float:
     return log10(10 if c.isdigit() else 26 if c.islower() or c.isupper() else 33)
 
 
-def guess_cost(value: str, words: tuple[str, ...] | list[str] = COMMON_WORDS) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = COMMON_RANKS) -> float:
     """The power of ten of the guesses that the cheapest description of ``value`` takes.
 
     ``cost[i]`` is the cheapest way to describe the first i characters; each
     part adds its own cost and a little for where it begins.
     """
-    ranks = {w: k for k, w in enumerate(words, 2)}
-    longest = max(map(len, ranks), default=0)
     lower = value.lower()
     cost = [0.0] + [float("inf")] * len(value)
 
@@ -66,7 +68,7 @@ def guess_cost(value: str, words: tuple[str, ...] | list[str] = COMMON_WORDS) ->
     for i in range(len(value)):
         base = cost[i] + 0.3 * (i > 0)
         offer(i + 1, cost[i] + _character_cost(value[i]))
-        for end in range(i + 3, min(len(value), i + longest) + 1):
+        for end in range(i + 3, min(len(value), i + LONGEST) + 1):
             if (rank := ranks.get(lower[i:end])) is not None:
                 offer(end, base + log10(rank) + 0.3 * (value[i:end] != lower[i:end]))
         if date := _DATE.match(value, i):
@@ -93,12 +95,24 @@ def _beside(a: str, b: str) -> bool:
     return y == v and abs(x - u) == 1
 
 
-def find_secrets(text: str) -> list[tuple[int, int, int]]:
+def word_ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """Ranks of common password words and, after them, of the words that ``docs`` use most.
+
+    Values after credential names don't count, so a password that many
+    documents repeat does not become a word.
+    """
+    prose = F.regexp_replace(F.col(text_col), f"(?i){_CONTEXT.pattern}", " ")
+    words = docs.select(F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, LONGEST))
+    ranked = words.groupBy("word").count().where(F.col("count") >= LEAST_USES).orderBy(F.desc("count"), "word").limit(VOCABULARY)
+    return {w: k for k, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(row.word for row in ranked.collect())]), 2)}
+
+
+def find_secrets(text: str, ranks: dict[str, int] = COMMON_RANKS) -> list[tuple[int, int, int]]:
     """Start, kind (a place in ``KINDS``) and end of every secret, in order."""
     spans = {(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6}
     spans |= {(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20}
     spans |= {(m.start(), 2, m.end()) for m in _HEX.finditer(text)}
-    spans |= {(m.start(1), 3, m.end(1)) for m in _CONTEXT.finditer(text) if len(m[1]) >= 6 and guess_cost(m[1]) >= HARD}
+    spans |= {(m.start(1), 3, m.end(1)) for m in _CONTEXT.finditer(text) if len(m[1]) >= 6 and guess_cost(m[1], ranks) >= HARD}
     return sorted(spans)
 
 
@@ -109,6 +123,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     docs = docs.drop("secrets")
     columns = docs.columns
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs, text_col))
     item = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +132,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
             likely = pc.match_substring_regex(texts, _ANY).fill_null(False)
             found: list[list[dict]] = [[] for _ in range(len(texts))]
             for row in pc.indices_nonzero(likely).to_pylist():
-                found[row] = [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_secrets(texts[row].as_py())]
+                found[row] = [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_secrets(texts[row].as_py(), ranks.value)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(item))], [*columns, "secrets"])
 
     spans = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))

@@ -207,3 +207,11 @@ def test_secrets(spark):
     assert got[0] == [("assign", 16, 29)] and got[1] == [("access", 0, 20)] and got[2] == [("hex", 1, 25)]
     assert got[3] == [("hard", 5, 17), ("assign", 22, 38)]
     assert got[4] == got[5] == got[6] == []
+
+
+def test_ordinary_words_are_no_secrets(spark):
+    # Made-up credentials, one of them repeated.
+    prose = "It is mandatory to renew the certificate; documentation follows."
+    texts = [prose] * 3 + ["Authorization: mandatory", "credentials: documentation, certificate", *["pwd: qzkwxvjyhgpt"] * 4]
+    got = {r.doc_id: [s.kind for s in r.secrets] for r in secret_scan.scan_secrets(table(spark, texts)).collect()}
+    assert got == {k: ["hard"] if k > 4 else [] for k in range(9)}
