@@ -29,7 +29,7 @@ from basketlens.sources.tables import table_path
 SLICES, QUERY_BLOCK = 2, 4096
 
 
-def _numbers(column: pa.Array) -> np.ndarray:
+def as_matrix(column: pa.Array) -> np.ndarray:
     """A list column as a matrix; shorter vectors are filled up with zeros."""
     sizes = np.asarray(column.value_lengths().fill_null(0))
     width = int(sizes.max(initial=0))
@@ -41,7 +41,7 @@ def _numbers(column: pa.Array) -> np.ndarray:
     return out
 
 
-def _scores(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+def inner_products(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Exact integer inner products (row, query)."""
     width = min(rows.shape[1], queries.shape[1])
     rows, queries = rows[:, :width], queries[:, :width]
@@ -80,7 +80,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     """Entries of every query that include its ``k`` best."""
     spark = vectors.sparkSession
-    matrix = _numbers(queries["numbers"].combine_chunks()) if len(queries) else np.zeros((0, 1), np.int64)
+    matrix = as_matrix(queries["numbers"].combine_chunks()) if len(queries) else np.zeros((0, 1), np.int64)
     shared = spark.sparkContext.broadcast((np.asarray(queries["id"]), matrix))
     parts = _slices(matrix.shape[1])
 
@@ -88,9 +88,9 @@ def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
         ids, matrix = shared.value
         best = [(np.zeros((0, len(ids)), np.int64), np.zeros((0, len(ids)), np.int64)) for _ in parts]
         for batch in batches:
-            own, rows = np.asarray(batch.column(0)), _numbers(batch.column(1))
+            own, rows = np.asarray(batch.column(0)), as_matrix(batch.column(1))
             for s, part in enumerate(parts):
-                scores = _scores(rows[:, part], matrix[:, part])
+                scores = inner_products(rows[:, part], matrix[:, part])
                 scores[own[:, None] == ids[None, :]] = np.iinfo(np.int64).min
                 scores, names = np.concatenate([best[s][0], scores]), np.concatenate([best[s][1], np.broadcast_to(own[:, None], scores.shape)])
                 if len(scores) > k:
@@ -106,9 +106,9 @@ def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, matrix = shared.value
             for batch in batches:
-                own, rows = np.asarray(batch.column(0)), _numbers(batch.column(1))
+                own, rows = np.asarray(batch.column(0)), as_matrix(batch.column(1))
                 for s, part in enumerate(parts):
-                    scores = _scores(rows[:, part], matrix[:, part])
+                    scores = inner_products(rows[:, part], matrix[:, part])
                     row, query = np.nonzero((scores * len(parts) >= cutoffs[None, :]) & (own[:, None] != ids[None, :]))
                     yield _batch(query, own[row], np.full(len(row), s), scores[row, query])
 
@@ -119,7 +119,7 @@ def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
         _, matrix = shared.value
         for batch in batches:
             query, names, known, total = (np.array(c) for c in batch.columns[:4])
-            rows = _numbers(batch.column(4))
+            rows = as_matrix(batch.column(4))
             for s, part in enumerate(parts):
                 for at in np.array_split(missing := np.flatnonzero((known >> s & 1) == 0), max(1, len(missing) // 4096)):
                     wide = min(rows.shape[1], matrix.shape[1], part.stop)
@@ -146,13 +146,20 @@ def _batch(query: np.ndarray, ids: np.ndarray, part: np.ndarray, score: np.ndarr
     return pa.RecordBatch.from_arrays([pa.array(query.astype(np.int32)), pa.array(ids), pa.array(part.astype(np.int64)), pa.array(score)], ["query", "id", "slice", "score"])
 
 
+def whole_numbers(table: DataFrame, *keep: str, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """Vectors as ``id`` and ``numbers``, each component times ``scale`` rounded down; ``keep`` columns follow.
+
+    Rows without an id, and vectors that are null or hold a null or non-finite component, are left out.
+    """
+    real = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    usable = table.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & F.forall(vector_col, real))
+    return usable.select(F.col(id_col).alias("id"), F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("numbers"), *keep)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The best matches of every fiftieth embedding among all others, on components scaled to integers.
 
     Embeddings that are null or hold a null or non-finite component take no part.
     """
-    table = spark.read.parquet(table_path(data_dir, "embeddings"))
-    real = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    usable = table.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & F.forall("embedding", real))
-    scaled = usable.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("numbers"))
+    scaled = whole_numbers(spark.read.parquet(table_path(data_dir, "embeddings")))
     return top_k(scaled, scaled.where(F.col("id") % 50 == 0), k)
