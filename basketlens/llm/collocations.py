@@ -28,7 +28,9 @@ from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
 #: Occurrences counted in a task before it passes the counts on.
-COUNT_ROWS = 1 << 22
+COUNT_ROWS = 1 << 20
+#: Groups in a row of a relation; readers hold thousands of rows at once.
+ROW_GROUPS = 1 << 10
 #: Bits of a filter for each group in it, and at most (32 MB).
 GROUP_BITS, MOST_BITS = 16, 1 << 28
 
@@ -95,11 +97,14 @@ class GroupFilter:
 
 
 def _relation(groups: np.ndarray) -> pa.RecordBatch:
-    """A list of groups as one row, with no two zeros in a row."""
+    """A list of groups as rows of about ``ROW_GROUPS``, cut only at zeros, with no two zeros in a row."""
     keep = groups != 0
     keep[1:] |= groups[:-1] != 0
     kept = groups[keep]
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), pa.array(kept))], ["groups"])
+    zeros = np.flatnonzero(kept == 0)
+    cuts = zeros[np.unique(zeros // ROW_GROUPS, return_index=True)[1]]
+    offsets = np.unique(np.concatenate([[0], cuts, [len(kept)]])).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(kept))], ["groups"])
 
 
 def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -40,6 +40,7 @@ def plain_collocations(rows, words, min_count, top):
 @pytest.mark.parametrize("words", [3, 4])
 def test_equals_plain_counting(spark, monkeypatch, words):
     monkeypatch.setattr(collocations, "COUNT_ROWS", 500)
+    monkeypatch.setattr(collocations, "ROW_GROUPS", 8)
     rng = random.Random(5)
     vocabulary = ["new", "York", "city", "Été", "a", "b—c", "d\x1c", "x"]
     texts = ["".join(w + rng.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n", "\r\x0b"]) for w in rng.choices(vocabulary, [8, 8, 5, 2, 1, 1, 1, 3], k=rng.randint(0, 60))) for _ in range(150)]
