@@ -28,7 +28,7 @@ from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
 #: Occurrences counted in a task before it passes the counts on.
-COUNT_ROWS = 1 << 20
+COUNT_ROWS = 1 << 19
 #: Groups in a row of a relation; readers hold thousands of rows at once.
 ROW_GROUPS = 1 << 10
 #: Bits of a filter for each group in it, and at most (32 MB).
@@ -60,7 +60,7 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Runs of (language key, text) rows: their row numbers, bytes, and words with row, start, end and number."""
     for batch in batches:
         keys = np.asarray(batch.column(0))
-        for first, data, offsets in text_bytes.runs(batch.column(1), 4 * text_bytes.RUN_BYTES):
+        for first, data, offsets in text_bytes.runs(batch.column(1)):
             rows, starts, ends = text_bytes.words(_BLANKED[data], offsets)
             rows = rows + first
             yield batch, data, rows, starts, ends, _joined(keys[rows], text_bytes.SpanHashes(data)(starts, ends).astype(np.int64))
