@@ -164,7 +164,9 @@ def frequent_phrases(docs: DataFrame, words: int, min_count: int, lang_col: str,
 
     relation = checkpoint(texts.mapInArrow(occurrences, "groups array<long>"))
     for size in range(2, words + 1):
-        pairs = relation.mapInArrow(_neighbour_counts, "left long, right long, count long").groupBy("left", "right").agg(F.sum("count").alias("count"))
+        # Tasks have added up their own counts; doing so again before the shuffle would only take memory.
+        counts = relation.mapInArrow(_neighbour_counts, "left long, right long, count long").repartition("left", "right")
+        pairs = counts.groupBy("left", "right").agg(F.sum("count").alias("count"))
         pairs = pairs.where(F.col("count") >= min_count).mapInArrow(_numbered, "left long, right long, count long, group long")
         levels.append(checkpoint(_described(pairs, levels[-1])))
         if size < words:
