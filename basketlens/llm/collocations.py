@@ -30,7 +30,7 @@ from basketlens.sources.tables import table_path
 #: Occurrences counted in a task before it passes the counts on.
 COUNT_ROWS = 1 << 19
 #: Groups in a row of a relation; readers hold thousands of rows at once.
-ROW_GROUPS = 1 << 10
+ROW_GROUPS = 1 << 7
 #: Bits of a filter for each group in it, and at most (32 MB).
 GROUP_BITS, MOST_BITS = 16, 1 << 28
 
