@@ -107,6 +107,6 @@ def is_cancellation(invoice_no: Column) -> Column:
     return invoice_no.startswith("C")
 
 
-def line_revenue(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times unit price as exact decimal money."""
-    return (quantity.cast(T.DecimalType(20, 0)) * unit_price).cast(MONEY_TYPE)
+def line_revenue(quantity: Column, unit_price: Column, fractional: bool = False) -> Column:
+    """Quantity times unit price as decimal money: exact for whole counts, else rounded half-up."""
+    return (quantity.cast(PRICE_TYPE if fractional else T.DecimalType(20, 0)) * unit_price).cast(MONEY_TYPE)

@@ -36,7 +36,7 @@ def _is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
 
 
-def _parsed_fields(raw: DataFrame, missing_tokens: bool) -> dict[str, Column]:
+def _parsed_fields(raw: DataFrame, missing_tokens: bool, fractional: bool = False) -> dict[str, Column]:
     """Expressions for every cleaned column, before any line is dropped."""
 
     def text(name: str) -> Column:
@@ -44,7 +44,9 @@ def _parsed_fields(raw: DataFrame, missing_tokens: bool) -> dict[str, Column]:
         return null_if_missing(c) if missing_tokens and _is_text(raw, name) else c
 
     qty_type = raw.schema["Quantity"].dataType
-    if isinstance(qty_type, T.StringType):
+    if fractional:
+        quantity = price_from_text(text("Quantity")) if isinstance(qty_type, T.StringType) else F.col("Quantity").try_cast(PRICE_TYPE)
+    elif isinstance(qty_type, T.StringType):
         quantity = quantity_from_text(text("Quantity"))
     elif isinstance(qty_type, (T.FloatType, T.DoubleType, T.DecimalType)):
         q = F.col("Quantity")
@@ -84,38 +86,56 @@ def _parsed_fields(raw: DataFrame, missing_tokens: bool) -> dict[str, Column]:
     }
 
 
-def _reject_reason(fields: dict[str, Column]) -> Column:
+def _reject_reason(fields: dict[str, Column], service_pattern: str = SERVICE_CODE_PATTERN) -> Column:
     """Why cleaning drops a line, or null when the line is kept."""
-    service = F.coalesce(fields["stock_code"].rlike(SERVICE_CODE_PATTERN), F.lit(False))
+    service = F.coalesce(fields["stock_code"].rlike(service_pattern), F.lit(False))
     return F.when(fields["customer_id"].isNull(), F.lit(REJECT_NO_CUSTOMER)).when(
         service, F.lit(REJECT_NON_PRODUCT)
     )
 
 
-def parsed_lines(raw: DataFrame, *, missing_tokens: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def parsed_lines(
+    raw: DataFrame,
+    *,
+    missing_tokens: bool = True,
+    keep: tuple[str, ...] = (),
+    service_pattern: str = SERVICE_CODE_PATTERN,
+    fractional: bool = False,
+) -> DataFrame:
     """Every raw line parsed into cleaned columns, with ``drop_reason`` (null when kept)."""
     require_columns(raw, RAW_COLUMNS, where="invoice lines")
-    fields = _parsed_fields(raw, missing_tokens)
-    parsed = raw.select(*[e.alias(n) for n, e in fields.items()], _reject_reason(fields).alias("drop_reason"), *keep)
+    fields = _parsed_fields(raw, missing_tokens, fractional)
+    reason = _reject_reason(fields, service_pattern).alias("drop_reason")
+    parsed = raw.select(*[e.alias(n) for n, e in fields.items()], reason, *keep)
     return parsed.select(
         *[c for c in CLEAN_COLUMNS if c != "revenue"],
-        line_revenue(F.col("quantity"), F.col("unit_price")).alias("revenue"),
+        line_revenue(F.col("quantity"), F.col("unit_price"), fractional).alias("revenue"),
         "drop_reason",
         *keep,
     )
 
 
-def clean_transactions(raw: DataFrame, *, missing_tokens: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_transactions(
+    raw: DataFrame,
+    *,
+    missing_tokens: bool = True,
+    keep: tuple[str, ...] = (),
+    service_pattern: str = SERVICE_CODE_PATTERN,
+    fractional: bool = False,
+) -> DataFrame:
     """Parse and normalise raw invoice lines into cleaned lines.
 
-    Lines without a numeric customer and service lines (stock codes made only
-    of letters) are dropped; every other line is kept, repeats included.  A
-    field that cannot be read becomes null and the line stays.  Text input has
-    its missing-value tokens turned into nulls first; typed input (numbers and
-    timestamps) is used as it is.  Columns named in ``keep`` (such as a
-    source file name) are carried through unchanged after the cleaned ones.
+    Lines without a numeric customer and service lines (stock codes that
+    ``service_pattern`` finds; by default those made only of letters) are
+    dropped; every other line is kept, repeats included.  A field that cannot be
+    read becomes null and the line stays.  Text input has its missing-value
+    tokens turned into nulls first; typed input (numbers and timestamps) is used
+    as it is.  With ``fractional``, quantities are decimals of four places, for
+    goods sold by weight or length, instead of whole counts.  Columns named in
+    ``keep`` (such as a source file name) are carried through unchanged after
+    the cleaned ones.
     """
-    parsed = parsed_lines(raw, missing_tokens=missing_tokens, keep=keep)
+    parsed = parsed_lines(raw, missing_tokens=missing_tokens, keep=keep, service_pattern=service_pattern, fractional=fractional)
     return parsed.where(F.col("drop_reason").isNull()).drop("drop_reason")
 
 

@@ -68,15 +68,16 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def run_customer_analytics(raw: DataFrame, output_dir: str) -> DataFrame:
+def run_customer_analytics(raw: DataFrame, output_dir: str, **cleaning_options) -> DataFrame:
     """Clean ``raw`` once, write every analysis table under ``output_dir``.
 
-    Each table replaces the one of a previous run.  Returns one row per
+    ``cleaning_options`` go to ``clean_transactions``, such as the shop's own
+    ``service_pattern``, or ``fractional`` quantities.  Each table replaces the one of a previous run.  Returns one row per
     written table: ``result_name`` and its ``row_count``.
     """
     spark = raw.sparkSession
     out = output_dir.rstrip("/")
-    clean = _write(cleaning.clean_transactions(raw), f"{out}/cleaned_lines")
+    clean = _write(cleaning.clean_transactions(raw, **cleaning_options), f"{out}/cleaned_lines")
     tx = cleaning.add_invoice_month(clean)
     prof = _write(profile.customer_profile(clean), f"{out}/customer_profile")
 
@@ -104,20 +105,20 @@ def run_customer_analytics(raw: DataFrame, output_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "result_name string, row_count bigint")
 
 
-def run_from_lines(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def run_from_lines(spark: SparkSession, input_path: str, output_dir: str, **cleaning_options) -> DataFrame:
     """The batch job over a Parquet table of raw invoice lines."""
-    return run_customer_analytics(read_raw_lines(spark, input_path), output_dir)
+    return run_customer_analytics(read_raw_lines(spark, input_path), output_dir, **cleaning_options)
 
 
-def run_from_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def run_from_csv(spark: SparkSession, csv_path: str, output_dir: str, *, multi_line: bool = False, **cleaning_options) -> DataFrame:
     """The batch job over a CSV file, or a folder of them."""
-    return run_customer_analytics(read_csv_lines(spark, csv_path), output_dir)
+    return run_customer_analytics(read_csv_lines(spark, csv_path, multi_line=multi_line), output_dir, **cleaning_options)
 
 
-def run_from_exports(spark: SparkSession, exports_path: str, output_dir: str) -> DataFrame:
+def run_from_exports(spark: SparkSession, exports_path: str, output_dir: str, **cleaning_options) -> DataFrame:
     """The batch job over a table of exported CSV files (one row per file)."""
     raw = read_transactions(spark.read.parquet(exports_path)).drop("file_name")
-    return run_customer_analytics(raw, output_dir)
+    return run_customer_analytics(raw, output_dir, **cleaning_options)
 
 
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
@@ -185,17 +186,21 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--csv", help="CSV file of raw invoice lines, or a folder of them")
     source.add_argument("--exports", help="Parquet table of exported CSV files")
     parser.add_argument("--output", required=True, help="folder for the result tables")
+    parser.add_argument("--multi-line", action="store_true", help="CSV fields may hold quoted line breaks; reads each file in one task")
+    parser.add_argument("--service-pattern", default=cleaning.SERVICE_CODE_PATTERN, help="regular expression for stock codes that are no products")
+    parser.add_argument("--fractional", action="store_true", help="quantities may be fractions, for goods sold by weight or length")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName("basketlens-batch")
     for key, setting in recommended_settings().items():
         builder = builder.config(key, setting)
     spark = builder.getOrCreate()
+    options = {"service_pattern": args.service_pattern, "fractional": args.fractional}
     if args.input:
-        summary = run_from_lines(spark, args.input, args.output)
+        summary = run_from_lines(spark, args.input, args.output, **options)
     elif args.csv:
-        summary = run_from_csv(spark, args.csv, args.output)
+        summary = run_from_csv(spark, args.csv, args.output, multi_line=args.multi_line, **options)
     else:
-        summary = run_from_exports(spark, args.exports, args.output)
+        summary = run_from_exports(spark, args.exports, args.output, **options)
     summary.show(truncate=False)
 
 

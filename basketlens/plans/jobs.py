@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (
     approx,
+    baskets,
     chart_data,
     cleaning,
     cohorts,
     geography,
     history,
+    loyalty,
     models,
     pareto,
     profile,
     quality,
+    returns,
     rfm,
     sampling,
     trends,
@@ -229,3 +232,27 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_segment_snapshots(cleaned_lines(spark, data_dir))
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_rules(cleaned_lines(spark, data_dir))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.customer_recommendations(cleaned_lines(spark, data_dir))
+
+
+def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.return_matches(cleaned_lines(spark, data_dir))
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.repeat_purchase_curve(cleaned_lines(spark, data_dir))
+
+
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.customer_churn_flags(cleaned_lines(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loyalty.revenue_bridge(checkpoint(customer_monthly_revenue(spark, data_dir)))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from basketlens.functions.text import null_if_missing
 from basketlens.schema import RAW_COLUMNS, require_columns
+from basketlens.sources.csv_text import read_transactions
 
 
 def read_csv_lines(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
@@ -17,11 +18,17 @@ def read_csv_lines(spark: SparkSession, path: str, *, multi_line: bool = False)
 
     Columns are found by name in each file's header, so files may order them
     differently and have others besides; a file without one of the eight
-    fails with its name.  Files with the same header are read together, and
-    large ones are split across tasks.  Quoted line breaks need
-    ``multi_line``, which reads each file in a single task.
+    fails with its name.
+
+    With ``multi_line``, fields may hold quoted line breaks; each file is read
+    and its header found within one task, which suits many files of up to some
+    hundred megabytes.  Otherwise large files are split across tasks, for one
+    small read of each file's header beforehand.
     """
-    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=multi_line)
+    if multi_line:
+        files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
+        return read_transactions(files, "value", "file_path").select(*RAW_COLUMNS)
+    reader = spark.read.options(header=True, quote='"', escape='"')
     names = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
     by_header: dict[tuple[str, ...], list[str]] = {}
     for name in names:

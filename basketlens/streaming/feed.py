@@ -276,6 +276,43 @@ def late_arrivals(feed: DataFrame, lateness_days: int = 1) -> DataFrame:
     )
 
 
+def month_close_restatement(feed: DataFrame) -> DataFrame:
+    """Each month's revenue as known when it closed, next to what the feed says now.
+
+    A month closes as the next one begins.  A delivery stands for its event from
+    its arrival until the next delivery of that event, so one window per event
+    tells which version was current at the close and which is today; copies of
+    a delivery end each other at once.  What changed since then is split into
+    ``late_revenue``, of events first delivered after the close, and
+    ``correction``, all the rest.
+    """
+    of_event = Window.partitionBy("event_id")
+    parsed = add_invoice_month(parsed_lines(feed, keep=("event_id", "received_at")))
+    versions = parsed.select(
+        "invoice_month",
+        "revenue",
+        "received_at",
+        F.col("drop_reason").isNull().alias("kept"),
+        F.add_months("invoice_month", 1).cast("timestamp_ntz").alias("close"),
+        F.lead("received_at").over(of_event.orderBy("received_at")).alias("until"),
+        F.min("received_at").over(of_event).alias("first_received"),
+    )
+    closed = (F.col("received_at") < F.col("close")) & F.coalesce(F.col("until") >= F.col("close"), F.lit(True))
+    current = F.col("until").isNull()
+
+    def revenue(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("revenue"))), F.lit(0)).cast(MONEY_TYPE)
+
+    months = versions.where(F.col("kept") & F.col("invoice_month").isNotNull() & (closed | current)).groupBy("invoice_month").agg(
+        F.count_if(closed).alias("closed_lines"),
+        revenue(closed).alias("closed_revenue"),
+        F.count_if(current).alias("current_lines"),
+        revenue(current).alias("current_revenue"),
+        revenue(current & (F.col("first_received") >= F.col("close"))).alias("late_revenue"),
+    )
+    return months.withColumn("correction", (F.col("current_revenue") - F.col("closed_revenue") - F.col("late_revenue")).cast(MONEY_TYPE))
+
+
 # Query functions over a folder of tables.
 
 
@@ -325,6 +362,12 @@ def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(read_feed(spark, table_path(data_dir, "invoice_feed")))
 
 
+def month_close_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketlens.sources.tables import table_path
+
+    return month_close_restatement(read_feed(spark, table_path(data_dir, "invoice_feed")))
+
+
 # Reference SQL (DuckDB): the current state of every event is its latest
 # delivery; the batch analyses then run on those lines.
 LATEST_DELIVERIES_SQL = """
@@ -383,3 +426,25 @@ SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS invoice_month, count(*)
        max(date_diff('microsecond', invoice_ts, received_at)) / 3600000000.0 AS max_lag_hours
 FROM p WHERE invoice_ts IS NOT NULL GROUP BY 1
 """
+
+# For every month, the latest delivery of each event before its close.
+_LINES_AT_CLOSE = """
+(SELECT f.*, m.close FROM invoice_feed AS f JOIN (
+   SELECT unnest(generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2060-01-01', INTERVAL 1 MONTH)) AS close) AS m
+   ON f.received_at < m.close AND m.close >= (SELECT min(received_at) FROM invoice_feed) AND m.close <= (SELECT date_trunc('month', max(received_at)) + INTERVAL 1 MONTH FROM invoice_feed)
+ QUALIFY row_number() OVER (PARTITION BY event_id, m.close ORDER BY received_at DESC) = 1) AS invoice_lines
+"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH closed AS (SELECT date_trunc('month', invoice_ts) AS m, count(*) AS n, sum(revenue) AS v
+                FROM ({cleaned_lines_sql(_LINES_AT_CLOSE, ("close",))}) AS c
+                WHERE date_trunc('month', invoice_ts) + INTERVAL 1 MONTH = close GROUP BY 1),
+born AS (SELECT event_id, min(received_at) AS born FROM invoice_feed GROUP BY 1),
+current AS (SELECT date_trunc('month', invoice_ts) AS m, count(*) AS n, sum(revenue) AS v,
+                   coalesce(sum(revenue) FILTER (WHERE born >= date_trunc('month', invoice_ts) + INTERVAL 1 MONTH), 0) AS late
+            FROM ({cleaned_lines_sql(LATEST_DELIVERIES_SQL, ("event_id",))}) AS c JOIN born USING (event_id) WHERE invoice_ts IS NOT NULL GROUP BY 1)
+SELECT CAST(m AS DATE) AS invoice_month, coalesce(closed.n, 0) AS closed_lines, coalesce(closed.v, 0) AS closed_revenue,
+       coalesce(current.n, 0) AS current_lines, coalesce(current.v, 0) AS current_revenue, coalesce(late, 0) AS late_revenue,
+       coalesce(current.v, 0) - coalesce(closed.v, 0) - coalesce(late, 0) AS correction
+FROM closed FULL JOIN current USING (m)
+"""
