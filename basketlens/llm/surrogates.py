@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,7 +49,7 @@ _PHONES = (
     r"(?<![\w+.,/-])(?:[6-9]\d\d(?:[ .-]\d\d){3}|9\d[ .-]\d{3}(?:[ .-]\d\d){2}|[67]\d{8}|(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-]?)[2-9]\d\d[ .-]?\d{4})(?![\w-])",
 )
 _PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"[A-Za-z0-9._%+-]{1,256}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "phone": "|".join(_PHONES),
@@ -71,6 +73,19 @@ _ACCENTED = "àáâäçèéêëìíîïñòóôöùúûü"
 _GREEK, _CYRILLIC = "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзиклмнопрстуфхцчшэюя"
 
 
+@lru_cache(maxsize=4096)
+def _alphabet(letter: str) -> str:
+    """Letters of the same script that may stand for a lower-case or caseless ``letter``."""
+    for letters in (_PLAIN, _ACCENTED, _GREEK, _CYRILLIC):
+        if letter in letters:
+            return letters
+    script = lambda c: unicodedata.name(c, "").split(" ")[0]
+    start = ord(letter) & ~0xFF
+    near = (chr(c) for c in range(start, start + 256))
+    same = "".join(c for c in near if unicodedata.category(c) == unicodedata.category(letter) and script(c) == script(letter) and c == c.lower())
+    return same if len(same) > 1 else _PLAIN
+
+
 def _luhn(digits: str) -> bool:
     total = sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits)))
     return total % 10 == 0
@@ -116,10 +131,13 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: int =
     """A replacement of the same format, which differs from ``value`` and between attempts.
 
     A given name keeps its gender in every attempt.  The first one takes a
-    common name, later ones build names of more and more parts.
+    common name, later ones build names of more and more parts.  Every other
+    kind, too, draws from more values the more attempts have failed: later
+    surrogates are a little longer, so that even all 26 initials find one.
     """
     canonical = value.lower() if kind == "email" else value
-    stream = int.from_bytes(b"".join(hmac.digest(key, f"{kind}\0{canonical}\0{attempt}\0{k}".encode(), "sha256") for k in range(1 + len(value) // 24)))
+    more = attempt // 2
+    stream = int.from_bytes(b"".join(hmac.digest(key, f"{kind}\0{canonical}\0{attempt}\0{k}".encode(), "sha256") for k in range(1 + (len(value) + more) // 12)))
 
     def draw(n: int) -> int:
         nonlocal stream
@@ -127,8 +145,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: int =
         return left
 
     if kind == "ip":
-        # Addresses reserved for private networks belong to nobody.
-        return f"10.{draw(256)}.{draw(256)}.{1 + draw(254)}"
+        return _address(draw, attempt)
     if kind == "name":
         known = value.capitalize()
         gender = 1 if known in FEMALE else -1 if known in MALE else gender
@@ -136,27 +153,38 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0, gender: int =
             names, endings = (FEMALE, FEMALE_ENDINGS) if gender > 0 else (MALE, MALE_ENDINGS)
             others = [n for n in names if n != known]
             new = others[draw(len(others))] if attempt == 0 else "".join(_PARTS[draw(len(_PARTS))] for _ in range(2 + attempt // 3)).capitalize() + endings[draw(len(endings))]
-            return new if new != known else surrogate(kind, value, key, attempt + 1000, gender)
+            return new if new != known else surrogate(kind, value, key, attempt + 1, gender)
     local = value.partition("@")[0] if kind == "email" else value
     out = []
     for c in local:
         if c.isdigit():
             out.append(str(draw(10)))
         elif c.isalpha():
-            low = c.lower()
-            letters = next((s for s in (_PLAIN, _ACCENTED, _GREEK, _CYRILLIC) if low in s), _PLAIN if low.isascii() else low)
+            letters = _alphabet(c.lower() if len(c.lower()) == 1 else c)
             new = letters[draw(len(letters))]
             out.append(new.upper() if c.isupper() else new)
         else:
             out.append(c)
-    new = "".join(out)
-    if kind == "email":
+    if kind in ("name", "email"):
+        letters = _alphabet(local[-1].lower()) if local[-1].isalpha() and len(local[-1].lower()) == 1 else _PLAIN
         # A short local part could not keep all addresses apart.
-        new += "".join(_PLAIN[draw(26)] for _ in range(max(0, 8 - len(local)))) + "@example.com"
+        out += [letters[draw(len(letters))] for _ in range(more + (max(0, 8 - len(local)) if kind == "email" else 0))]
+    else:
+        out += [str(draw(10)) for _ in range(more)]
+    new = "".join(out) + ("@example.com" if kind == "email" else "")
     if kind == "card" and _luhn("".join(filter(str.isdigit, value))):
         last = max(k for k, c in enumerate(new) if c.isdigit())
         new = next(x for d in "0123456789" if _luhn("".join(filter(str.isdigit, x := new[:last] + d + new[last + 1 :]))))
-    return new if new != value else surrogate(kind, value, key, attempt + 1000)
+    return new if new != value else surrogate(kind, value, key, attempt + 1, gender)
+
+
+def _address(draw, attempt: int) -> str:
+    """An address that belongs to nobody: of a private network, of the reserved range above 240, then of the IPv6 range for examples."""
+    if attempt < 2:
+        return f"10.{draw(256)}.{draw(256)}.{1 + draw(254)}"
+    if attempt < 4:
+        return f"{240 + draw(15)}.{draw(256)}.{draw(256)}.{1 + draw(254)}"
+    return "2001:db8:" + ":".join(f"{draw(65536):x}" for _ in range(6))
 
 
 def _surrogate_table(entities: DataFrame, key: bytes) -> DataFrame:
@@ -208,7 +236,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     found = checkpoint(docs.select(text_col).mapInArrow(detect, "text string, entities array<struct<kind string, value string, gender int, start int, end int>>").select(F.md5("text").alias("text_key"), "entities").dropDuplicates(["text_key"]))
     each = found.select("text_key", F.explode("entities").alias("e")).select("text_key", "e.*")
     surrogates = checkpoint(_surrogate_table(each, key))
-    edits = each.join(surrogates, ["kind", "value"]).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "surrogate"))).alias("__edits"))
+    edits = each.join(surrogates, ["kind", "value"]).groupBy(F.col("text_key").alias("__text_key")).agg(F.array_sort(F.collect_list(F.struct("start", "end", "surrogate"))).alias("__edits"))
+    # Written first, so that Spark can split the join where very many documents share a text.
+    edits = checkpoint(edits)
     columns = docs.columns
     at = columns.index(text_col)
 
@@ -230,7 +260,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     schema = T.StructType([*docs.schema.fields, T.StructField("n_replaced", T.LongType())])
     # A text without a key meets no edits, and rows spread by their own text rather than in one place.
     keyed = docs.withColumn("__key", F.md5(text_col))
-    return keyed.join(edits, F.col("__key") == F.col("text_key"), "left").select(*columns, "__edits").mapInArrow(rewrite, schema)
+    return keyed.join(edits, F.col("__key") == F.col("__text_key"), "left").select(*columns, "__edits").mapInArrow(rewrite, schema)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = hashlib.sha256(b"replace this key").digest()) -> DataFrame:

@@ -165,7 +165,7 @@ def test_surrogates(spark):
 def test_colliding_surrogates_are_drawn_again(spark):
     # All single-letter names: nearly every first draw collides with another or with a real one.
     texts = [f"Mr. {c} came." for c in "abcdefghijklm"]
-    got = {r.doc_id: r.text[4] for r in surrogates.replace_personal_data(table(spark, texts), b"k").collect()}
+    got = {r.doc_id: r.text.split()[1] for r in surrogates.replace_personal_data(table(spark, texts), b"k").collect()}
     assert len(set(got.values())) == 13 and not set(got.values()) & set("abcdefghijklm")
 
 
