@@ -16,8 +16,10 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from zlib import crc32
 
 import pyarrow as pa
@@ -28,9 +30,11 @@ from pyspark.sql import types as T
 from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
+# A quote only opens a value right after an equals sign; elsewhere it is a plain character.
+_VALUE = r"\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+"
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]++|=\s*+(?:{_VALUE})?+)*+)>", re.DOTALL)
+_ATTRIBUTE = re.compile(rf"([^\s=/>]++)(?:\s*+=\s*+({_VALUE}))?+")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 #: Elements whose content is no text at all.
 _RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title"}
@@ -39,6 +43,10 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Blocks of text, and blocks that hold other blocks.
 _TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "table", "tr", "td", "th", "tbody", "thead", "figure", "figcaption", "address"}
 _BLOCKS = _TEXTUAL | {"html", "head", "body", "div", "section", "article", "main", "header", "footer", "nav", "aside", "form", "fieldset", "hr", "center", "details", "summary", "dialog"}
+#: Texts that name what follows; articles of a host may well share them.
+_NAMING = {"h1", "h2", "h3", "h4", "h5", "h6", "th", "dt", "caption", "figcaption", "summary"}
+#: Levels of elements that a template tells apart; text below belongs to the last of them.
+DEEPEST = 100
 #: Elements that hold an article whatever their class, id or role says.
 _CORE = {"main", "article"}
 _HOLDERS = _CORE | {"html", "body"}
@@ -78,12 +86,12 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
     Words such as sidebar may also name the layout of a container with the
     article in it, so they only mark the label; the template decides.
     """
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    words = set(re.findall(r"[a-z]+", " ".join(found.values()).lower()))
+    found = {m[1].lower(): (m[2] or "").strip("\"'") for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
+    words = set(re.findall(r"[a-z]+", " ".join(found.get(name, "") for name in ("class", "id", "role")).lower()))
     label = f"{tag}.{re.sub(r'[0-9]+', '', found.get('class', ''))}" if "class" in found else tag
     if words & _AROUND_WORDS and tag not in _HOLDERS:
         label = (label if "." in label else f"{label}.") + _DOUBT
-    return label, tag in _AROUND or bool(attributes and _HIDDEN.search(attributes))
+    return label, tag in _AROUND or "hidden" in found or bool(_NOT_SHOWN.search(found.get("style", "")))
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -94,11 +102,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
 
     def flush() -> None:
         if text and (joined := " ".join("".join(text).split())) and not any(around for _, _, around in stack):
-            out.append((tuple(label for tag, label, _ in stack if tag in _BLOCKS or label.endswith(_DOUBT)), joined))
+            labels = (label for tag, label, _ in stack if tag in _BLOCKS or label.endswith(_DOUBT))
+            out.append((tuple(islice(labels, DEEPEST)), joined))
         text.clear()
 
-    place = 0
-    while m := _TOKEN.search(page, place):
+    # Nothing after the last ">" can be a tag, however many seem to begin there.
+    last = page.rfind(">") + 1
+    if (unclosed := page.find("<!--", last)) >= 0:
+        page = page[:unclosed]
+    place, opened = 0, Counter()
+    while m := _TOKEN.search(page, place, last):
         closing, tag = m[1], (m[2] or "").lower()
         if m.start() > place:
             text.append(html.unescape(page[place : m.start()]))
@@ -108,9 +121,10 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag in _BLOCKS:
             flush()
         if closing:
-            if any(t == tag for t, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while opened[tag]:
+                opened[closed := stack.pop()[0]] -= 1
+                if closed == tag:
+                    break
         elif tag in _RAW:
             # Scripts may hold anything that looks like a tag; only their own closing tag ends them.
             if not m[3].endswith("/"):
@@ -124,14 +138,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 for k in range(len(stack) - 1, -1, -1):
                     open_tag = stack[k][0]
                     if open_tag == "p" or open_tag == tag and tag in ("li", "td", "th", "tr", "dt", "dd"):
+                        opened.subtract(t for t, _, _ in stack[k:])
                         del stack[k:]
                         break
                     if open_tag in _BLOCKS and open_tag not in ("td", "th", "dt", "dd"):
                         break
             label, around = _label(tag, m[3])
-            if tag == "header" and not any(t in ("article", "main") for t, _, _ in stack):
+            if tag == "header" and not opened["article"] and not opened["main"]:
                 around = True
             stack.append((tag, label, around))
+            opened[tag] += 1
     text.append(html.unescape(page[place:]))
     flush()
     return out
@@ -269,7 +285,7 @@ def _inside_core(path: list[str]) -> bool:
 
 
 def _constant(template: Node, path: list[str]) -> list[list[str]]:
-    """Places inside the article part whose text never changes while the rest does."""
+    """Places inside the article part whose text never changes while the rest does, headings aside."""
     node = template
     for label in path:
         node = next(c for c in node.children if c.label == label)
@@ -280,7 +296,7 @@ def _constant(template: Node, path: list[str]) -> list[list[str]]:
         for c in parent.children:
             if c.children:
                 yield from below(c, [*place, c.label])
-            elif c.digest > 0 and c.pages >= 0.5 * node.pages and c.pages > 4:
+            elif c.digest > 0 and c.pages >= 0.5 * node.pages and c.pages > 4 and _tag(c.label) not in _NAMING:
                 yield [*place, c.label]
 
     return list(below(node, path))
