@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
 KINDS = ("assign", "access", "hex", "hard")
@@ -53,40 +54,53 @@ def _character_cost(c: str) -> float:
     return log10(10 if c.isdigit() else 26 if c.islower() or c.isupper() else 33)
 
 
-def guess_cost(value: str, ranks: dict[str, int] = COMMON_RANKS) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = COMMON_RANKS, limit: float = float("inf")) -> float:
     """The power of ten of the guesses that the cheapest description of ``value`` takes.
 
     ``cost[i]`` is the cheapest way to describe the first i characters; each
-    part adds its own cost and a little for where it begins.
+    part adds its own cost and a little for where it begins.  Descriptions that
+    reach ``limit`` are not continued, so a long value takes time in proportion
+    to its length, and the result is infinite if none stays below.
     """
-    lower = value.lower()
-    cost = [0.0] + [float("inf")] * len(value)
+    lower, size = value.lower(), len(value)
+    cost = [0.0] + [float("inf")] * size
+    repeats = [_lengths([value[i] == value[i + unit] for i in range(size - unit)]) for unit in (1, 2, 3, 4)]
+    walks = _lengths([_beside(a, b) for a, b in zip(lower, lower[1:])])
 
     def offer(end: int, total: float) -> None:
         cost[end] = min(cost[end], total)
 
-    for i in range(len(value)):
+    for i in range(size):
+        if cost[i] >= limit:
+            continue
         base = cost[i] + 0.3 * (i > 0)
         offer(i + 1, cost[i] + _character_cost(value[i]))
-        for end in range(i + 3, min(len(value), i + LONGEST) + 1):
+        for end in range(i + 3, min(size, i + LONGEST) + 1):
             if (rank := ranks.get(lower[i:end])) is not None:
                 offer(end, base + log10(rank) + 0.3 * (value[i:end] != lower[i:end]))
         if date := _DATE.match(value, i):
             offer(date.end(), base + log10(365 * 120 if date.end() - i > 4 else 120))
-        for unit in (1, 2, 3, 4):
-            end = i + unit
-            while value[end : end + unit] == value[i : i + unit] and end + unit <= len(value):
-                end += unit
-            if end > i + 2 * unit - (unit > 1):
-                offer(end, base + sum(map(_character_cost, value[i : i + unit])) + log10((end - i) // unit))
-        end = i + 1
-        while end < len(value) and _beside(lower[end - 1], lower[end]):
-            end += 1
-            if end - i >= 3:
-                offer(end, base + log10(len(_PLACES)) + 0.5 * log10(end - i) + 0.6)
+        for unit, same in enumerate(repeats, 1):
+            times = 1 + (same[i] // unit if i < len(same) else 0)
+            if times > 2 or times == 2 and unit > 1:
+                offer(i + times * unit, base + sum(map(_character_cost, value[i : i + unit])) + log10(times))
+        longest = i + 1 + (walks[i] if i < len(walks) else 0)
+        # A long walk ends where it must, or within the length of a word.
+        for end in {*range(i + 3, min(longest, i + LONGEST) + 1), *([longest] if longest >= i + 3 else [])}:
+            offer(end, base + log10(len(_PLACES)) + 0.5 * log10(end - i) + 0.6)
     return cost[-1]
 
 
+def _lengths(holds: list[bool]) -> list[int]:
+    """How many values from each place on are true without a break."""
+    out = [0] * len(holds)
+    run = 0
+    for i in range(len(holds) - 1, -1, -1):
+        run = run + 1 if holds[i] else 0
+        out[i] = run
+    return out
+
+
 def _beside(a: str, b: str) -> bool:
     """Whether two keys touch, or two characters follow each other."""
     if abs(ord(a) - ord(b)) == 1:
@@ -103,8 +117,17 @@ def word_ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     """
     prose = F.regexp_replace(F.col(text_col), f"(?i){_CONTEXT.pattern}", " ")
     words = docs.select(F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, LONGEST))
-    ranked = words.groupBy("word").count().where(F.col("count") >= LEAST_USES).orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    return {w: k for k, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(row.word for row in ranked.collect())]), 2)}
+    counted = checkpoint(words.groupBy("word").count().where(F.col("count") >= LEAST_USES))
+    # The vocabulary ends between two of these classes of use, so no task sends words beyond it.
+    size = F.floor(F.log2("count") * 16)
+    least, total = None, 0
+    for row in counted.groupBy(size.alias("size")).agg(F.count("*").alias("words"), F.min("count").alias("least")).orderBy(F.desc("size")).collect():
+        total += row.words
+        if total > VOCABULARY:
+            break
+        least = row.least
+    used = counted.where(F.col("count") >= least).orderBy(F.desc("count"), "word").collect() if least else []
+    return {w: k for k, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(row.word for row in used)]), 2)}
 
 
 def find_secrets(text: str, ranks: dict[str, int] = COMMON_RANKS) -> list[tuple[int, int, int]]:
@@ -112,7 +135,7 @@ def find_secrets(text: str, ranks: dict[str, int] = COMMON_RANKS) -> list[tuple[
     spans = {(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6}
     spans |= {(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20}
     spans |= {(m.start(), 2, m.end()) for m in _HEX.finditer(text)}
-    spans |= {(m.start(1), 3, m.end(1)) for m in _CONTEXT.finditer(text) if len(m[1]) >= 6 and guess_cost(m[1], ranks) >= HARD}
+    spans |= {(m.start(1), 3, m.end(1)) for m in _CONTEXT.finditer(text) if len(m[1]) >= 6 and guess_cost(m[1], ranks, HARD) >= HARD}
     return sorted(spans)
 
 
