@@ -4,24 +4,21 @@ The feed delivers invoice lines keyed by ``event_id``; an event can arrive
 again unchanged (a redelivery) or with corrected values, and the delivery
 with the latest ``received_at`` is the event's current state.
 
-A Structured Streaming query reads the feed and, in ``foreachBatch``:
-
-1. keeps the latest delivery of each event within the micro-batch, parses
-   it with the cleaning rules (a delivery that cleaning drops is kept as a
-   removal marker), and writes it to ``changes/batch_id=<id>``;
-2. writes how the batch changes the invoice rollup — lines and revenue per
-   (customer, invoice, time, month, country, cancellation flag) — as signed
-   deltas: each event's new version counts in, its previous version counts
-   out, to ``rollup/batch_id=<id>``.
-
-Each write replaces the folder of its own batch id, so a batch that runs
-again after a failure rewrites the same rows; the streaming checkpoint
-records which batches are done.  The current lines resolve the latest
-delivery per event; the customer profile, RFM metrics, country summary,
-monthly revenue and cohort counts are aggregations of the summed rollup.
-Per batch, work follows the batch size, whatever share of all lines a
-customer or country holds.  No line is dropped for arriving late: its delta
-lands in the month it belongs to.
+A Structured Streaming query reads the feed and, in ``foreachBatch``, updates
+stored tables (see ``keyed_table``):
+
+* ``lines``: the current version of every event, in parts by a hash of the
+  event; a delivery that cleaning drops stays as a removal marker;
+* ``customers`` and ``months``: the invoice rollup, which is lines and revenue
+  per (customer, invoice, time, month, country, cancellation flag), in parts by
+  customer and by month.  Each event's new version counts in and its previous
+  one out, so a correction or a late line lands where it belongs;
+* ``profiles`` and ``monthly_revenue``: the analyses of the parts that changed.
+
+A batch reads and writes only the parts that its events, customers and months
+fall in, whatever has been delivered before.  It can run again after a failure
+with the same result, and the streaming checkpoint records which batches are
+done.
 """
 
 from __future__ import annotations
@@ -39,8 +36,11 @@ from basketlens.plans.ingest import follow_path
 from basketlens.schema import FEED_SCHEMA, MONTH_COLUMNS, RAW_COLUMNS
 from basketlens.session import checkpoint
 from basketlens.sources.tables import read_feed
+from basketlens.streaming.keyed_table import KeyedTable
 
-CHANGES = "changes"
+#: Parts of the tables that are kept by event and by customer.  More of them mean
+#: smaller ones to rewrite; some thousands suit a feed of billions of lines.
+PARTS = 32
 
 
 def _latest(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -57,15 +57,6 @@ def delivery_changes(batch: DataFrame) -> DataFrame:
     return parsed.withColumn("kept", F.col("drop_reason").isNull()).drop("drop_reason")
 
 
-def current_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current cleaned lines: the latest delivery of every event that cleaning keeps."""
-    changes = spark.read.parquet(f"{base_dir}/{CHANGES}")
-    latest = _latest(changes, ["event_id"], ["received_at", "batch_id"])
-    lines = add_invoice_month(latest.where(F.col("kept")).drop("kept", "batch_id"))
-    return lines.select(*MONTH_COLUMNS, "event_id", "received_at")
-
-
-ROLLUP = "rollup"
 ROLLUP_KEY = ("customer_id", "invoice_no", "invoice_ts", "invoice_month", "country", "is_cancelled")
 
 
@@ -79,43 +70,58 @@ def _contributions(versions: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def rollup_deltas(changes: DataFrame, batch_id: int) -> DataFrame:
-    """How one batch changes the invoice rollup: new versions in, previous versions out.
+def _summed(rollup: DataFrame) -> DataFrame:
+    return rollup.groupBy(*ROLLUP_KEY).agg(F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY_TYPE).alias("revenue"))
+
+
+class FeedState:
+    """The tables that follow a feed, in one folder."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, parts: int = PARTS):
+        base = base_dir.rstrip("/")
+        versions = delivery_changes(spark.createDataFrame([], FEED_SCHEMA))
+        rollup = _contributions(versions, 1)
+        by_hash = lambda column: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+        by_month = F.coalesce(F.year("invoice_month") * 12 + F.month("invoice_month"), F.lit(0)).cast("int")
+        self.lines = KeyedTable(f"{base}/lines", versions, by_hash("event_id"))
+        self.customers = KeyedTable(f"{base}/customers", rollup, by_hash("customer_id"))
+        self.months = KeyedTable(f"{base}/months", rollup, by_month)
+        self.profiles = KeyedTable(f"{base}/profiles", profile_from_rollup(rollup).limit(0), by_hash("customer_id"))
+        self.monthly_revenue = KeyedTable(f"{base}/monthly_revenue", monthly_revenue_from_rollup(rollup).limit(0), by_month)
+
+    def apply(self, batch: DataFrame, batch_id: int, rollup: bool = True) -> None:
+        """Merge one batch of deliveries into every table."""
+        new = checkpoint(delivery_changes(batch))
+        parts = self.lines.parts_of(new)
+        before = self.lines.after(batch_id - 1, parts)
+        merged = self.lines.replace(batch_id, _latest(before.unionByName(new), ["event_id"], ["received_at"]), parts)
+        if rollup:
+            events = new.select("event_id")
+            changed = [_contributions(versions.join(events, "event_id", "left_semi"), sign) for versions, sign in ((merged, 1), (before, -1))]
+            deltas = checkpoint(_summed(changed[0].unionByName(changed[1])).where((F.col("lines") != 0) | (F.col("revenue") != 0)))
+            for table, analysis, result in (
+                (self.customers, profile_from_rollup, self.profiles),
+                (self.months, monthly_revenue_from_rollup, self.monthly_revenue),
+            ):
+                parts = table.parts_of(deltas)
+                now = _summed(table.after(batch_id - 1, parts).unionByName(deltas)).where(F.col("lines") > 0)
+                result.replace(batch_id, analysis(table.replace(batch_id, now, parts)), parts)
 
-    The previous state of the batch's events is the latest stored version
-    from earlier batches (found with a semi-join on the batch's event ids);
-    the new state is the later of that and the batch's own version.  Only
-    the batch's events are touched, so the work follows the batch size even
-    when one customer or country holds a large share of all lines.
-    """
-    batch = changes.where(F.col("batch_id") == batch_id)
-    earlier = changes.where(F.col("batch_id") < batch_id).join(batch.select("event_id"), "event_id", "left_semi")
-    old = _latest(earlier, ["event_id"], ["received_at", "batch_id"])
-    new = _latest(old.unionByName(batch), ["event_id"], ["received_at", "batch_id"])
-    deltas = _contributions(new, 1).unionByName(_contributions(old, -1))
-    summed = deltas.groupBy(*ROLLUP_KEY).agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY_TYPE).alias("revenue")
-    )
-    return summed.where((F.col("lines") != 0) | (F.col("revenue") != 0))
+
+def current_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current cleaned lines: the latest delivery of every event that cleaning keeps."""
+    kept = FeedState(spark, base_dir).lines.current().where(F.col("kept"))
+    return add_invoice_month(kept).select(*MONTH_COLUMNS, "event_id", "received_at")
 
 
 def invoice_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current lines and revenue per rollup key: the sum of all batches' deltas."""
-    deltas = spark.read.parquet(f"{base_dir}/{ROLLUP}")
-    return (
-        deltas.groupBy(*ROLLUP_KEY)
-        .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY_TYPE).alias("revenue"))
-        .where(F.col("lines") > 0)
-    )
+    """Current lines and revenue per rollup key."""
+    return FeedState(spark, base_dir).customers.current()
 
 
 def process_batch(batch: DataFrame, batch_id: int, base_dir: str, rollup: bool = True) -> None:
-    """Apply one micro-batch: store its changes, then its rollup deltas."""
-    spark = batch.sparkSession
-    delivery_changes(batch).write.mode("overwrite").parquet(f"{base_dir}/{CHANGES}/batch_id={batch_id}")
-    if rollup:
-        changes = spark.read.parquet(f"{base_dir}/{CHANGES}")
-        rollup_deltas(changes, batch_id).write.mode("overwrite").parquet(f"{base_dir}/{ROLLUP}/batch_id={batch_id}")
+    """Apply one micro-batch to the tables in ``base_dir``."""
+    FeedState(batch.sparkSession, base_dir).apply(batch, batch_id, rollup)
 
 
 def follow_feed(
@@ -330,12 +336,11 @@ def feed_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_from_rollup(invoice_rollup(spark, _run(spark, data_dir)))
+    return FeedState(spark, _run(spark, data_dir)).profiles.current()
 
 
 def streaming_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = checkpoint(profile_from_rollup(invoice_rollup(spark, _run(spark, data_dir))))
-    return rfm.metrics_from_profile(prof)
+    return rfm.metrics_from_profile(FeedState(spark, _run(spark, data_dir)).profiles.current())
 
 
 def streaming_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +348,7 @@ def streaming_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_revenue_from_rollup(invoice_rollup(spark, _run(spark, data_dir)))
+    return FeedState(spark, _run(spark, data_dir)).monthly_revenue.current()
 
 
 def streaming_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import glob
 import io
 import os
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.text import MISSING_TOKENS
 from basketlens.operators import cohorts, geography, profile, rfm
 from basketlens.plans import batch, ingest
-from basketlens.schema import RAW_COLUMNS, RAW_TEXT_SCHEMA, MissingColumnError
+from basketlens.schema import FEED_SCHEMA, RAW_COLUMNS, RAW_TEXT_SCHEMA, MissingColumnError
 from basketlens.sources.csv_files import read_csv_lines
 from basketlens.sources.csv_text import read_transactions
 from basketlens.streaming import feed
@@ -161,6 +163,9 @@ def test_feed_restart_equals_batch(spark, data_root, scratch):
     last = spark.read.parquet(f"{staged}/{parts[-1]}")
     feed.process_batch(last, 3, base)
     con = duck_tables(folder)
+    state = feed.FeedState(spark, base)
+    assert_matches(state.profiles.current(), con, feed.INCREMENTAL_CUSTOMER_PROFILE_SQL)
+    assert_matches(state.monthly_revenue.current(), con, feed.STREAMING_MONTHLY_REVENUE_SQL)
     rollup = feed.invoice_rollup(spark, base)
     assert_matches(feed.current_lines(spark, base), con, feed.FEED_UPSERT_LINES_SQL)
     assert_matches(feed.profile_from_rollup(rollup), con, feed.INCREMENTAL_CUSTOMER_PROFILE_SQL)
@@ -170,6 +175,31 @@ def test_feed_restart_equals_batch(spark, data_root, scratch):
     assert_matches(feed.cohort_counts_from_rollup(rollup), con, feed.STREAMING_COHORT_COUNTS_SQL)
 
 
+def test_a_batch_rewrites_only_what_it_touches(spark, scratch):
+    at = lambda day: datetime(2022, 1, day)
+    line = lambda event, day, quantity, date, customer: (event, day, at(day), event, "10", None, quantity, date, "2", customer, None)
+    batches = [
+        [line(f"e{n}", 1, "1", "1/5/2022 9:00", str(n)) for n in range(200)],
+        [line("e7", 2, "3", "1/5/2022 9:00", "7"), line("e7", 1, "9", "1/5/2022 9:00", "7")],
+        [line("e7", 3, "3", "2/5/2022 9:00", "no customer"), line("new", 3, "1", "2/5/2022 9:00", "7")],
+        [],
+    ]
+    state = feed.FeedState(spark, scratch)
+    revenue = []
+    for n, rows in enumerate(batches):
+        deliveries = spark.createDataFrame(rows, FEED_SCHEMA)
+        if n == 2:
+            # A run that stopped between two tables: the lines are merged, the rest is not.
+            feed.process_batch(deliveries, n, scratch, rollup=False)
+        feed.process_batch(deliveries, n, scratch)
+        revenue.append({str(r.invoice_month)[:7]: (r.lines, int(r.net_revenue)) for r in state.monthly_revenue.current().collect()})
+    assert revenue == [{"2022-01": (200, 400)}, {"2022-01": (200, 404)}, {"2022-01": (199, 398), "2022-02": (1, 2)}, {"2022-01": (199, 398), "2022-02": (1, 2)}]
+    assert {r.customer_id: (int(r.net_revenue), r.line_count) for r in state.profiles.current().where("customer_id = '7'").collect()} == {"7": (2, 1)}
+    written = [len(glob.glob(f"{scratch}/lines/rows/batch={n}/part=*")) for n in range(4)]
+    assert written == [feed.PARTS, 1, 2, 0] or written == [feed.PARTS, 1, 1, 0]
+    assert len(glob.glob(f"{scratch}/profiles/rows/batch=1/part=*")) == 1
+
+
 def test_feed_reports(spark, tables):
     raw = spark.read.parquet(os.path.join(tables, "invoice_feed.parquet"))
     con = duck_tables(tables)
