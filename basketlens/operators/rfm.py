@@ -61,8 +61,10 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     R and M use value quintiles (equal values share a score); F uses the
     position in (frequency, customer_id) order, so equal frequencies can
     differ.  A customer without a dated line has no R score and no code.
+
+    ``metrics`` are read several times; those of ``rfm_metrics`` and
+    ``metrics_from_profile`` are a cheap selection from a written profile.
     """
-    metrics = checkpoint(metrics)
     cuts = measure_cuts(metrics)
     r_cuts, m_cuts = cuts.get("recency", ([], 0))[0], cuts.get("monetary", ([], 0))[0]
     ranked = rank_rows(metrics, "frequency", "customer_id", materialize=False)

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from basketlens.schema import FEED_SCHEMA, RAW_COLUMNS, require_columns
 
 
+#: Session setting for the ``tasks`` of readers that are not given any.
+READ_TASKS_KEY = "spark.basketlens.readTasks"
+
+
 def _spread(df: DataFrame, tasks: int | None) -> DataFrame:
-    """Hash ``df`` on the invoice number into ``tasks`` partitions, if given.
+    """Hash ``df`` on the invoice number into ``tasks`` partitions, if given here or by the session.
 
     A table stored as one large row group is read by a single task; spreading
     its lines lets the parsing that follows use every core, for one shuffle.
     """
+    tasks = tasks or int(df.sparkSession.conf.get(READ_TASKS_KEY, "0"))
     return df.repartition(tasks, "InvoiceNo") if tasks else df
 
 
