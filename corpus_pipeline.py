@@ -15,10 +15,11 @@ from basketlens.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in some language; those without any letter go."""
-    labelled = language_id.identify(docs.select("doc_id", "text"), language_id.fit(docs))
-    rejected = checkpoint(labelled.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.xxhash64("doc_id", "text").alias("__row")).distinct())
-    return docs.join(rejected, F.xxhash64("doc_id", "text") == F.col("__row"), "left_anti")
+    """Documents with text in some language, named in ``lang`` where it was missing; those without any letter go."""
+    own = {c: f"__own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    labelled = language_id.identify(docs.withColumnsRenamed(own), language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    named = labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score")
+    return named.withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
