@@ -75,9 +75,17 @@ def run_customer_analytics(raw: DataFrame, output_dir: str, **cleaning_options)
     ``service_pattern``, or ``fractional`` quantities.  Each table replaces the one of a previous run.  Returns one row per
     written table: ``result_name`` and its ``row_count``.
     """
-    spark = raw.sparkSession
+    return write_analyses(cleaning.clean_transactions(raw, **cleaning_options), output_dir)
+
+
+def write_analyses(clean: DataFrame, output_dir: str) -> DataFrame:
+    """Write cleaned lines and every analysis of them under ``output_dir``; returns each table's ``row_count``.
+
+    Columns beyond those of cleaned lines are kept in the table ``cleaned_lines``.
+    """
+    spark = clean.sparkSession
     out = output_dir.rstrip("/")
-    clean = _write(cleaning.clean_transactions(raw, **cleaning_options), f"{out}/cleaned_lines")
+    clean = _write(clean, f"{out}/cleaned_lines")
     tx = cleaning.add_invoice_month(clean)
     prof = _write(profile.customer_profile(clean), f"{out}/customer_profile")
 

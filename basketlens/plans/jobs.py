@@ -21,6 +21,7 @@ from basketlens.operators import (
     loyalty,
     models,
     pareto,
+    products,
     profile,
     quality,
     returns,
@@ -256,3 +257,11 @@ def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.revenue_bridge(checkpoint(customer_monthly_revenue(spark, data_dir)))
+
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_catalog(cleaned_lines(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_demand_forecast(cleaned_lines(spark, data_dir))
