@@ -13,13 +13,15 @@ Neighbours whose signatures look similar are candidates.  Links are confirmed
 on the full shingle sets.  A first search confirms one likely link per class,
 which joins most documents into groups.  A second one, through other orders,
 confirms the most similar pair of any two groups, so that the parts of a large
-group merge through a few pairs.  A third one finds all pairs that still lie
-across groups.
+group merge through a few pairs.  Further ones, each through new orders, find
+all pairs that still lie across groups, until one links nothing more: in a
+crowd of similar texts a single search may miss a link behind closer rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +34,7 @@ from basketlens.llm.components import connected_components
 from basketlens.session import checkpoint
 from basketlens.sources.tables import table_path
 
-#: MinHash values of a signature, sorted orders of the first search and of the others, values
-#: in each order, and how many preceding rows each row is compared with.
+#: MinHash values of a signature, sorted orders of each search, values in each order, and how many preceding rows each row is compared with.
 VALUES, TREES, DEPTH, NEIGHBOURS = 256, 16, 16, 32
 #: Estimates have a standard error of 0.03.  The best candidate between two
 #: groups may look less similar than a link must be by MARGIN, others by CLOSE;
@@ -45,7 +46,12 @@ BROADCAST_IDS = 4_000_000
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**32, VALUES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, VALUES, dtype=np.uint32)
-_ORDERS = np.stack([_rng.permutation(VALUES)[:DEPTH] for _ in range(2 * TREES)])
+
+
+def _orders(search: int) -> np.ndarray:
+    """The sorted orders of one search: which values of a signature they compare, and in which sequence."""
+    rng = np.random.default_rng([7, search])
+    return np.stack([rng.permutation(VALUES)[:DEPTH] for _ in range(TREES)])
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -179,7 +185,7 @@ def _first_links(classes: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in (one, other, apart)], ["a", "b", "apart"])
 
     sure = F.col("apart") <= (1 - similarity - SURE) * 0.75 * VALUES
-    near = _sorted_orders(classes.withColumn("root", F.col("id")), _ORDERS[:TREES]).mapInArrow(choose, "a long, b long, apart long")
+    near = _sorted_orders(classes.withColumn("root", F.col("id")), _orders(0)).mapInArrow(choose, "a long, b long, apart long")
     return near.groupBy("a").agg(F.coalesce(F.min(F.when(sure, F.col("b"))), F.min(F.struct("apart", "b"))["b"]).alias("b"))
 
 
@@ -189,7 +195,7 @@ def _with_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.drop("root").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def _across(classes: DataFrame, similarity: float, best: bool) -> DataFrame:
+def _across(classes: DataFrame, similarity: float, search: int, best: bool = False) -> DataFrame:
     """Pairs that look similar but whose groups (``low``, ``high``) are not linked yet.
 
     With ``best``, only the most similar pair of any two groups that meet in a
@@ -207,7 +213,7 @@ def _across(classes: DataFrame, similarity: float, best: bool) -> DataFrame:
             rows = (np.minimum(a, b), np.maximum(a, b), low, high, apart)
             yield pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in rows], ["a", "b", "low", "high", "apart"])
 
-    return _sorted_orders(classes, _ORDERS[TREES:]).mapInArrow(choose, "a long, b long, low long, high long, apart long")
+    return _sorted_orders(classes, _orders(search)).mapInArrow(choose, "a long, b long, low long, high long, apart long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -256,12 +262,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     picks = checkpoint(_first_links(classes, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = linked(picks).where("alike").select("a", "b")
 
-    nearest = _across(_with_groups(classes, links), similarity, best=True).groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best"))
+    nearest = _across(_with_groups(classes, links), similarity, 1, best=True).groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best"))
     tried = linked(checkpoint(nearest.select("best.a", "best.b")))
     links = links.unionByName(tried.where("alike").select("a", "b"))
 
-    others = _across(_with_groups(classes, links), similarity, best=False).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.unionByName(linked(checkpoint(others)).where("alike").select("a", "b"))
+    for search in itertools.count(2):
+        others = _across(_with_groups(classes, links), similarity, search).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+        found = linked(checkpoint(others))
+        tried = tried.unionByName(found)
+        new = found.where("alike").select("a", "b")
+        if new.isEmpty():
+            break
+        links = links.unionByName(new)
     roots = connected_components(links)
 
     members = classes.select("key", F.col("id").alias("node")).join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("component_id"))

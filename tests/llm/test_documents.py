@@ -88,6 +88,21 @@ def test_near_duplicates(spark):
         assert got == expected_groups(texts, size)
 
 
+def test_links_in_a_crowd(spark):
+    """Pairs just above the threshold, among texts that all share most of their words."""
+    rng = random.Random(6)
+    shared, texts = [f"s{k}" for k in range(387)], []
+    for pair in range(1500):
+        own = [f"p{pair}x{k}" for k in range(33)]
+        texts += [" ".join(shared + own + [f"t{pair}{side}{k}" for k in range(50)]) for side in "ab"]
+    rng.shuffle(texts)
+    partner = {}
+    for k, text in enumerate(texts):
+        partner.setdefault(text.split()[387], []).append(k)
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table(spark, texts), shingle_words=2).collect()}
+    assert got == {k: pair[0] for pair in partner.values() for k in pair}
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect())
