@@ -91,14 +91,14 @@ def test_near_duplicates(spark):
 def test_links_in_a_crowd(spark):
     """Pairs just above the threshold, among texts that all share most of their words."""
     rng = random.Random(6)
-    shared, texts = [f"s{k}" for k in range(387)], []
+    shared, texts = [f"s{k}" for k in range(350)], []
     for pair in range(1500):
-        own = [f"p{pair}x{k}" for k in range(33)]
+        own = [f"p{pair}x{k}" for k in range(70)]
         texts += [" ".join(shared + own + [f"t{pair}{side}{k}" for k in range(50)]) for side in "ab"]
     rng.shuffle(texts)
     partner = {}
     for k, text in enumerate(texts):
-        partner.setdefault(text.split()[387], []).append(k)
+        partner.setdefault(text.split()[350], []).append(k)
     got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table(spark, texts), shingle_words=2).collect()}
     assert got == {k: pair[0] for pair in partner.values() for k in pair}
 
