@@ -13,9 +13,10 @@ Neighbours whose signatures look similar are candidates.  Links are confirmed
 on the full shingle sets.  A first search confirms one likely link per class,
 which joins most documents into groups.  A second one, through other orders,
 confirms the most similar pair of any two groups, so that the parts of a large
-group merge through a few pairs.  Further ones, each through new orders, find
-all pairs that still lie across groups, until one links nothing more: in a
-crowd of similar texts a single search may miss a link behind closer rows.
+group merge through a few pairs.  A third one finds all pairs that still lie
+across groups.  Most rows have then been compared with every row of their
+region.  Those in crowded regions, where closer rows may hide a link, are
+searched again through new orders until that links nothing more.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ from basketlens.sources.tables import table_path
 
 #: MinHash values of a signature, sorted orders of each search, values in each order, and how many preceding rows each row is compared with.
 VALUES, TREES, DEPTH, NEIGHBOURS = 256, 16, 16, 32
+#: A region holds the rows that share the first five values of an order: the
+#: place's first six bytes, the order's own number included.  Two linked
+#: documents meet in a region of at least one of 16 orders in 99.8% of cases.
+_REGION = np.uint64(2**48 - 1)
 #: Estimates have a standard error of 0.03.  The best candidate between two
 #: groups may look less similar than a link must be by MARGIN, others by CLOSE;
 #: links that look more similar by SURE are tried first.
@@ -135,19 +140,23 @@ def _similarity(apart: np.ndarray) -> np.ndarray:
     return 1 - apart / VALUES / 0.75
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[np.ndarray]:
-    """Rows that look similar among those next to each other: two ids, their two roots, and how far apart."""
+def _neighbours(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that look similar among those next to each other: two ids, their two roots, and how far apart.
+
+    With them come the ids of rows that were not compared with all of their region.
+    """
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        start = _matrix(batch.column(0), DEPTH + 1)[:, :2].copy().view(np.uint16)[:, 0]
-        rows = [start, *(np.asarray(c) for c in batch.columns[1:4]), _matrix(batch.column(4), VALUES // 4).view(np.uint64)]
+        region = _matrix(batch.column(0), DEPTH + 1)[:, :8].copy().view(np.uint64)[:, 0] & _REGION
+        rows = [region, *(np.asarray(c) for c in batch.columns[1:4]), _matrix(batch.column(4), VALUES // 4).view(np.uint64)]
         known = 0
         if last:
             known = len(last[0])
             rows = [np.concatenate(x) for x in zip(last, rows)]
-        start, ids, roots, sizes, bits = rows
+        region, ids, roots, sizes, bits = rows
+        start = region & np.uint64(0xFFFF)
         found = [np.zeros((5, 0), np.int64)]
         for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
             right = np.arange(max(known, step), len(ids))
@@ -160,8 +169,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
             close = _similarity(apart) >= similarity - MARGIN
             right, left = right[close], left[close]
             found.append(np.stack([ids[left], ids[right], roots[left], roots[right], apart[close]]))
+        right = np.arange(max(known, NEIGHBOURS), len(ids))
+        right = right[region[right] == region[right - NEIGHBOURS]]
         last = [x[-NEIGHBOURS:] for x in rows]
-        yield np.concatenate(found, axis=1)
+        yield np.concatenate(found, axis=1), np.unique(ids[np.concatenate([right, right - NEIGHBOURS])])
 
 
 def _first_of(keys: np.ndarray, *order: np.ndarray) -> np.ndarray:
@@ -178,7 +189,7 @@ def _first_links(classes: DataFrame, similarity: float) -> DataFrame:
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b, _, _, apart in _neighbours(batches, similarity):
+        for (a, b, _, _, apart), _ in _neighbours(batches, similarity):
             one, other, apart = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([apart, apart])
             sure = np.flatnonzero(_similarity(apart) >= similarity + SURE)
             chosen = np.unique(np.concatenate([_first_of(one, apart, other), sure[_first_of(one[sure], other[sure])]]))
@@ -189,31 +200,40 @@ def _first_links(classes: DataFrame, similarity: float) -> DataFrame:
     return near.groupBy("a").agg(F.coalesce(F.min(F.when(sure, F.col("b"))), F.min(F.struct("apart", "b"))["b"]).alias("b"))
 
 
-def _with_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` with the smallest class that ``links`` join each one to, as ``root``."""
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    return classes.drop("root").join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+def _with_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``classes`` with the smallest class of each one's group (``node``, ``root``) as ``root``."""
+    return classes.drop("root").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def _across(classes: DataFrame, similarity: float, search: int, best: bool = False) -> DataFrame:
-    """Pairs that look similar but whose groups (``low``, ``high``) are not linked yet.
-
-    With ``best``, only the most similar pair of any two groups that meet in a
-    batch; without, all pairs that may well be linked.
-    """
+def _nearest_across(classes: DataFrame, similarity: float) -> DataFrame:
+    """The pair (``a``, ``b``) that looks most similar of any two groups that meet."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b, root_a, root_b, apart in _neighbours(batches, similarity):
+        for (a, b, root_a, root_b, apart), _ in _neighbours(batches, similarity):
             low, high = np.minimum(root_a, root_b), np.maximum(root_a, root_b)
-            if best:
-                _, group = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
-                chosen = _first_of(group, apart)
-            else:
-                chosen = np.flatnonzero(_similarity(apart) >= similarity - CLOSE)
+            _, group = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
+            chosen = _first_of(group, apart)
             rows = (np.minimum(a, b), np.maximum(a, b), low, high, apart)
             yield pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in rows], ["a", "b", "low", "high", "apart"])
 
-    return _sorted_orders(classes, _orders(search)).mapInArrow(choose, "a long, b long, low long, high long, apart long")
+    found = _sorted_orders(classes, _orders(1)).mapInArrow(choose, "a long, b long, low long, high long, apart long")
+    return found.groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best")).select("best.a", "best.b")
+
+
+def _all_across(classes: DataFrame, similarity: float, search: int) -> DataFrame:
+    """All pairs (``a``, ``b``) across groups that may well be linked.
+
+    A row without ``b`` names a class that this search didn't compare with all of its region.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (a, b, _, _, apart), crowded in _neighbours(batches, similarity):
+            chosen = np.flatnonzero(_similarity(apart) >= similarity - CLOSE)
+            a, b = a[chosen], b[chosen]
+            second = pa.concat_arrays([pa.array(np.maximum(a, b)), pa.nulls(len(crowded), pa.int64())])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.minimum(a, b), crowded])), second], ["a", "b"])
+
+    return _sorted_orders(classes, _orders(search)).mapInArrow(choose, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -262,21 +282,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     picks = checkpoint(_first_links(classes, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = linked(picks).where("alike").select("a", "b")
 
-    nearest = _across(_with_groups(classes, links), similarity, 1, best=True).groupBy("low", "high").agg(F.min(F.struct("apart", "a", "b")).alias("best"))
-    tried = linked(checkpoint(nearest.select("best.a", "best.b")))
-    links = links.unionByName(tried.where("alike").select("a", "b"))
-
+    groups = connected_components(links)
+    tried = linked(checkpoint(_nearest_across(_with_groups(classes, groups), similarity)))
+    new, searched = tried.where("alike").select("a", "b"), classes
     for search in itertools.count(2):
-        others = _across(_with_groups(classes, links), similarity, search).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-        found = linked(checkpoint(others))
-        tried = tried.unionByName(found)
+        # Groups found so far are links to their smallest class.
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(new))
+        others = checkpoint(_all_across(_with_groups(searched, groups), similarity, search))
+        found = linked(checkpoint(others.where("b is not null").join(tried, ["a", "b"], "left_anti")))
         new = found.where("alike").select("a", "b")
         if new.isEmpty():
             break
-        links = links.unionByName(new)
-    roots = connected_components(links)
+        tried = tried.unionByName(found)
+        searched = searched.join(others.where("b is null").select(F.col("a").alias("id")), "id", "left_semi")
 
-    members = classes.select("key", F.col("id").alias("node")).join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("component_id"))
+    members = classes.select("key", F.col("id").alias("node")).join(groups, "node", "left").select("key", F.coalesce("root", "node").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return (
         sketches.select("id", "n", "key")
