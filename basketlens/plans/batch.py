@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import chart_data, cleaning, cohorts, geography, pareto, profile, rfm, value
 from basketlens.schema import RAW_COLUMNS
-from basketlens.session import checkpoint_dir, recommended_settings
+from basketlens.session import checkpoint_dir, recommended_settings, temporary_tables
 from basketlens.sources.csv_files import read_csv_lines
 from basketlens.sources.csv_text import parsed_files, read_transactions, split_fields
 from basketlens.sources.tables import read_raw_lines, table_path
@@ -203,13 +203,14 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config(key, setting)
     spark = builder.getOrCreate()
     options = {"service_pattern": args.service_pattern, "fractional": args.fractional}
-    if args.input:
-        summary = run_from_lines(spark, args.input, args.output, **options)
-    elif args.csv:
-        summary = run_from_csv(spark, args.csv, args.output, multi_line=args.multi_line, **options)
-    else:
-        summary = run_from_exports(spark, args.exports, args.output, **options)
-    summary.show(truncate=False)
+    with temporary_tables(spark):
+        if args.input:
+            summary = run_from_lines(spark, args.input, args.output, **options)
+        elif args.csv:
+            summary = run_from_csv(spark, args.csv, args.output, multi_line=args.multi_line, **options)
+        else:
+            summary = run_from_exports(spark, args.exports, args.output, **options)
+        summary.show(truncate=False)
 
 
 if __name__ == "__main__":

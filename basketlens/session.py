@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Tables written inside the innermost ``temporary_tables`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -43,10 +49,34 @@ def checkpoint(df: DataFrame) -> DataFrame:
     and the reader keeps column pruning and size statistics.  (An RDD
     checkpoint of an uncached plan would compute the input twice.)
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    return df.sparkSession.read.parquet(write_table(df))
+
+
+def write_table(df: DataFrame) -> str:
+    """Write ``df`` as a new Parquet table in the shared checkpoint folder; returns its path."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block wrote when it ends.
+
+    Results read these tables, so save or collect them inside the block.
+    Tables that other threads write meanwhile stay.
+    """
+    written: list[str] = []
+    before = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(before)
+        for name in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def recommended_settings() -> dict[str, str]:
