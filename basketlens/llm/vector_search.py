@@ -10,7 +10,8 @@ Three phases find the best k without scoring lists in full:
 3. slices that an entry has not been seen in are looked up, which gives exact
    scores for the final order.
 
-Queries are taken in blocks of bounded size, each a pass over all vectors.
+Queries are taken in blocks of bounded size, each a pass over all vectors whose
+results are written before the next one starts.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.session import checkpoint
+from basketlens.session import checkpoint, write_table
 from basketlens.sources.tables import table_path
 
-#: Slices of a vector, and queries sent to all tasks at a time.
-SLICES, QUERY_BLOCK = 2, 4096
+#: Slices of a vector, queries sent to all tasks at a time, and vectors that a
+#: task scores against them at once (a matrix of 32 MB at most).
+SLICES, QUERY_BLOCK, ROW_BLOCK = 2, 4096, 1024
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:
@@ -51,6 +53,14 @@ def inner_products(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return rows @ queries.T
 
 
+def _row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors, ``ROW_BLOCK`` at a time."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, ROW_BLOCK):
+            part = batch.slice(k, ROW_BLOCK)
+            yield np.asarray(part.column(0)), as_matrix(part.column(1))
+
+
 def _slices(width: int) -> list[slice]:
     cuts = np.linspace(0, width, SLICES + 1).astype(int)
     return [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
@@ -69,12 +79,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vectors = checkpoint(vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"))
     blocks = max(1, -(-queries.count() // (QUERY_BLOCK // 2)))
     part = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    found = [_search(vectors, queries.where(part == block).toArrow(), k) for block in range(blocks)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return result.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+    def ranked(block: int) -> DataFrame:
+        found = _search(vectors, queries.where(part == block).toArrow(), k)
+        return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    return vectors.sparkSession.read.parquet(*[write_table(ranked(block)) for block in range(blocks)])
 
 
 def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -87,8 +98,7 @@ def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     def local_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, matrix = shared.value
         best = [(np.zeros((0, len(ids)), np.int64), np.zeros((0, len(ids)), np.int64)) for _ in parts]
-        for batch in batches:
-            own, rows = np.asarray(batch.column(0)), as_matrix(batch.column(1))
+        for own, rows in _row_blocks(batches):
             for s, part in enumerate(parts):
                 scores = inner_products(rows[:, part], matrix[:, part])
                 scores[own[:, None] == ids[None, :]] = np.iinfo(np.int64).min
@@ -105,8 +115,7 @@ def _search(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     def above(cutoffs: np.ndarray):
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, matrix = shared.value
-            for batch in batches:
-                own, rows = np.asarray(batch.column(0)), as_matrix(batch.column(1))
+            for own, rows in _row_blocks(batches):
                 for s, part in enumerate(parts):
                     scores = inner_products(rows[:, part], matrix[:, part])
                     row, query = np.nonzero((scores * len(parts) >= cutoffs[None, :]) & (own[:, None] != ids[None, :]))

@@ -139,8 +139,10 @@ def test_conversations_read_back(spark):
 # Vectors -----------------------------------------------------------------
 
 
-@pytest.mark.parametrize("size", [3, 200])
-def test_top_k(spark, size):
+@pytest.mark.parametrize("size, queries, rows", [(3, 4096, 1024), (200, 4096, 1024), (200, 8, 7)])
+def test_top_k(spark, monkeypatch, size, queries, rows):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", queries)
+    monkeypatch.setattr(vector_search, "ROW_BLOCK", rows)
     rng = random.Random(size)
     vectors = [(k, [rng.randint(-9, 9) for _ in range(6)] if k % 3 else [4, -1, 0, 2, 9, 9]) for k in range(size)]
     frame = spark.createDataFrame(vectors, "id long, numbers array<long>").repartition(4)
