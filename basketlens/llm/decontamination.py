@@ -108,6 +108,14 @@ def _windows(rows: np.ndarray, template: np.ndarray, size: int) -> tuple[np.ndar
     return whole, text_bytes.mix(mixed[whole])
 
 
+def _line_hashes(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each span that is not blank, without white space at its ends."""
+    starts, ends = text_bytes.strip(data, starts, ends)
+    some = ends > starts
+    starts, ends = starts[some], ends[some]
+    return np.searchsorted(offsets, starts, "right") - 1, text_bytes.SpanHashes(data)(starts, ends)
+
+
 class _Items:
     """Windows of benchmark items, looked up by hash."""
 
@@ -115,6 +123,7 @@ class _Items:
         data, offsets = text_bytes.column_bytes(pa.array(texts, pa.string()))
         rows, forms, own = templates(data, offsets)
         self.ids, self.window = ids, window
+        words_of = np.bincount(rows, minlength=len(ids))
         # Each form of an item is looked up like an item of its own.
         self.own = np.tile(own, FORMS)
         self.slots = np.isin(np.concatenate(forms), [NUMBER, NAME, UNIT])
@@ -131,11 +140,25 @@ class _Items:
         self.total = self._totals()
         self.filter = np.zeros(1 << 24, bool)
         self.filter[self.hashes >> np.uint64(40)] = True
+        # Items without a window, by the hash of their text.
+        self.short: dict[int, list] = defaultdict(list)
+        for k, code in zip(*(x.tolist() for x in _line_hashes(data, offsets, offsets[:-1], offsets[1:]))):
+            if words_of[k] < window:
+                self.short[code].append(ids[k])
+        self.short_hashes = np.array(list(self.short), np.uint64)
 
     def _totals(self) -> np.ndarray:
         pairs = np.unique(np.stack([self.rows.astype(np.uint64), self.hashes]), axis=1)[0].astype(np.int64)
         return np.bincount(pairs, minlength=FORMS * len(self.ids))
 
+    def found_short(self, data: np.ndarray, offsets: np.ndarray) -> set[tuple]:
+        """Rows that hold a short item as a line of its own, with the item."""
+        if not self.short:
+            return set()
+        rows, hashes = _line_hashes(data, offsets, *text_bytes.lines(data, offsets)[1:])
+        hit = np.isin(hashes, self.short_hashes)
+        return {(row, item) for row, code in zip(rows[hit].tolist(), hashes[hit].tolist()) for item in self.short[code]}
+
     def found(self, at: np.ndarray, hashes: np.ndarray, own: np.ndarray, share: float, consistent: float) -> list[tuple]:
         """Items that one document's matching windows cover: id, share of windows, and share of consistent slots, in the form that fits best."""
         seen: dict[int, set] = defaultdict(set)
@@ -172,8 +195,10 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``.  An item counts as held if
     ``share`` of its distinct windows occur in the document and the slots'
-    values correspond in ``consistent`` of cases.  Items shorter than a window,
-    null or empty texts match nothing.  The benchmark is sent to all tasks in
+    values correspond in ``consistent`` of cases.  An item shorter than a window
+    is held by documents that have it, word for word, as a line of its own:
+    within a sentence it may be ordinary speech.  Null or blank texts match
+    nothing.  The benchmark is sent to all tasks in
     blocks of ``ITEM_BLOCK`` items, each a pass over the documents.
     """
     spark = docs.sparkSession
@@ -193,6 +218,7 @@ def find_leaks(
             for batch in batches:
                 found = []
                 for first, data, offsets in text_bytes.runs(batch.column(1)):
+                    found += [(first + row, item, 1.0, 1.0) for row, item in known.found_short(data, offsets)]
                     rows, forms, own = templates(data, offsets)
                     hits = []
                     for at, hashes in _all_windows(rows, forms, window):

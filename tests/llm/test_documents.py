@@ -143,6 +143,13 @@ def test_leaks(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_leak_as_whole_lines(spark):
+    texts = ["Name the capital", "x\n  name the CAPITAL \r\ny\nName the capital", "Name the capital of Peru", "Name\nthe capital", "", None]
+    benchmark = spark.createDataFrame([(1, "Name the capital\n"), (2, "Name the capital"), (3, " \n "), (4, None)], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect())
+    assert found == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
 def test_leaks_with_other_names_or_in_capitals(spark):
     item = "Anna has 12 apples. Anna gives 5 to Tom. How many apples does Anna keep?"
     renamed = item.replace("Anna", "Maria").replace("12", "30")
