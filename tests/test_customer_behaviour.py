@@ -62,6 +62,20 @@ def test_small_shop_recommendations(spark, monkeypatch):
     assert {tuple(r) for r in found} == want
 
 
+@pytest.mark.parametrize("popular", [1, 3, 4096])
+def test_pairs_of_popular_and_rare_products(spark, monkeypatch, popular):
+    monkeypatch.setattr(baskets, "POPULAR", popular)
+    monkeypatch.setattr(baskets, "PRODUCTS_A_TASK", 2)
+    monkeypatch.setattr(baskets, "SETS_A_PASS", 2)
+    sold = ["abcd", "abc", "abd", "bcd", "e", "abcde", "ce"]
+    sets = spark.createDataFrame([(str(n) if n else None, list(s)) for n, s in enumerate(sold)], "holder string, items array<string>")
+    found = [(*sorted((r.one, r.other)), r.both) for r in baskets.common_holders(sets, baskets.product_holders(sets)).collect()]
+    assert sorted(found) == [(a, b, n) for a, b in combinations("abcde", 2) if (n := sum(a in s and b in s for s in sold))]
+    frequent, total = baskets.frequent_products(lines(spark, [(str(n), f"{ord(p)}", 1, None, "1") for n, s in enumerate(sold) for p in s]), 0.25)
+    want = {tuple(str(ord(p)) for p in s): n for k in range(1, 6) for s in combinations("cdeab", k) if (n := sum(set(s) <= set(b) for b in sold)) >= 2}
+    assert total == 7 and {tuple(sorted(s)): n for s, n in want.items()} == {tuple(r["items"]): r["count"] for r in frequent.collect()}
+
+
 def test_returns_find_the_latest_purchase_of_enough_units(spark):
     rows = [
         ("1", "10", 5, "1/1/2022 9:00", "7"), ("2", "10", 2, "1/3/2022 9:00", "7"), ("3", "10", 4, "1/3/2022 9:00", "7"), ("4", "10", 4, "1/3/2022 9:00", "7"),
