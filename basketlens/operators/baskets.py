@@ -190,10 +190,41 @@ def product_neighbours(bought: DataFrame, buyers: DataFrame, neighbours: int = 2
     return directed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours).drop("place")
 
 
-#: Products of customers that one task scores; each offers its neighbours.
-BOUGHT_A_TASK = 200_000
-#: The neighbours of up to so many products are broadcast; beyond, Spark joins by shuffling.
-BROADCAST_PRODUCTS = 200_000
+#: Every task holds the neighbours of up to so many products; beyond, customers and neighbours meet in a join.
+CATALOGUE = 50_000
+
+
+def _best_offers(bought: DataFrame, buyers: DataFrame, near: DataFrame, top: int) -> DataFrame:
+    """Recommendations from a catalogue that fits into every task: some customers at a time against all products."""
+    names = pa.array(sorted(r.stock_code for r in buyers.select("stock_code").collect()), pa.string())
+    pairs = near.orderBy("stock_code", F.desc("similarity"), "neighbour").toArrow()
+    one, other = (np.asarray(pc.index_in(pairs[c].combine_chunks(), names)) for c in ("stock_code", "neighbour"))
+    place = np.arange(len(one)) - np.searchsorted(one, one)
+    offers, similarity = (np.zeros((len(names), place.max(initial=0) + 1), t) for t in (np.int64, np.float64))
+    offers[one, place], similarity[one, place] = other, np.asarray(pairs["similarity"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = len(names)
+        step = max(1, 2**19 // max(1, n))
+        for batch in batches:
+            rows, products = _held(batch.column(1), names)
+            for start in range(0, batch.num_rows, step):
+                first, last = np.searchsorted(rows, [start, start + step])
+                row, product = rows[first:last] - start, products[first:last]
+                size = min(step, batch.num_rows - start)
+                scores = np.bincount((row[:, None].astype(np.int64) * n + offers[product]).ravel(), similarity[product].ravel(), size * n).astype(np.int64).reshape(size, n)
+                scores[row, product] = 0
+                # One number for score and name: of equal scores the first name is the largest.
+                keys = scores * n + np.arange(n)[::-1]
+                best = np.sort(np.partition(keys, max(0, n - top), axis=1)[:, max(0, n - top) :], axis=1)[:, ::-1]
+                row, position = np.nonzero(best >= n)
+                found = best[row, position]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + start)), pa.array(position + 1, pa.int32()), names.take(pa.array(n - 1 - found % n)), pa.array(found // n)],
+                    ["customer_id", "position", "stock_code", "score"],
+                )
+
+    return bought.select("holder", "items").mapInArrow(score, "customer_id string, position int, stock_code string, score long")
 
 
 def customer_recommendations(clean: DataFrame, top: int = 10, neighbours: int = 20) -> DataFrame:
@@ -202,24 +233,18 @@ def customer_recommendations(clean: DataFrame, top: int = 10, neighbours: int =
     A product scores the sum of its similarities to the customer's products
     that have it among their closest ``neighbours``.  Ties go to the smaller
     stock code; customers without any such product have no row.
-
-    Customers are dealt out before their products offer others, so that the
-    offers, many times the purchases, are summed up where they arise.
     """
     bought = product_sets(clean, "customer_id")
     buyers = product_holders(bought)
-    near = product_neighbours(bought, buyers, neighbours).groupBy("stock_code").agg(F.collect_list(F.struct(F.col("neighbour").alias("offer"), "similarity")).alias("offers"))
-    # A product also offers itself, without a similarity: its customer has it.
-    itself = F.array(F.struct(F.col("stock_code").alias("offer"), F.lit(None).cast("long").alias("similarity")))
-    offers = checkpoint(buyers.join(near, "stock_code", "left").select("stock_code", F.concat(itself, F.coalesce("offers", F.array())).alias("offers"), "holders"))
-    products, purchases = offers.agg(F.count(F.lit(1)), F.coalesce(F.sum("holders"), F.lit(0))).first()
-    offers = offers.drop("holders")
-
-    dealt = bought.repartition(max(1, math.ceil(purchases / BOUGHT_A_TASK)), "holder").select(F.col("holder").alias("customer_id"), F.explode("items").alias("stock_code"))
-    offered = dealt.join(F.broadcast(offers) if products <= BROADCAST_PRODUCTS else offers, "stock_code").select("customer_id", F.inline("offers"))
-    scored = offered.groupBy("customer_id", F.col("offer").alias("stock_code")).agg(F.sum("similarity").alias("score"), F.count("similarity").alias("n"), F.count(F.lit(1)).alias("all"))
+    near = checkpoint(product_neighbours(bought, buyers, neighbours))
+    if buyers.count() <= CATALOGUE:
+        return _best_offers(bought, buyers, near, top)
+    each = bought.select(F.col("holder").alias("customer_id"), F.explode("items").alias("stock_code"))
+    offered = each.join(near, "stock_code").select("customer_id", F.col("neighbour").alias("stock_code"), "similarity", F.lit(False).alias("has"))
+    owned = each.select("customer_id", "stock_code", F.lit(0).cast("long").alias("similarity"), F.lit(True).alias("has"))
+    scored = offered.unionByName(owned).groupBy("customer_id", "stock_code").agg(F.sum("similarity").alias("score"), F.max("has").alias("has"))
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    ranked = scored.where("n = all").withColumn("position", F.row_number().over(order))
+    ranked = scored.where(~F.col("has")).withColumn("position", F.row_number().over(order))
     return ranked.where(F.col("position") <= top).select("customer_id", "position", "stock_code", "score")
 
 

@@ -62,6 +62,14 @@ def test_small_shop_recommendations(spark, monkeypatch):
     assert {tuple(r) for r in found} == want
 
 
+def test_recommendations_do_not_depend_on_the_catalogue_size(spark, monkeypatch):
+    rng = random.Random(5)
+    sold = lines(spark, [(str(n), str(rng.randint(1, 40)), 1, None, str(n % 30)) for n in range(300)])
+    found = sorted(map(tuple, baskets.customer_recommendations(sold, 4, 3).collect()))
+    monkeypatch.setattr(baskets, "CATALOGUE", 0)
+    assert found == sorted(map(tuple, baskets.customer_recommendations(sold, 4, 3).collect())) and len(found) > 60
+
+
 @pytest.mark.parametrize("popular", [1, 3, 4096])
 def test_pairs_of_popular_and_rare_products(spark, monkeypatch, popular):
     monkeypatch.setattr(baskets, "POPULAR", popular)
