@@ -26,13 +26,19 @@ def return_matches(clean: DataFrame) -> DataFrame:
     once for each bit that is 1, returns once for each that is 0, and both once
     under the whole number.  Work grows with the rows times the digits of a
     quantity, however often one customer buys a product.
+
+    Lines are dealt out by customer and product once.  Most products are never
+    returned by their customer, and their purchases go no further.
     """
     of = ["invoice_no", "customer_id", "stock_code"]
-    groups = clean.where(F.col("invoice_no").isNotNull()).groupBy(*of).agg(
+    dealt = clean.where(F.col("invoice_no").isNotNull()).select(*of, "quantity", "invoice_ts", "is_cancelled").repartition("customer_id", "stock_code")
+    groups = dealt.groupBy(*of).agg(
         F.sum("quantity").alias("units"), F.min("invoice_ts").alias("ts"), F.max("is_cancelled").alias("is_return")
     )
     sold = ~F.col("is_return") & (F.col("units") > 0) & F.col("stock_code").isNotNull() & F.col("ts").isNotNull()
-    moved = checkpoint(groups.where(sold | (F.col("is_return") & (F.col("units") < 0))).withColumn("units", F.abs("units")))
+    moved = groups.where(sold | (F.col("is_return") & (F.col("units") < 0))).withColumn("units", F.abs("units"))
+    returned = F.max("is_return").over(Window.partitionBy("customer_id", "stock_code"))
+    moved = checkpoint(moved.withColumn("returned", returned).where("returned").drop("returned"))
     digits = len(bin(moved.agg(F.max("units")).first()[0] or 0)) - 2
 
     shifted = lambda n: F.call_function("shiftright", F.col("units"), n)

@@ -9,6 +9,7 @@ import pytest
 
 from basketlens.operators import baskets, cleaning, loyalty, returns
 from basketlens.plans import batch, jobs
+from basketlens.session import checkpoint
 from basketlens.streaming import feed
 
 from .helpers import SMALL_SHOP, raw_frame
@@ -95,6 +96,15 @@ def test_returns_find_the_latest_purchase_of_enough_units(spark):
     assert found == {"C1": (4, "4", 1), "C2": (5, "1", 4), "C3": (6, None, None), "C4": (9, "5", 0), "C5": (1, None, None), "C6": (1, None, None)}
 
 
+def test_only_purchases_of_returned_products_are_compared(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(returns, "checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+    rows = [(str(n), str(10 + n % 5), 2, "1/1/2022 9:00", str(n % 3)) for n in range(30)] + [("C1", "11", -1, "1/2/2022 9:00", "1"), ("C2", "99", -1, "1/2/2022 9:00", "1")]
+    found = {r.invoice_no: r.purchase_invoice_no for r in returns.return_matches(lines(spark, rows)).collect()}
+    assert found == {"C1": "16", "C2": None}
+    assert {r.invoice_no for r in kept[0].collect()} == {"1", "16", "C1", "C2"}
+
+
 def test_repeat_purchases_count_recent_customers(spark):
     rows = [
         ("1", "10", 1, "1/1/2022 9:00", "1"), ("2", "10", 1, "1/1/2022 23:00", "1"), ("3", "10", 1, "1/3/2022 9:00", "1"),
