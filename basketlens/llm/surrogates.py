@@ -91,6 +91,10 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _may_hold_data(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, _ANY).fill_null(False)
+
+
 def _entities(text: str) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and gender (1 female, -1 male, 0 not told) of each piece of personal data, in order."""
     found, genders = [], {}
@@ -217,8 +221,9 @@ def _surrogate_table(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col`` and ``n_replaced``, the number of replacements.
 
-    Only documents that hold personal data are shuffled.  Null and empty texts
-    stay as they are.  A column ``n_replaced`` of the input is replaced.
+    Only documents that may hold personal data are shuffled; for that, ``docs``
+    is read once more.  Null and empty texts stay as they are.  A column
+    ``n_replaced`` of the input is replaced.
     """
     docs = docs.drop("n_replaced")
     item = pa.struct([("kind", pa.string()), ("value", pa.string()), ("gender", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
@@ -226,7 +231,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for row in pc.indices_nonzero(pc.match_substring_regex(batch.column(0), _ANY).fill_null(False)).to_pylist():
+            for row in pc.indices_nonzero(_may_hold_data(batch.column(0))).to_pylist():
                 text = batch.column(0)[row].as_py()
                 if spans := _entities(text):
                     rows.append(text)
@@ -258,9 +263,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts, pa.int64())], [*columns, "n_replaced"])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("n_replaced", T.LongType())])
-    # A text without a key meets no edits, and rows spread by their own text rather than in one place.
-    keyed = docs.withColumn("__key", F.md5(text_col))
-    return keyed.join(edits, F.col("__key") == F.col("__text_key"), "left").select(*columns, "__edits").mapInArrow(rewrite, schema)
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.filter(pc.invert(_may_hold_data(batch.column(at))))
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array([0] * rest.num_rows, pa.int64())], [*columns, "n_replaced"])
+
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(_may_hold_data(batch.column(at)))
+
+    keyed = docs.mapInArrow(touched, docs.schema).withColumn("__key", F.md5(text_col))
+    rewritten = keyed.join(edits, F.col("__key") == F.col("__text_key"), "left").select(*columns, "__edits").mapInArrow(rewrite, schema)
+    return docs.mapInArrow(untouched, schema).unionByName(rewritten)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = hashlib.sha256(b"replace this key").digest()) -> DataFrame:

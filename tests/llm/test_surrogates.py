@@ -45,5 +45,18 @@ def test_long_runs_without_blanks_take_linear_time():
     assert time.process_time() - start < 10
 
 
+def test_documents_without_personal_data_stay_in_place(spark):
+    texts = ["Call Mr. Miller." if n % 10 == 0 else None if n % 10 == 1 else f"Nothing here, {'very ' * n}plain." for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = surrogates.replace_personal_data(docs, KEY).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [(r.doc_id, r.text) for r in found if not r.n_replaced] == [(n, t) for n, t in enumerate(texts) if n % 10]
+    assert sorted(r.doc_id for r in found if r.n_replaced == 1 and "Miller" not in r.text) == list(range(0, 60, 10))
+
+
 def test_no_documents(spark):
     assert surrogates.replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), KEY).count() == 0
