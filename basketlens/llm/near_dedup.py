@@ -9,8 +9,10 @@ the rows just before it, those of the longest common prefix.  In a crowded
 region those neighbours agree on many values, in a sparse one on few: the
 depth adapts without any bucket that could grow large.
 
-Neighbours whose signatures look similar are candidates.  Links are confirmed
-on the full shingle sets.  A first search confirms one likely link per class,
+Neighbours whose signatures look similar are candidates.  In a crowd of texts
+just too different to be linked, signatures alone would let most pairs pass.
+So each class also has a parity sketch, which tells how many shingles two sets
+don't share much more precisely.  Links are confirmed on the full shingle sets.  A first search confirms one likely link per class,
 which joins most documents into groups.  A second one, through other orders,
 confirms the most similar pair of any two groups, so that the parts of a large
 group merge through a few pairs.  A third one finds all pairs that still lie
@@ -45,6 +47,10 @@ _REGION = np.uint64(2**48 - 1)
 #: groups may look less similar than a link must be by MARGIN, others by CLOSE;
 #: links that look more similar by SURE are tried first.
 MARGIN, CLOSE, SURE = 0.13, 0.07, 0.07
+#: Bits of a parity sketch, and how many shingles it covers at most; of larger sets it covers a half, a quarter and so on.
+PARITIES, COVERED = 512, 1024
+#: Linked pairs stay candidates up to so many standard errors of the parity sketches.
+ERRORS = 3
 #: Up to so many document ids (8 bytes each) are broadcast; beyond, Spark joins by shuffling.
 BROADCAST_IDS = 4_000_000
 
@@ -93,6 +99,31 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
+def _level(sizes: np.ndarray) -> np.ndarray:
+    """How often sets of these sizes must be halved until a parity sketch covers them."""
+    return np.ceil(np.log2(np.maximum(sizes / COVERED, 1))).astype(np.int64)
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit; shingles that two sets share cancel out."""
+    part = np.uint64((1 << int(_level(len(shingles)))) - 1)
+    covered = shingles[(shingles >> np.uint64(9)) & part == 0]
+    return np.packbits(np.bincount((covered % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES).astype(np.uint8) & 1)
+
+
+def _may_link(unequal: np.ndarray, one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether linked sets of the sizes ``one`` and ``other`` may have so many unequal parities.
+
+    Sketches that cover different parts of their sets say nothing.
+    """
+    level = _level(one)
+    rate = 0.5**level
+    apart = (one + other) * (1 - similarity) / (1 + similarity) * rate
+    even = np.exp(-2 * apart / PARITIES)
+    error = np.sqrt(PARITIES / 4 * (1 - even**2) - apart * even**2 * rate)
+    return (unequal <= PARITIES / 2 * (1 - even) + ERRORS * error) | (level != _level(other))
+
+
 def _sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +132,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFra
                 for found in shingle_sets(batch.column(1), size):
                     counts.append(len(found))
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                    values.append(signature(found).tobytes() if len(found) else None)
+                    values.append(signature(found).tobytes() + parities(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.binary())], ["id", "n", "key", "values"]
             )
@@ -124,9 +155,9 @@ def _sorted_orders(classes: DataFrame, orders: np.ndarray) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            values = _matrix(batch.column(3), VALUES)
-            low = values & 3
-            bits = _binary(low[:, 0::4] | low[:, 1::4] << 2 | low[:, 2::4] << 4 | low[:, 3::4] << 6)
+            values = _matrix(batch.column(3), VALUES + PARITIES // 8)
+            low = values[:, :VALUES] & 3
+            bits = _binary(np.concatenate([low[:, 0::4] | low[:, 1::4] << 2 | low[:, 2::4] << 4 | low[:, 3::4] << 6, values[:, VALUES:]], axis=1))
             for tree, order in enumerate(orders):
                 places = np.concatenate([np.full((len(values), 1), tree, np.uint8), values[:, order]], axis=1)
                 yield pa.RecordBatch.from_arrays([_binary(places), *batch.columns[:3], bits], ["place", "id", "root", "n", "bits"])
@@ -150,7 +181,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
         if not batch.num_rows:
             continue
         region = _matrix(batch.column(0), DEPTH + 1)[:, :8].copy().view(np.uint64)[:, 0] & _REGION
-        rows = [region, *(np.asarray(c) for c in batch.columns[1:4]), _matrix(batch.column(4), VALUES // 4).view(np.uint64)]
+        rows = [region, *(np.asarray(c) for c in batch.columns[1:4]), _matrix(batch.column(4), VALUES // 4 + PARITIES // 8).view(np.uint64)]
         known = 0
         if last:
             known = len(last[0])
@@ -165,8 +196,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
             fits = np.minimum(sizes[right], sizes[left]) >= similarity * np.maximum(sizes[right], sizes[left])
             right, left = right[fits], left[fits]
             differ = bits[right] ^ bits[left]
+            differ, unequal = differ[:, : VALUES // 32], np.bitwise_count(differ[:, VALUES // 32 :]).sum(axis=1, dtype=np.int64)
             apart = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
-            close = _similarity(apart) >= similarity - MARGIN
+            close = (_similarity(apart) >= similarity - MARGIN) & _may_link(unequal, sizes[right], sizes[left], similarity)
             right, left = right[close], left[close]
             found.append(np.stack([ids[left], ids[right], roots[left], roots[right], apart[close]]))
         right = np.arange(max(known, NEIGHBOURS), len(ids))
@@ -205,6 +237,15 @@ def _with_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
     return classes.drop("root").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after ``links`` joined some of them; only their smallest classes are searched for chains."""
+    for end in "ab":
+        links = links.join(groups.select(F.col("node").alias(end), "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    tops = connected_components(checkpoint(links))
+    moved = groups.join(tops.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+    return checkpoint(moved.select("node", F.coalesce("top", "root").alias("root")).unionByName(tops))
+
+
 def _nearest_across(classes: DataFrame, similarity: float) -> DataFrame:
     """The pair (``a``, ``b``) that looks most similar of any two groups that meet."""
 
@@ -253,10 +294,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long, alike boolean")
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and ``text`` of the documents named by ``ids``."""
-    ids = checkpoint(ids.distinct())
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def _texts_of(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``text`` of the documents that the written table ``pairs`` names."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    ids = F.broadcast(ids) if 2 * pairs.count() <= BROADCAST_IDS else ids.distinct()
     return checkpoint(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi").dropDuplicates(["id"]))
 
 
@@ -276,7 +317,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = checkpoint(some.groupBy("key").agg(F.min(F.struct("id", "n", "values")).alias("first")).select("key", "first.*"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), id_col, text_col)
+        texts = _texts_of(docs, pairs, id_col, text_col)
         return checkpoint(_confirmed(pairs, texts, shingle_words, similarity))
 
     picks = checkpoint(_first_links(classes, similarity).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -286,8 +327,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tried = linked(checkpoint(_nearest_across(_with_groups(classes, groups), similarity)))
     new, searched = tried.where("alike").select("a", "b"), classes
     for search in itertools.count(2):
-        # Groups found so far are links to their smallest class.
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(new))
+        groups = _merged(groups, new)
         others = checkpoint(_all_across(_with_groups(searched, groups), similarity, search))
         found = linked(checkpoint(others.where("b is not null").join(tried, ["a", "b"], "left_anti")))
         new = found.where("alike").select("a", "b")

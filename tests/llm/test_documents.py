@@ -6,9 +6,11 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from basketlens.llm import decontamination, language_id, line_dedup, near_dedup, secret_scan, surrogates
+from basketlens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, kept string, n_lines string"
 
@@ -103,6 +105,46 @@ def test_links_in_a_crowd(spark):
     assert got == {k: pair[0] for pair in partner.values() for k in pair}
 
 
+def test_few_pairs_are_compared_in_a_crowd_without_links(spark, monkeypatch):
+    """Texts that are 0.71 similar to each other: their number of pairs must not decide the work."""
+    shared, tested, confirmed = [f"s{k}" for k in range(350)], [], near_dedup._confirmed
+
+    def counted(pairs, *others):
+        tested.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    texts = [" ".join(shared + [f"t{text}x{k}" for k in range(70)]) for text in range(400)]
+    got = near_dedup.near_duplicates(table(spark, texts), shingle_words=2)
+    assert got.where("kept").count() == len(texts)
+    assert sum(tested) < 2 * len(texts)
+
+
+def test_parity_sketches_keep_linked_sets_of_any_size():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 40, 900, 5000, 200_000):
+        own = size // 9  # shared / all = 8 / 10 at most
+        kept = 0
+        for _ in range(20):
+            sets = rng.integers(0, 2**63, size + own, dtype=np.uint64)
+            one, other = near_dedup.parities(sets[:size]), near_dedup.parities(sets[own:])
+            unequal = np.bitwise_count(one ^ other).sum(keepdims=True)
+            kept += near_dedup._may_link(unequal, np.array([size]), np.array([size]), 0.8)[0]
+        assert kept >= 19
+
+
+def test_connected_components(spark):
+    rng = random.Random(8)
+    names = rng.sample(range(1000), 160)
+    links = list(zip(names[:60], names[1:60])) + [(names[60], x) for x in names[61:90]] + [tuple(rng.sample(names[90:], 2)) for _ in range(40)] + [(5000, 5000)]
+    want = {x: x for link in links for x in link}
+    for _ in want:
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {node: root for node, root in want.items() if node != root}
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (9, "a b c d e f")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect())
