monthly_segment_snapshots: read the invoice lines once

Symptom: monthly_segment_snapshots spent 2517 CPU seconds a GB on 6.6 million invoice lines.
Evidence: Two stages scanned and parsed every line, one for monthly revenue and one for invoices, and took most of the task time. The state of every customer at every month end was then joined and sorted three times.
Fix: Lines are reduced once to one row for each invoice and month, and both sums start from there. Running totals are written for active months only and repeated for the quiet months on reading, so the join with a grid of months is gone.
Effect: at 1 GB of input CPU 1868 -> 1067 s, shuffle 1.74 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.68 GB, longest task 66 -> 59 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7618 -> 4180 s, shuffle 10.49 -> 4.29 GB, spill 0.02 -> 0.07 GB, read 4.81 -> 4.03 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1698 -> 1082 s, shuffle 1.64 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.75 GB, longest task 57 -> 60 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -97,35 +97,49 @@ def monthly_customer_state(clean: DataFrame) -> DataFrame:
     """Per customer and snapshot month: running last time, revenue and purchases.
 
     One row per customer for every month from its first dated month to the
-    last month in the data.  The lines are read once into a written
-    (customer, month) activity table; months come from ``sequence`` on each
-    customer row (bounded by the months in the data), never from a cross join.
+    last month in the data.  The lines are read once and written as one row for
+    each invoice and month.  Running totals are kept for the months in which a
+    customer was active, and repeated up to the month before the next one.
     """
-    dated = clean.where(F.col("invoice_ts").isNotNull())
-    invoices = invoice_rollup(dated).withColumn("month", F.trunc(F.to_date("first_ts"), "month"))
+    month = F.trunc(F.to_date("invoice_ts"), "month").alias("month")
+    # Undated lines are left out on reading: a filter on the lines would parse every date twice.
+    parts = checkpoint(
+        clean.groupBy("customer_id", "invoice_no", month).agg(
+            F.max("invoice_ts").alias("invoice_ts"),
+            F.sum("revenue").alias("revenue"),
+            F.max("is_cancelled").alias("is_cancelled"),
+        )
+    ).where(F.col("month").isNotNull())
+    # An invoice with lines in several months is a purchase of the first one.
+    invoices = invoice_rollup(parts).withColumn("month", F.trunc(F.to_date("first_ts"), "month"))
     monthly_invoices = invoices.groupBy("customer_id", "month").agg(
         F.count_if(~F.col("is_cancelled")).alias("new_purchases")
     )
     monthly_lines = (
-        dated.withColumn("month", F.trunc(F.to_date("invoice_ts"), "month"))
+        parts.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "month")
         .agg(F.max("invoice_ts").alias("last_ts"), zero_if_null(F.sum("revenue")).alias("revenue"))
     )
-    activity = checkpoint(monthly_lines.join(monthly_invoices, ["customer_id", "month"], "full"))
-    last_month = activity.agg(F.max("month")).scalar()
-    spans = activity.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    grid = spans.select(
-        "customer_id",
-        F.explode(F.sequence(F.col("first_month"), last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    activity = monthly_lines.join(monthly_invoices, ["customer_id", "month"], "left")
+    months = Window.partitionBy("customer_id").orderBy("month")
+    running = months.rowsBetween(Window.unboundedPreceding, 0)
+    totals = checkpoint(
+        activity.select(
+            "customer_id",
+            "month",
+            F.add_months(F.lead("month").over(months), -1).alias("until"),
+            F.max("last_ts").over(running).alias("last_ts"),
+            F.sum("revenue").over(running).cast("decimal(38,4)").alias("monetary"),
+            F.sum("new_purchases").over(running).alias("frequency"),
+        )
     )
-    running = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    state = grid.join(activity, ["customer_id", "month"], "left")
-    return state.select(
+    until = F.coalesce(F.col("until"), parts.agg(F.max("month")).scalar())
+    return totals.select(
         "customer_id",
-        F.col("month").alias("snapshot_month"),
-        F.max("last_ts").over(running).alias("last_ts"),
-        F.sum(F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,4)"))).over(running).cast("decimal(38,4)").alias("monetary"),
-        F.sum(F.coalesce(F.col("new_purchases"), F.lit(0))).over(running).alias("frequency"),
+        F.explode(F.sequence(F.col("month"), until, F.expr("INTERVAL 1 MONTH"))).alias("snapshot_month"),
+        "last_ts",
+        "monetary",
+        "frequency",
     )
 
 
@@ -149,7 +163,7 @@ def monthly_segment_snapshots(clean: DataFrame) -> DataFrame:
     r_cuts = exact_cut_values_by_group(metrics, "snapshot_month", "recency").select(
         "snapshot_month", *[F.col(f"c{i}").alias(f"r{i}") for i in range(4)]
     )
-    ranked, stats = rank_rows_by_group(metrics, "snapshot_month", "frequency", "customer_id")
+    ranked, stats = rank_rows_by_group(metrics, "snapshot_month", "frequency", "customer_id", materialize=False)
     scored = ranked.join(F.broadcast(r_cuts), "snapshot_month", "left").join(
         F.broadcast(stats.select("snapshot_month", "n")), "snapshot_month"
     )

@@ -107,14 +107,17 @@ def exact_cut_values(values: DataFrame, column: str, parts: int = 5) -> tuple[li
     return [row[f"c{i}"] for i in range(parts - 1)], n
 
 
-def rank_rows_by_group(df: DataFrame, group: str, key: str, tie: str | None = None, *, weight: str | None = None) -> tuple[DataFrame, DataFrame]:
+def rank_rows_by_group(
+    df: DataFrame, group: str, key: str, tie: str | None = None, *, weight: str | None = None, materialize: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """``rank_rows`` within each value of ``group`` (positions restart at 1).
 
     Returns the numbered rows and a table of ``group``, ``n`` (rows) and
     ``total`` (weight sum) per group.  Rows without a group are left out.
     """
     order = [F.col(key).asc()] + ([F.col(tie).asc()] if tie is not None else [])
-    placed = range_partitioned(checkpoint(df.where(F.col(group).isNotNull())), F.col(group).asc(), *order)
+    grouped = df.where(F.col(group).isNotNull())
+    placed = range_partitioned(checkpoint(grouped) if materialize else grouped, F.col(group).asc(), *order)
     stats = placed.groupBy(group).agg(F.count(F.lit(1)).alias("n"), (F.sum(weight) if weight else F.lit(None).cast("long")).alias("total"))
     return _numbered(placed, [group], order, weight), stats
 

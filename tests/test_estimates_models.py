@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import approx, cleaning, cohorts, history, models, pareto, profile, rfm, sampling
+from basketlens.session import checkpoint
 from basketlens.sources.tables import read_raw_lines
 
 
@@ -113,6 +114,38 @@ def test_monthly_snapshots_match_rescoring(lines):
         assert got == want
 
 
+SNAPSHOT_LINES = [
+    ("A", "1", "2022-01-10 09:00", 10, False),
+    ("A", "1", "2022-02-02 09:00", 5, False),
+    ("A", "2", None, 100, False),
+    ("B", "3", "2022-01-20 09:00", 7, False),
+    ("B", "3", "2022-01-20 09:00", 7, False),
+    ("B", None, "2022-02-20 09:00", None, None),
+    ("C", "C4", "2022-03-01 09:00", -3, True),
+    (None, "5", "2022-04-05 09:00", 50, False),
+]
+
+
+def snapshot_lines(spark):
+    columns = "customer_id string, invoice_no string, ts string, amount int, is_cancelled boolean"
+    lines = spark.createDataFrame(SNAPSHOT_LINES, columns)
+    return lines.select("*", F.col("ts").cast("timestamp_ntz").alias("invoice_ts"), F.col("amount").cast("decimal(38,4)").alias("revenue"))
+
+
+def test_monthly_snapshots_of_odd_lines(spark):
+    found = history.monthly_segment_snapshots(snapshot_lines(spark)).groupBy("snapshot_month").agg(F.sum("customers"), F.sum("monetary"))
+    want = {(dt.date(2022, 1, 1), 2, 24), (dt.date(2022, 2, 1), 2, 29), (dt.date(2022, 3, 1), 2, 29), (dt.date(2022, 4, 1), 2, 29)}
+    assert {tuple(r) for r in found.collect()} == want
+    assert history.monthly_segment_snapshots(snapshot_lines(spark).where("ts IS NULL")).count() == 0
+
+
+def test_monthly_snapshots_read_the_lines_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(history, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or checkpoint(df))
+    plans.append(history.monthly_customer_state(snapshot_lines(spark))._jdf.queryExecution().optimizedPlan().toString())
+    assert sum(plan.count("LogicalRDD") for plan in plans) == 1
+
+
 def test_segment_migration_matches_reference_sql(spark, tables):
     from basketlens.sources.tables import read_raw_lines
 
