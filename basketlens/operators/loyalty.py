repeat_purchase_curve: parse each invoice date once

Symptom: repeat_purchase_curve spent 979 CPU seconds a GB on 6.6 million invoice lines, nearly all of them in the stage that reads the lines.
Evidence: Spark moves the filter on dated lines down to the scan, where it parses the date text of every line; the projection after it parses the same text again.
Fix: The distinct purchase days are written first and the missing day is left out on reading, which costs one row at most for each customer with undated lines.
Effect: at 1 GB of input CPU 657 -> 608 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 3353 -> 2208 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 1 GB of input CPU 722 -> 653 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 53 -> 45 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -21,8 +21,9 @@ def repeat_purchase_curve(clean: DataFrame) -> DataFrame:
     customers still ``at_risk`` then, those who ``repeated`` on that day, and the
     ``repeat_share`` so far.
     """
-    dated = clean.where(~F.col("is_cancelled") & F.col("invoice_ts").isNotNull())
-    days = checkpoint(dated.select("customer_id", F.to_date("invoice_ts").alias("day")).distinct())
+    bought = clean.where(~F.col("is_cancelled")).select("customer_id", F.to_date("invoice_ts").alias("day"))
+    # Undated lines are left out on reading: a filter on the lines would parse every date twice.
+    days = checkpoint(bought.distinct()).where(F.col("day").isNotNull())
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("day"))
     first_two = days.withColumn("place", place).where(F.col("place") <= 2).groupBy("customer_id").agg(
         F.min("day").alias("first"), F.max(F.when(F.col("place") == 2, F.col("day"))).alias("second")

@@ -114,6 +114,15 @@ def test_repeat_purchases_count_recent_customers(spark):
     assert found == [(2, 2, 1, pytest.approx(0.5)), (4, 1, 1, pytest.approx(1.0))]
 
 
+def test_repeat_purchases_parse_each_date_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(loyalty, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or checkpoint(df))
+    rows = [("1", "10", 1, "1/1/2022 9:00", "1"), ("1", "10", 1, "no date", "1"), ("2", "10", 1, "1/4/2022 9:00", "1"), ("3", "10", 1, None, "2"), (None, "10", 1, "1/2/2022 9:00", "1")]
+    assert [tuple(r) for r in loyalty.repeat_purchase_curve(lines(spark, rows)).collect()] == [(3, 1, 1, 1.0)]
+    filters = [step for step in plans[0].splitlines() if "Filter" in step]
+    assert filters and not any("InvoiceDate" in step for step in filters)
+
+
 def test_small_shop_revenue_bridge(spark):
     rows = [("1", "10", 5, "1/1/2022 9:00", "1"), ("2", "10", 3, "1/2/2022 9:00", "2"), ("3", "10", 7, "2/1/2022 9:00", "1"), ("4", "10", 4, "4/1/2022 9:00", "2")]
     monthly = jobs.trends.customer_monthly_revenue(cleaning.add_invoice_month(lines(spark, rows)))
