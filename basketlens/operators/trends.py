@@ -35,15 +35,19 @@ def monthly_revenue(tx: DataFrame) -> DataFrame:
 
 
 def customer_monthly_revenue(tx: DataFrame) -> DataFrame:
-    """Net revenue, distinct invoices and lines of each customer in each active month."""
+    """Net revenue, distinct invoices and lines of each customer in each active month.
+
+    Undated lines count as none and are left out by that count: a filter on the
+    month itself would move down to the lines and parse every date twice.
+    """
     return (
-        tx.where(F.col("invoice_month").isNotNull())
-        .groupBy("customer_id", "invoice_month")
+        tx.groupBy("customer_id", "invoice_month")
         .agg(
             zero_if_null(F.sum("revenue")).alias("revenue"),
             F.count_distinct("invoice_no").alias("invoices"),
-            F.count(F.lit(1)).alias("lines"),
+            F.count("invoice_month").alias("lines"),
         )
+        .where(F.col("lines") > 0)
     )
 
 

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from basketlens.operators import baskets, cleaning, loyalty, returns
+from basketlens.operators import baskets, cleaning, loyalty, returns, trends
 from basketlens.plans import batch, jobs
 from basketlens.session import checkpoint
 from basketlens.streaming import feed
@@ -130,6 +130,18 @@ def test_small_shop_revenue_bridge(spark):
     assert found == [(0, 8, 0, 0, 0, 0, 8, 2, 0, 0, 0), (8, 0, 0, 2, 0, -3, 7, 0, 0, 1, 1), (7, 0, 0, 0, 0, -7, 0, 0, 0, 0, 1), (0, 0, 4, 0, 0, 0, 4, 0, 1, 0, 0)]
 
 
+def test_monthly_revenue_of_customers_parses_each_date_once(spark):
+    rows = [
+        ("1", "10", 5, "1/1/2022 9:00", "1"), ("1", "10", 5, "1/1/2022 9:00", "1"), ("1", "10", 2, "no date", "1"), (None, "10", 1, "1/2/2022 9:00", "1"),
+        ("C2", "10", -3, "2/1/2022 9:00", "1"), ("3", "10", None, "1/3/2022 9:00", "2"), ("4", "10", 4, None, "3"),
+    ]
+    monthly = trends.customer_monthly_revenue(cleaning.add_invoice_month(lines(spark, rows)))
+    found = {(r.customer_id, r.invoice_month.month, int(r.revenue), r.invoices, r.lines) for r in monthly.collect()}
+    assert found == {("1", 1, 11, 1, 3), ("1", 2, -3, 1, 1), ("2", 1, 0, 1, 1)}
+    filters = [step for step in monthly._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in step]
+    assert filters and not any("InvoiceDate" in step for step in filters)
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
